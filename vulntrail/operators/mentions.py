@@ -37,9 +37,7 @@ def _message_hits(commits: DataFrame) -> DataFrame:
 
 def _added_line_hits(file_changes: DataFrame) -> DataFrame:
     """Canonical ids in each added line, located at the change's new path; may repeat."""
-    lines = file_changes.select(
-        *COMMIT_KEY, F.col("new_path").alias("fpath"), F.explode("added").alias("line")
-    )
+    lines = file_changes.select(*COMMIT_KEY, F.col("new_path").alias("fpath"), F.explode("added").alias("line"))
     raw = lines.select(*COMMIT_KEY, "fpath", F.explode(raw_matches("line.text")).alias("raw"))
     return raw.select(*COMMIT_KEY, normalize_id("raw").alias("reference"), "fpath")
 

@@ -32,25 +32,28 @@ def export_sightings_json_job(spark: SparkSession, root: str, out_dir: str | Non
     return read_json_records(spark, target, SIGHTINGS_SCHEMA).select(*SIGHTINGS_COLUMNS)
 
 
-def export_first_sightings_csv_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Write the first-sighting report (all rows, then CVE rows) as CSV and read the first back."""
-    target = out_dir or new_run_dir(spark, "first_sightings_csv")
-    report = first_sighting_report(_sightings(Tables(spark, root)), "db", shift=True)
+def _write_report(spark: SparkSession, root: str, target: str) -> DataFrame:
+    """Compute the first-sighting report once, store it, and export both CSVs from the stored copy."""
+    computed = first_sighting_report(_sightings(Tables(spark, root)), "db", shift=True)
+    computed.write.mode("errorifexists").parquet(f"{target}/report")
+    report = spark.read.schema(computed.schema).parquet(f"{target}/report")
     ordered = report.orderBy(F.col("min_date").asc_nulls_last(), "reference", "project_name")
     write_csv(ordered, f"{target}/all")
     write_csv(ordered.filter(F.col("reftype") == "CVE"), f"{target}/cve")
+    return report
+
+
+def export_first_sightings_csv_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the first-sighting report (all rows, then CVE rows) as CSV and read the first back."""
+    target = out_dir or new_run_dir(spark, "first_sightings_csv")
+    report = _write_report(spark, root, target)
     schema: StructType = report.schema
     return read_csv(spark, f"{target}/all", schema)
 
 
 def first_sighting_report_export_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The first-sighting report, exported as CSV (all rows by ``min_date``, then the CVE rows)."""
-    target = out_dir or new_run_dir(spark, "first_sighting_report")
-    report = first_sighting_report(_sightings(Tables(spark, root)), "db", shift=True)
-    ordered = report.orderBy(F.col("min_date").asc_nulls_last(), "reference", "project_name")
-    write_csv(ordered, f"{target}/all")
-    write_csv(ordered.filter(F.col("reftype") == "CVE"), f"{target}/cve")
-    return report
+    return _write_report(spark, root, out_dir or new_run_dir(spark, "first_sighting_report"))
 
 
 def _python_str(c: Column) -> Column:

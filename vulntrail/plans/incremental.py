@@ -29,8 +29,14 @@ EXPORT_ORDER = [
 ]
 
 
-def _sightings_over(t: Tables, commits: DataFrame) -> DataFrame:
-    return mine_sightings(commits, t.file_changes, t.branch_commits, t.repo_sources)
+def _sightings_over(t: Tables, commits: DataFrame, narrow_changes: bool = False) -> DataFrame:
+    """Sightings of ``commits``; with ``narrow_changes`` the file changes are first semi-joined to
+    those commits, which adaptive execution broadcasts when the batch is small, so a small
+    incremental batch does not scan every patch line with the identifier regex."""
+    changes = t.file_changes
+    if narrow_changes:
+        changes = changes.join(commits.select("project_name", "hash").distinct(), ["project_name", "hash"], "left_semi")
+    return mine_sightings(commits, changes, t.branch_commits, t.repo_sources)
 
 
 def winners_from_sightings(sightings: DataFrame) -> DataFrame:
@@ -82,7 +88,7 @@ def run_incremental(
     t = Tables(spark, root)
     table = history or VersionedTable(spark, f"{state_dir}/sightings")
     batch = tag_ops.commits_since(t.commits, t.repo_tags, tag_ops.LAST_RUN)
-    new = _sightings_over(t, tag_ops.restrict_to(t.commits, batch))
+    new = _sightings_over(t, tag_ops.restrict_to(t.commits, batch), narrow_changes=True)
     stored = table.read(SIGHTINGS_SCHEMA) if table.exists() else spark.createDataFrame([], SIGHTINGS_SCHEMA)
     merged = merge_history(stored, new)
     table.write(merged)

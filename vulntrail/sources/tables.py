@@ -56,9 +56,27 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry long text that the identifier regex scans.
+TEXT_TABLES = {"commits", "file_changes", "log_records"}
+
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a file scan over the cluster's cores when it yields fewer splits than cores.
+
+    Regex extraction is CPU-bound per row. A large table already arrives in many splits and this
+    is a no-op; a small table stored as one Parquet row group would otherwise be scanned by one
+    task. Counting the splits of a plain scan only lists files; it runs no job.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` under ``root`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    return spread_scan(df) if name in TEXT_TABLES else df
 
 
 class Tables:
