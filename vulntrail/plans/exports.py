@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from vulntrail.operators.ordering import number_in_order
 from vulntrail.operators.report import first_sighting_report
-from vulntrail.plans.incremental import EXPORT_ORDER
+from vulntrail.plans.incremental import export_order
 from vulntrail.plans.sightings import _sightings
 from vulntrail.session import new_run_dir
 from vulntrail.sources.exports import read_csv, read_json_records, write_csv, write_json_records
@@ -22,13 +22,13 @@ from vulntrail.sources.tables import SIGHTINGS_COLUMNS, SIGHTINGS_SCHEMA, Tables
 def order_sightings_export_job(spark: SparkSession, root: str) -> DataFrame:
     """Position of every sightings row in the export order (author date, reference, ...)."""
     rows = _sightings(Tables(spark, root)).select("project_name", "hash", "reference", "fpath", "author_date")
-    return number_in_order(rows, EXPORT_ORDER).drop("author_date")
+    return number_in_order(rows, export_order()).drop("author_date")
 
 
 def export_sightings_json_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the sightings as JSON records (all keys, ISO dates to the second) and read them back."""
     target = out_dir or new_run_dir(spark, "sightings_json")
-    write_json_records(_sightings(Tables(spark, root)).orderBy(*EXPORT_ORDER), target)
+    write_json_records(_sightings(Tables(spark, root)).orderBy(*export_order()), target)
     return read_json_records(spark, target, SIGHTINGS_SCHEMA).select(*SIGHTINGS_COLUMNS)
 
 
@@ -79,7 +79,7 @@ def export_reference_csv_format_job(spark: SparkSession, root: str, out_dir: str
     """
     target = out_dir or new_run_dir(spark, "reference_csv")
     rows = _sightings(Tables(spark, root))
-    numbered = number_in_order(rows, EXPORT_ORDER)
+    numbered = number_in_order(rows, export_order())
     text = {
         c: _python_list(F.col(c)) for c in ("branches", "parents")
     } | {

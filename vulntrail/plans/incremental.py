@@ -20,13 +20,15 @@ from vulntrail.sources.exports import write_csv, write_json_records
 from vulntrail.sources.tables import SIGHTINGS_COLUMNS, SIGHTINGS_SCHEMA, Tables
 from vulntrail.sources.versioned import VersionedTable
 
-EXPORT_ORDER = [
-    F.col("author_date").asc_nulls_last(),
-    F.col("reference").asc(),
-    F.col("hash").asc(),
-    F.col("project_name").asc(),
-    F.col("fpath").asc_nulls_last(),
-]
+def export_order() -> list:
+    """Total order of sightings exports: author date (nulls last), reference, then tie-breaks."""
+    return [
+        F.col("author_date").asc_nulls_last(),
+        F.col("reference").asc(),
+        F.col("hash").asc(),
+        F.col("project_name").asc(),
+        F.col("fpath").asc_nulls_last(),
+    ]
 
 
 def _sightings_over(t: Tables, commits: DataFrame, narrow_changes: bool = False) -> DataFrame:
@@ -50,7 +52,7 @@ def winners_from_sightings(sightings: DataFrame) -> DataFrame:
 
 def export_sightings(sightings: DataFrame, out_dir: str) -> None:
     """JSON and CSV exports ordered by author date, then reference; sorting happens only here."""
-    ordered = sightings.orderBy(*EXPORT_ORDER)
+    ordered = sightings.orderBy(*export_order())
     write_json_records(ordered, f"{out_dir}/json")
     write_csv(ordered, f"{out_dir}/csv")
 
