@@ -285,3 +285,9 @@ WITH orphans AS (
 SELECT project_name, hash, old_path, new_path, change_type,
        CAST(len(added) AS INTEGER) AS added_lines
 FROM orphans"""
+
+
+def consolidate_files_by_project_job(spark: SparkSession, root: str) -> DataFrame:
+    """As ``consolidate_files`` but keyed per project, so forks sharing a commit each keep it."""
+    out = report.consolidate_files(_sightings(Tables(spark, root)), by_project=True)
+    return out.select("reference", "hash", "fpath", "project_name", "author_date", "committer_date", "msg")
