@@ -134,3 +134,29 @@ def test_first_report_is_one_row_per_key(spark, sf001):
     rep = jobs.first_sighting_report_job(spark, sf001)
     assert rep.count() == rep.select("reference", "project_name").distinct().count() > 0
     assert rep.filter(F.exists("fpath", lambda p: F.array_contains(F.split(p, "/"), "db"))).count() == 0
+
+
+def test_earliest_tags_do_not_depend_on_batching(spark, sf001):
+    from vulntrail.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    commits = t.commits
+    empty = spark.createDataFrame([], t.repo_tags.schema)
+    one_run = tags.upsert_tags(firsts.first_by_author_date(commits, t.file_changes), empty, "earliest", commits)
+    early = commits.filter("commit_seq <= 40")
+    late = commits.filter("commit_seq > 40")
+    first = tags.upsert_tags(firsts.first_by_author_date(early, t.file_changes), empty, "earliest", commits)
+    first_tags = first.select("project_name", "tag_name", "hash", F.lit(None).cast("timestamp").alias("tagged_at"))
+    second = tags.upsert_tags(firsts.first_by_author_date(late, t.file_changes), first_tags, "earliest", commits)
+    assert _keys(one_run, "project_name", "tag_name", "hash") == _keys(second, "project_name", "tag_name", "hash")
+
+
+def test_input_partitioning_does_not_change_sightings(spark, sf001):
+    from vulntrail.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    base = mentions.mine_sightings(t.commits, t.file_changes, t.branch_commits, t.repo_sources)
+    shuffled = mentions.mine_sightings(
+        t.commits.repartition(3, "msg"), t.file_changes.repartition(13), t.branch_commits.repartition(5), t.repo_sources
+    )
+    assert sorted(map(tuple, base.collect())) == sorted(map(tuple, shuffled.collect()))
