@@ -187,3 +187,34 @@ def test_reachability_long_chain(spark):
     commits = spark.createDataFrame(rows, SCHEMAS["commits"])
     tags = spark.createDataFrame([("p", "last_run", "n100", None)], SCHEMAS["repo_tags"])
     assert reachable_since(commits, tags).count() == 200
+
+
+def test_bucketed_table_rewrites_only_named_buckets(spark, scratch):
+    from vulntrail.sources.versioned import BucketedVersionedTable
+
+    t = BucketedVersionedTable(spark, f"{scratch}/bt", "k long")
+    rows = spark.range(20).select(F.col("id").alias("k"), (F.col("id") % 4).cast("int").alias("bucket"))
+    t.replace(rows, [0, 1, 2, 3])
+    t.replace(rows.filter("bucket = 1").withColumn("k", F.col("k") + 100), [1])
+    got = sorted(r.k for r in t.read().collect())
+    assert got == sorted([k for k in range(20) if k % 4 != 1] + [k + 100 for k in range(20) if k % 4 == 1])
+    assert sorted(r.k for r in t.read([1]).collect()) == [k + 100 for k in range(20) if k % 4 == 1]
+
+
+def test_stream_batches_replay_without_change(spark, scratch):
+    from vulntrail.streaming.sightings_stream import SightingsStream
+
+    commits, changes = H.commits_df(spark), H.changes_df(spark)
+    none_change = F.lit(None).cast(changes.schema.simpleString())
+    none_commit = F.lit(None).cast(commits.schema.simpleString())
+    as_commits = commits.select(F.lit("commit").alias("kind"), F.struct(*commits.columns).alias("commit"), none_change.alias("change"))
+    as_changes = changes.select(F.lit("change").alias("kind"), none_commit.alias("commit"), F.struct(*changes.columns).alias("change"))
+    job = SightingsStream(spark, f"{scratch}/state", H.branches_df(spark), H.sources_df(spark))
+    job.process_batch(as_changes.filter("change.hash = 'a2'"), 0)
+    job.process_batch(as_commits, 1)
+    job.process_batch(as_changes, 2)
+    first = sorted(map(tuple, job.current().collect()))
+    job.process_batch(as_changes, 2)
+    assert sorted(map(tuple, job.current().collect())) == first
+    want = mine_sightings(commits, changes, H.branches_df(spark), H.sources_df(spark))
+    assert first == sorted(map(tuple, want.collect()))

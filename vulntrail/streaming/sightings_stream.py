@@ -7,8 +7,8 @@ new files. Each micro-batch (``foreachBatch``):
 1. appends its commits and changes to two stores, partitioned by a hash bucket of the commit key;
 2. recomputes the sightings of the commits it touched from the stores (a commit's changes may
    arrive in a later file than the commit, and changes of commits not seen yet wait in the store);
-3. merges them into the sightings table in place of those commits' earlier rows, writing a new
-   version (as the incremental run does);
+3. merges them into the sightings table in place of those commits' earlier rows; the table is
+   bucketed by the same hash, and only the touched buckets are written as a new version;
 4. then advances each project's ``last_run`` checkpoint.
 
 Replaying a batch appends the same rows again; exact repeated rows count once downstream and the
@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from vulntrail.operators.history import merge_history
 from vulntrail.operators.mentions import mine_sightings
 from vulntrail.sources.tables import SCHEMAS, SIGHTINGS_SCHEMA
-from vulntrail.sources.versioned import VersionedTable
+from vulntrail.sources.versioned import BucketedVersionedTable, VersionedTable
 
 BUCKETS = 64
 _KEY = ["project_name", "hash"]
@@ -67,7 +67,7 @@ class SightingsStream:
         self.sources = sources
         self.commit_store = f"{self.state_dir}/store/commits"
         self.change_store = f"{self.state_dir}/store/file_changes"
-        self.sightings = VersionedTable(spark, f"{self.state_dir}/sightings")
+        self.sightings = BucketedVersionedTable(spark, f"{self.state_dir}/sightings", SIGHTINGS_SCHEMA)
         self.checkpoints = VersionedTable(spark, f"{self.state_dir}/checkpoints")
 
     def _stored(self, path: str, name: str) -> DataFrame:
@@ -88,12 +88,11 @@ class SightingsStream:
         affected_commits = stored_commits.join(touched, keys, "left_semi").drop("bucket")
         affected_changes = stored_changes.join(touched, keys, "left_semi").drop("bucket")
         fresh = mine_sightings(affected_commits, affected_changes, self.branch_commits, self.sources)
-        if self.sightings.exists():
-            kept = self.sightings.read(SIGHTINGS_SCHEMA).join(touched.drop("bucket"), _KEY, "left_anti")
-            merged = merge_history(kept, fresh)
-        else:
-            merged = fresh
-        self.sightings.write(merged)
+        buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
+        stored = self.sightings.read(buckets).drop("bucket")
+        kept = stored.join(touched.drop("bucket"), _KEY, "left_anti")
+        merged = merge_history(kept, fresh).withColumn("bucket", _bucket())
+        self.sightings.replace(merged, buckets)
         newest = stored_commits.groupBy("project_name").agg(F.max_by("hash", "commit_seq").alias("hash"))
         self.checkpoints.write(newest)
 
@@ -115,4 +114,4 @@ class SightingsStream:
         query.awaitTermination()
 
     def current(self) -> DataFrame:
-        return self.sightings.read(SIGHTINGS_SCHEMA)
+        return self.sightings.read().drop("bucket")
