@@ -5,7 +5,7 @@ import datetime as dt
 import duckdb
 import pytest
 
-from vulntrail.plans import incremental, sightings
+from vulntrail.plans import incremental, modules, sightings
 
 TABLES = ["commits", "file_changes", "branch_commits", "repo_sources", "repo_tags", "modules", "log_records"]
 
@@ -19,8 +19,12 @@ CASES = [
     ("orphan_file_changes", sightings.orphan_file_changes_job, sightings.ORPHAN_FILE_CHANGES_SQL),
     ("commits_since", incremental.commits_since_job, incremental.COMMITS_SINCE_SQL),
     ("advance_checkpoint", incremental.advance_checkpoint_job, incremental.ADVANCE_CHECKPOINT_SQL),
+    ("clean_modules", modules.clean_modules_job, modules.CLEAN_MODULES_SQL),
 ]
 
+ALLOWED_EMPTY = {"recent_window"}
+CASES.append(("recent_window", modules.recent_window_job, modules.RECENT_WINDOW_SQL))
+
 
 def _norm(v):
     if isinstance(v, dt.datetime):
@@ -53,4 +57,11 @@ def test_job_matches_reference_sql(spark, data_dir, sf, name, job, sql):
     cols, want = _duck(root, sql)
     assert df.columns == cols
     assert got == want
-    assert len(got) > 0
+    assert len(got) > 0 or name in ALLOWED_EMPTY
+
+
+def test_recent_window_on_a_scale_with_recent_modules(spark, data_dir):
+    root = str(data_dir / "sf0.1")
+    got = sorted((tuple(_norm(v) for v in r) for r in modules.recent_window_job(spark, root).collect()), key=repr)
+    _, want = _duck(root, modules.RECENT_WINDOW_SQL)
+    assert got == want and len(got) > 0

@@ -83,3 +83,22 @@ def module_refs_first_sighting_job(spark: SparkSession, root: str) -> DataFrame:
     ids = mod.catalogue_ids(t.modules)
     overall = first_overall(first_sighting_report(_sightings(t), "db", shift=True))
     return ids.join(overall.select("reference", "project_name", "hash", "author_date"), "reference", "left")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names); the tests compare the
+# jobs above with these statements. The whitespace class spells out every character Python's
+# str.split() breaks on, since DuckDB's \s is ASCII-only.
+_SPACE = r"[\t\n\x0b\x0c\r\x1c-\x1f\x85\p{Z}]+"
+
+CLEAN_MODULES_SQL = f"""
+SELECT module_key, name, fullname, path,
+       trim(regexp_replace(description, '{_SPACE}', ' ', 'g')) AS description,
+       CAST(try_strptime(disclosure_date, '%Y-%m-%d') AS TIMESTAMP) AS disclosure_date,
+       try_strptime(mod_time, '%Y-%m-%d %H:%M:%S %z') AS mod_time,
+       'metasploit_framework_db' AS source
+FROM modules"""
+
+RECENT_WINDOW_SQL = """
+SELECT module_key, try_strptime(mod_time, '%Y-%m-%d %H:%M:%S %z') AS mod_time
+FROM modules
+WHERE try_strptime(mod_time, '%Y-%m-%d %H:%M:%S %z') >= TIMESTAMPTZ '2026-12-21 00:00:00+00'"""
