@@ -40,10 +40,25 @@ def test_top1_is_reduced_before_the_shuffle(spark, sf001, capsys):
 
 def test_one_regex_scan_per_text_column(spark, sf001, capsys):
     plan = _plan(sightings.sightings_job(spark, sf001), capsys)
-    generates = [line for line in plan.splitlines() if line.lstrip().startswith("Arguments: explode(regexp_extract_all")]
+    generates = [
+        line for line in plan.splitlines() if line.lstrip().startswith("Arguments: explode(") and "regexp_extract_all" in line
+    ]
     assert len(generates) == 2
 
 
+def test_commits_are_shuffled_once_for_the_sightings(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = sightings.sightings_job(spark, sf001)
+        execution = df._jdf.queryExecution()
+        df.collect()
+        final = execution.executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    reused = [line for line in final.splitlines() if "ReusedExchange" in line and "msg" in line]
+    assert reused
+
+
 def test_scans_read_only_needed_columns(spark, sf001, capsys):
     plan = _plan(sightings.add_min_date_job(spark, sf001), capsys)
     schemas = [line for line in plan.splitlines() if "ReadSchema" in line]

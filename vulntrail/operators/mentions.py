@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vulntrail.functions.identifiers import normalize_id, raw_matches
+from vulntrail.functions.identifiers import extract_ids, normalize_id, raw_matches
 from vulntrail.operators.commits import (
     COMMIT_KEY,
     attach_branches,
@@ -65,16 +65,41 @@ def commit_mentions(commits: DataFrame, file_changes: DataFrame) -> DataFrame:
     return hits.join(unique.select(*COMMIT_KEY), COMMIT_KEY, "left_semi")
 
 
-def _mentions_for(unique_commits: DataFrame, file_changes: DataFrame) -> DataFrame:
-    """Distinct mentions of deduplicated commits and their changes; orphans are left to the join."""
-    return _message_hits(unique_commits).unionByName(_added_line_hits(file_changes)).distinct()
+def _message_rows(flat: DataFrame) -> DataFrame:
+    """One row per commit and distinct id of its message, carrying every commit field."""
+    ids = F.array_distinct(F.transform(raw_matches("msg"), normalize_id))
+    return flat.withColumn("reference", F.explode(ids)).withColumn("fpath", F.lit(MESSAGE_LOCATION))
+
+
+def _line_rows(flat: DataFrame, file_changes: DataFrame) -> DataFrame:
+    """Distinct added-line mentions joined to their commit's fields; orphan changes drop out.
+
+    A changed file literally named like the message location, mentioning an id the message also
+    has, would repeat that message row; the per-row check after the join removes it.
+    """
+    hits = _added_line_hits(file_changes).distinct()
+    joined = hits.join(flat, COMMIT_KEY, "inner")
+    repeats_message = (F.col("fpath") == MESSAGE_LOCATION) & F.array_contains(extract_ids("msg"), F.col("reference"))
+    return joined.filter(~F.coalesce(repeats_message, F.lit(False)))
+
+
+def _sightings_from(flat: DataFrame, file_changes: DataFrame) -> DataFrame:
+    """Message rows and line rows over one frame of flattened commits.
+
+    Both sides read the same deduplicated commits, so Spark shuffles the commit table once; the
+    message rows need no join at all, and only narrow line mentions are shuffled to meet them.
+    """
+    cols = ["project_name", "hash", "reference", "fpath"] + [c for c in flat.columns if c not in COMMIT_KEY]
+    # The join below implies non-null keys on its commit side; stating it for both sides keeps the
+    # two commit subplans identical, so adaptive execution reuses one shuffle of the commits.
+    flat = flat.filter(F.col("project_name").isNotNull() & F.col("hash").isNotNull())
+    return _message_rows(flat).select(*cols).unionByName(_line_rows(flat, file_changes).select(*cols))
 
 
 def build_sightings(commits: DataFrame, file_changes: DataFrame, sources: DataFrame) -> DataFrame:
     """Commit fields attached to each distinct id and location; commits without ids drop out."""
     flat = flatten_commits(commits, sources).drop("commit_seq")
-    mentions = _mentions_for(dedup_commits(commits), file_changes)
-    return mentions.join(flat, COMMIT_KEY, "inner")
+    return _sightings_from(flat, file_changes)
 
 
 def mine_sightings(
@@ -85,9 +110,8 @@ def mine_sightings(
 ) -> DataFrame:
     """The sightings table: one row per commit, id and location with commit, branch and repo fields.
 
-    Three inputs meet on the commit key: mentions (narrow), flattened commits and branch
-    membership (both aggregated on that key), so the joins share one hash partitioning.
+    Branch membership is attached to the deduplicated commits first (both keyed on the commit), so
+    the message rows and the line rows come from one commit frame with one shuffle of commits.
     """
-    sightings = build_sightings(commits, file_changes, sources)
-    with_membership = attach_branches(sightings, branch_membership(branch_commits))
-    return with_membership.select(*SIGHTINGS_COLUMNS)
+    flat = attach_branches(flatten_commits(commits, sources).drop("commit_seq"), branch_membership(branch_commits))
+    return _sightings_from(flat, file_changes).select(*SIGHTINGS_COLUMNS)
