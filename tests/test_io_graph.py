@@ -162,7 +162,7 @@ def _commit(project, seq, h, parents):
     return (project, seq, h, "m", None, t, 0, None, t, 0, len(parents) > 1, parents)
 
 
-def test_reachability_includes_old_commits_merged_late(spark):
+def test_reachability_includes_old_commits_merged_late(spark, scratch):
     # History: a chain c1..c4 tagged at c3; side branch s1 forks from c1 and is merged at c6.
     rows = [
         _commit("p", 1, "c1", []),
@@ -178,15 +178,15 @@ def test_reachability_includes_old_commits_merged_late(spark):
     ]
     commits = spark.createDataFrame(rows, SCHEMAS["commits"])
     tags = spark.createDataFrame([("p", "last_run", "c3", None)], SCHEMAS["repo_tags"])
-    got = sorted((r.project_name, r.hash) for r in reachable_since(commits, tags).collect())
+    got = sorted((r.project_name, r.hash) for r in reachable_since(commits, tags, f"{scratch}/graph").collect())
     assert got == [("p", "c4"), ("p", "c5"), ("p", "head"), ("p", "s1"), ("q", "q1"), ("q", "q2")]
 
 
-def test_reachability_long_chain(spark):
+def test_reachability_long_chain(spark, scratch):
     rows = [_commit("p", i, f"n{i}", [f"n{i - 1}"] if i > 1 else []) for i in range(1, 301)]
     commits = spark.createDataFrame(rows, SCHEMAS["commits"])
     tags = spark.createDataFrame([("p", "last_run", "n100", None)], SCHEMAS["repo_tags"])
-    assert reachable_since(commits, tags).count() == 200
+    assert reachable_since(commits, tags, f"{scratch}/graph").count() == 200
 
 
 def test_bucketed_table_rewrites_only_named_buckets(spark, scratch):

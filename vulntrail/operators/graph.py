@@ -9,8 +9,9 @@ checkpoint stays inside that range.
 The largest descendant is found by iterated joins with pointer jumping: every commit keeps a
 pointer to the best descendant found so far and, each round, takes the best of its own pointer,
 its pointer's pointer and its children's pointers. A chain of n commits converges in about
-log2(n) rounds instead of n. Each round is a few shuffles of commit-sized rows, is checkpointed to
-cut lineage, and the loop ends when a round changes no pointer, so any depth is handled exactly.
+log2(n) rounds instead of n. Each round is a few shuffles of commit-sized rows written to a table
+in the shared work folder (cutting lineage), and the loop ends when a round changes no pointer,
+so any depth is handled exactly.
 """
 
 from __future__ import annotations
@@ -24,21 +25,36 @@ from vulntrail.operators.tags import LAST_RUN, checkpoint_positions
 _INSTANCE = ["g", "project_name"]
 
 
-def max_descendant(nodes: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and read it back: the next round starts from files, not lineage."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def max_descendant(nodes: DataFrame, edges: DataFrame, work_dir: str, max_rounds: int | None = None) -> DataFrame:
     """For each node, the ``(seq, hash)`` struct of its descendant with the largest ``seq``.
 
     ``nodes``: ``g, project_name, hash, seq``; ``edges``: ``g, project_name, parent, child``
     within the same instance ``(g, project_name)``. Returns ``g, project_name, hash, best``.
+    The edges and each round's pointers are written under ``work_dir`` (a shared folder), so a
+    round is one job over stored files and a lost executor only repeats the current round.
     """
-    state = nodes.select(*_INSTANCE, "hash", F.struct("seq", "hash").alias("best")).checkpoint(eager=True)
+    edges = _stored(edges.select(*_INSTANCE, "parent", "child"), f"{work_dir}/edges")
+    state = _stored(nodes.select(*_INSTANCE, "hash", F.struct("seq", "hash").alias("best")), f"{work_dir}/round-0")
     rounds = 0
     while True:
         rounds += 1
-        jumped = state.alias("s").join(
-            state.select(*_INSTANCE, F.col("hash").alias("__to"), F.col("best").alias("__far")).alias("t"),
-            [F.col("s.g") == F.col("t.g"), F.col("s.project_name") == F.col("t.project_name"), F.col("s.best.hash") == F.col("t.__to")],
-            "left",
-        ).select("s.g", "s.project_name", "s.hash", "s.best", "t.__far")
+        far = state.select(*_INSTANCE, F.col("hash").alias("__to"), F.col("best").alias("__far"))
+        same_target = [
+            F.col("s.g") == F.col("t.g"),
+            F.col("s.project_name") == F.col("t.project_name"),
+            F.col("s.best.hash") == F.col("t.__to"),
+        ]
+        jumped = (
+            state.alias("s")
+            .join(far.alias("t"), same_target, "left")
+            .select("s.g", "s.project_name", "s.hash", "s.best", "t.__far")
+        )
         from_children = (
             edges.join(state.select(*_INSTANCE, F.col("hash").alias("child"), F.col("best").alias("__child_best")), [*_INSTANCE, "child"])
             .groupBy(*_INSTANCE, F.col("parent").alias("hash"))
@@ -46,14 +62,17 @@ def max_descendant(nodes: DataFrame, edges: DataFrame, max_rounds: int | None =
         )
         merged = jumped.join(from_children, [*_INSTANCE, "hash"], "left")
         new_best = F.greatest(F.col("best"), F.coalesce("__far", "best"), F.coalesce("__kids", "best"))
-        updated = merged.select(*_INSTANCE, "hash", F.col("best").alias("__old"), new_best.alias("best")).checkpoint(eager=True)
+        updated = _stored(
+            merged.select(*_INSTANCE, "hash", F.col("best").alias("__old"), new_best.alias("best")),
+            f"{work_dir}/round-{rounds}",
+        )
         changed = updated.filter(F.col("best") != F.col("__old")).limit(1).count()
         state = updated.drop("__old")
         if changed == 0 or (max_rounds is not None and rounds >= max_rounds):
             return state
 
 
-def reachable_since(commits: DataFrame, repo_tags: DataFrame, name: str = LAST_RUN) -> DataFrame:
+def reachable_since(commits: DataFrame, repo_tags: DataFrame, work_dir: str, name: str = LAST_RUN) -> DataFrame:
     """Commits reachable from HEAD and not from the ``name`` checkpoint, following parents.
 
     HEAD is each project's commit with the largest ``commit_seq``. Parent hashes not present in
@@ -77,7 +96,7 @@ def reachable_since(commits: DataFrame, repo_tags: DataFrame, name: str = LAST_R
     edges = parents.join(
         nodes.select("g", "project_name", F.col("hash").alias("child")), ["project_name", "child"]
     ).join(nodes.select("g", "project_name", F.col("hash").alias("parent")), ["g", "project_name", "parent"], "left_semi")
-    best = max_descendant(nodes, edges)
+    best = max_descendant(nodes, edges, work_dir)
     targets = (
         keys.groupBy("project_name").agg(F.max("commit_seq").alias("target")).withColumn("g", F.lit("head"))
         .unionByName(marks.select("project_name", F.col("checkpoint_seq").alias("target"), F.lit("ckpt").alias("g")))
