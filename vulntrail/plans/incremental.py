@@ -120,13 +120,20 @@ def mine_sightings_job(spark: SparkSession, root: str, state_dir: str | None = N
     return run_mining(spark, root, state_dir or new_run_dir(spark, "mining"))
 
 
-def merge_history_job(spark: SparkSession, root: str) -> DataFrame:
-    """History of all commits (branches emptied) merged with the batch after ``last_run``."""
+def merge_history_job(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """History of all commits (branches emptied) merged with the batch after ``last_run``.
+
+    The history is stored as a version of the sightings table; the merge is written as the next
+    version and becomes current only after that write; the merged table is returned from it.
+    """
     t = Tables(spark, root)
+    table = VersionedTable(spark, f"{state_dir or new_run_dir(spark, 'merge_history')}/sightings")
     history = _sightings_over(t, t.commits).withColumn("branches", F.array().cast("array<string>"))
+    table.write(history.select(*SIGHTINGS_COLUMNS))
     batch = tag_ops.commits_since(t.commits, t.repo_tags, tag_ops.LAST_RUN)
-    new = _sightings_over(t, tag_ops.restrict_to(t.commits, batch))
-    return merge_history(history, new).select(*SIGHTINGS_COLUMNS)
+    new = _sightings_over(t, tag_ops.restrict_to(t.commits, batch), narrow_changes=True)
+    table.write(merge_history(table.read(SIGHTINGS_SCHEMA), new).select(*SIGHTINGS_COLUMNS))
+    return table.read(SIGHTINGS_SCHEMA)
 
 
 def commits_since_job(spark: SparkSession, root: str) -> DataFrame:

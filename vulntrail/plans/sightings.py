@@ -95,10 +95,14 @@ def shift_dates_job(spark: SparkSession, root: str) -> DataFrame:
     return commit_ops.shift_dates(Tables(spark, root).commits)
 
 
-def orphan_file_changes_job(spark: SparkSession, root: str) -> DataFrame:
-    """File-change rows whose commit is missing from the commit export."""
+def orphan_file_changes_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """File-change rows whose commit is missing from the commit export, written to a quarantine
+    table (under ``out_dir``, or a fresh folder of the checkpoint root) and returned from it."""
     t = Tables(spark, root)
-    return commit_ops.orphan_file_changes(t.commits, t.file_changes)
+    orphans = commit_ops.orphan_file_changes(t.commits, t.file_changes)
+    target = f"{out_dir or new_run_dir(spark, 'orphan_file_changes')}/quarantine"
+    orphans.write.mode("errorifexists").parquet(target)
+    return spark.read.schema(orphans.schema).parquet(target)
 
 
 def first_by_author_date_job(spark: SparkSession, root: str) -> DataFrame:
