@@ -21,10 +21,5 @@ def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return df.withColumn(_RANK, F.row_number().over(w)).filter(F.col(_RANK) == 1).drop(_RANK)
 
 
-def sorted_distinct(values: Column) -> Column:
-    """``collect_set`` result as a sorted array."""
-    return F.array_sort(values)
-
-
 def empty_strings() -> Column:
     return F.array().cast("array<string>")

@@ -24,7 +24,6 @@ from vulntrail.operators.commits import (
 from vulntrail.sources.tables import SIGHTINGS_COLUMNS
 
 MESSAGE_LOCATION = "COMMIT_MSG"
-MENTION_COLUMNS = ["project_name", "hash", "reference", "fpath"]
 
 
 def _message_hits(commits: DataFrame) -> DataFrame:
