@@ -20,6 +20,12 @@ CASES = [
     ("commits_since", incremental.commits_since_job, incremental.COMMITS_SINCE_SQL),
     ("advance_checkpoint", incremental.advance_checkpoint_job, incremental.ADVANCE_CHECKPOINT_SQL),
     ("clean_modules", modules.clean_modules_job, modules.CLEAN_MODULES_SQL),
+    ("extract_raw_mentions", sightings.extract_raw_mentions_job, sightings.EXTRACT_RAW_MENTIONS_SQL),
+    ("extract_ids", sightings.extract_ids_job, sightings.EXTRACT_IDS_SQL),
+    ("message_mentions", sightings.message_mentions_job, sightings.MESSAGE_MENTIONS_SQL),
+    ("added_line_mentions", sightings.added_line_mentions_job, sightings.ADDED_LINE_MENTIONS_SQL),
+    ("commit_mentions", sightings.commit_mentions_job, sightings.COMMIT_MENTIONS_SQL),
+    ("normalize_ids", sightings.normalize_ids_job, sightings.NORMALIZE_IDS_SQL),
 ]
 
 ALLOWED_EMPTY = {"recent_window"}
