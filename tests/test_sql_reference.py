@@ -26,6 +26,11 @@ CASES = [
     ("added_line_mentions", sightings.added_line_mentions_job, sightings.ADDED_LINE_MENTIONS_SQL),
     ("commit_mentions", sightings.commit_mentions_job, sightings.COMMIT_MENTIONS_SQL),
     ("normalize_ids", sightings.normalize_ids_job, sightings.NORMALIZE_IDS_SQL),
+    ("first_by_author_date", sightings.first_by_author_date_job, sightings.FIRST_BY_AUTHOR_DATE_SQL),
+    ("first_in_history", sightings.first_in_history_job, sightings.FIRST_IN_HISTORY_SQL),
+    ("first_per_project", sightings.first_per_project_job, sightings.FIRST_PER_PROJECT_SQL),
+    ("new_references", incremental.new_references_job, sightings.NEW_REFERENCES_SQL),
+    ("tag_first_mentions", incremental.tag_first_mentions_job, sightings.TAG_FIRST_MENTIONS_SQL),
 ]
 
 ALLOWED_EMPTY = {"recent_window"}

@@ -420,3 +420,55 @@ raws AS (
   UNION
   SELECT u FROM raw_line)
 SELECT DISTINCT u AS raw, {_sql_normalize('u')} AS canonical FROM raws"""
+
+_MENTIONS = f"""{_UNIQUE_MSGS},
+{_LINE_HITS.strip()},
+mentions AS (
+  SELECT DISTINCT project_name, hash, {_sql_normalize('u')} AS reference, 'COMMIT_MSG' AS fpath FROM raw_msg
+  UNION
+  SELECT DISTINCT r.project_name, r.hash, {_sql_normalize('r.u')} AS reference, r.fpath
+  FROM raw_line r JOIN unique_commits c USING (project_name, hash))"""
+
+
+def _first_sql(order: str, columns: str, extra: str = "", keys: str = "project_name, reference") -> str:
+    return f"""{_MENTIONS},
+dated AS (
+  SELECT DISTINCT m.project_name, m.reference, m.hash, c.commit_seq, c.author_date,
+         least(c.author_date, c.committer_date) AS min_date
+  FROM mentions m JOIN unique_commits c USING (project_name, hash){extra}),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY {order}) AS rn FROM dated)
+SELECT {columns} FROM ranked WHERE rn = 1"""
+
+
+FIRST_BY_AUTHOR_DATE_SQL = _first_sql(
+    "author_date ASC NULLS LAST, hash", "project_name, reference, hash, author_date"
+)
+FIRST_IN_HISTORY_SQL = _first_sql("commit_seq, hash", "project_name, reference, hash, commit_seq")
+FIRST_PER_PROJECT_SQL = _first_sql(
+    "min_date ASC NULLS LAST, hash", "reference, project_name, hash, min_date", keys="reference, project_name"
+)
+
+NEW_REFERENCES_SQL = f"""{_MENTIONS},
+tags AS (SELECT DISTINCT project_name, tag_name FROM repo_tags),
+fresh AS (
+  SELECT DISTINCT m.project_name, m.reference, m.hash, m.fpath FROM mentions m
+  WHERE NOT EXISTS (SELECT 1 FROM tags t WHERE t.project_name = m.project_name AND t.tag_name = m.reference))
+SELECT project_name, reference, count(*) AS mentions FROM fresh GROUP BY project_name, reference"""
+
+TAG_FIRST_MENTIONS_SQL = f"""{_MENTIONS},
+keys AS (SELECT project_name, hash, min(commit_seq) AS commit_seq FROM commits GROUP BY 1, 2),
+marks AS (
+  SELECT DISTINCT t.project_name, k.commit_seq AS checkpoint_seq
+  FROM (SELECT DISTINCT project_name, tag_name, hash FROM repo_tags) t
+  LEFT JOIN keys k ON k.project_name = t.project_name AND k.hash = t.hash
+  WHERE t.tag_name = 'simple_driller'),
+batch AS (
+  SELECT k.project_name, k.hash, k.commit_seq FROM keys k LEFT JOIN marks m USING (project_name)
+  WHERE m.checkpoint_seq IS NULL OR k.commit_seq > m.checkpoint_seq),
+tags AS (SELECT DISTINCT project_name, tag_name FROM repo_tags),
+fresh AS (
+  SELECT DISTINCT m.project_name, m.reference, m.hash, b.commit_seq
+  FROM mentions m JOIN batch b USING (project_name, hash)
+  WHERE NOT EXISTS (SELECT 1 FROM tags t WHERE t.project_name = m.project_name AND t.tag_name = m.reference)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY project_name, reference ORDER BY commit_seq, hash) AS rn FROM fresh)
+SELECT project_name, reference, hash, commit_seq FROM ranked WHERE rn = 1"""
