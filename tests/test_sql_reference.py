@@ -31,6 +31,12 @@ CASES = [
     ("first_per_project", sightings.first_per_project_job, sightings.FIRST_PER_PROJECT_SQL),
     ("new_references", incremental.new_references_job, sightings.NEW_REFERENCES_SQL),
     ("tag_first_mentions", incremental.tag_first_mentions_job, sightings.TAG_FIRST_MENTIONS_SQL),
+    ("commit_novelty", incremental.commit_novelty_job, sightings.COMMIT_NOVELTY_SQL),
+    ("with_file_dates", sightings.with_file_dates_job, sightings.WITH_FILE_DATES_SQL),
+    ("first_seen_tags", incremental.first_seen_tags_job, sightings.FIRST_SEEN_TAGS_SQL),
+    ("upsert_tags_keep", incremental.upsert_tags_keep_job, sightings.UPSERT_TAGS_KEEP_SQL),
+    ("add_reftype", sightings.add_reftype_job, sightings.ADD_REFTYPE_SQL),
+    ("reference_family_counts", sightings.reference_family_counts_job, sightings.REFERENCE_FAMILY_COUNTS_SQL),
 ]
 
 ALLOWED_EMPTY = {"recent_window"}

@@ -472,3 +472,72 @@ fresh AS (
   WHERE NOT EXISTS (SELECT 1 FROM tags t WHERE t.project_name = m.project_name AND t.tag_name = m.reference)),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY project_name, reference ORDER BY commit_seq, hash) AS rn FROM fresh)
 SELECT project_name, reference, hash, commit_seq FROM ranked WHERE rn = 1"""
+
+COMMIT_NOVELTY_SQL = TAG_FIRST_MENTIONS_SQL.replace(
+    "SELECT project_name, reference, hash, commit_seq FROM ranked WHERE rn = 1",
+    """, firsts AS (SELECT project_name, reference, hash FROM ranked WHERE rn = 1),
+introduced AS (
+  SELECT project_name, hash, list_sort(list(reference)) AS new_ids FROM firsts GROUP BY project_name, hash)
+SELECT b.project_name, b.hash, coalesce(i.new_ids, []::VARCHAR[]) AS new_ids,
+       CAST(len(coalesce(i.new_ids, []::VARCHAR[])) AS INTEGER) AS n_new
+FROM batch b LEFT JOIN introduced i USING (project_name, hash)""",
+)
+
+WITH_FILE_DATES_SQL = f"""{_MENTIONS},
+paths AS (
+  SELECT project_name, hash, old_path AS path FROM file_changes WHERE old_path IS NOT NULL
+  UNION
+  SELECT project_name, hash, new_path AS path FROM file_changes WHERE new_path IS NOT NULL),
+touched AS (
+  SELECT p.project_name, p.path, c.author_date, c.committer_date,
+         row_number() OVER (PARTITION BY p.project_name, p.path ORDER BY c.commit_seq, c.hash) AS rn
+  FROM paths p JOIN unique_commits c USING (project_name, hash)),
+init AS (SELECT project_name, path, author_date, committer_date FROM touched WHERE rn = 1)
+SELECT m.project_name, m.hash, m.reference, m.fpath,
+       i.author_date AS file_author_init_date, i.committer_date AS file_committer_init_date
+FROM mentions m LEFT JOIN init i ON i.project_name = m.project_name AND i.path = m.fpath"""
+
+_WINNERS = """
+winners AS (
+  SELECT project_name, reference AS tag_name, hash AS batch_hash FROM (
+    SELECT *, row_number() OVER (PARTITION BY project_name, reference ORDER BY author_date ASC NULLS LAST, hash) AS rn
+    FROM dated) WHERE rn = 1),
+tags AS (SELECT project_name, tag_name, any_value(hash) AS hash FROM repo_tags GROUP BY 1, 2)"""
+
+FIRST_SEEN_TAGS_SQL = f"""{_MENTIONS},
+dated AS (
+  SELECT DISTINCT m.project_name, m.reference, m.hash, c.author_date
+  FROM mentions m JOIN unique_commits c USING (project_name, hash)),
+{_WINNERS.strip()}
+SELECT project_name, tag_name, batch_hash AS hash, 'batch' AS source FROM winners
+UNION ALL
+SELECT t.project_name, t.tag_name, t.hash, 'kept' AS source FROM tags t
+WHERE NOT EXISTS (SELECT 1 FROM winners w WHERE w.project_name = t.project_name AND w.tag_name = t.tag_name)"""
+
+UPSERT_TAGS_KEEP_SQL = f"""{_MENTIONS},
+keys AS (SELECT project_name, hash, min(commit_seq) AS commit_seq FROM commits GROUP BY 1, 2),
+marks AS (
+  SELECT DISTINCT t.project_name, k.commit_seq AS checkpoint_seq
+  FROM (SELECT DISTINCT project_name, tag_name, hash FROM repo_tags) t
+  LEFT JOIN keys k ON k.project_name = t.project_name AND k.hash = t.hash
+  WHERE t.tag_name = 'last_run'),
+batch AS (
+  SELECT k.project_name, k.hash FROM keys k LEFT JOIN marks m USING (project_name)
+  WHERE m.checkpoint_seq IS NULL OR k.commit_seq > m.checkpoint_seq),
+dated AS (
+  SELECT DISTINCT m.project_name, m.reference, m.hash, c.author_date
+  FROM mentions m JOIN unique_commits c USING (project_name, hash) JOIN batch b USING (project_name, hash)),
+{_WINNERS.strip()}
+SELECT coalesce(t.project_name, w.project_name) AS project_name, coalesce(t.tag_name, w.tag_name) AS tag_name,
+       coalesce(t.hash, w.batch_hash) AS hash, CASE WHEN t.hash IS NULL THEN 'batch' ELSE 'kept' END AS source
+FROM tags t FULL OUTER JOIN winners w ON t.project_name = w.project_name AND t.tag_name = w.tag_name"""
+
+_REFTYPE_SQL = "upper(regexp_extract(reference, '[\\p{L}\\p{N}_'']+'))"
+
+ADD_REFTYPE_SQL = f"""{_MENTIONS}
+SELECT DISTINCT reference, {_REFTYPE_SQL} AS reftype FROM mentions"""
+
+REFERENCE_FAMILY_COUNTS_SQL = f"""{_MENTIONS}
+SELECT project_name, {_REFTYPE_SQL} AS reftype, count(DISTINCT reference) AS ids,
+       count(DISTINCT hash) AS commits, count(*) AS rows
+FROM mentions GROUP BY 1, 2"""
