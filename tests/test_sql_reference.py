@@ -5,7 +5,7 @@ import datetime as dt
 import duckdb
 import pytest
 
-from vulntrail.plans import incremental, modules, sightings
+from vulntrail.plans import exports, incremental, modules, sightings
 
 TABLES = ["commits", "file_changes", "branch_commits", "repo_sources", "repo_tags", "modules", "log_records"]
 
@@ -37,9 +37,22 @@ CASES = [
     ("upsert_tags_keep", incremental.upsert_tags_keep_job, sightings.UPSERT_TAGS_KEEP_SQL),
     ("add_reftype", sightings.add_reftype_job, sightings.ADD_REFTYPE_SQL),
     ("reference_family_counts", sightings.reference_family_counts_job, sightings.REFERENCE_FAMILY_COUNTS_SQL),
+    ("mine_sightings", sightings.sightings_job, sightings.SIGHTINGS_SQL),
+    ("build_sightings", sightings.build_sightings_job, sightings.BUILD_SIGHTINGS_SQL),
+    ("exclude_path_segment", sightings.exclude_path_segment_job, sightings.EXCLUDE_PATH_SEGMENT_SQL),
+    ("order_sightings_export", exports.order_sightings_export_job, sightings.ORDER_SIGHTINGS_EXPORT_SQL),
+    ("consolidate_files", sightings.consolidate_files_job, sightings.CONSOLIDATE_FILES_SQL),
+    ("first_sighting_report", sightings.first_sighting_report_job, sightings.FIRST_SIGHTING_REPORT_SQL),
+    ("first_sighting_report_utc", sightings.first_sighting_report_utc_job, sightings.FIRST_SIGHTING_REPORT_UTC_SQL),
+    ("first_cve_sightings", sightings.first_cve_sightings_job, sightings.FIRST_CVE_SIGHTINGS_SQL),
+    ("first_overall", sightings.first_overall_job, sightings.FIRST_OVERALL_SQL),
+    ("expand_references", modules.expand_references_job, modules.EXPAND_REFERENCES_SQL),
+    ("dedup_module_refs", modules.dedup_module_refs_job, modules.DEDUP_MODULE_REFS_SQL),
+    ("extract_custom", modules.extract_custom_job, modules.EXTRACT_CUSTOM_SQL),
 ]
 
-ALLOWED_EMPTY = {"recent_window"}
+ALLOWED_EMPTY = {"recent_window", "recent_cve_modules"}
+CASES.append(("recent_cve_modules", modules.recent_cve_modules_job, modules.RECENT_CVE_MODULES_SQL))
 CASES.append(("recent_window", modules.recent_window_job, modules.RECENT_WINDOW_SQL))
 
 
@@ -77,8 +90,12 @@ def test_job_matches_reference_sql(spark, data_dir, sf, name, job, sql):
     assert len(got) > 0 or name in ALLOWED_EMPTY
 
 
-def test_recent_window_on_a_scale_with_recent_modules(spark, data_dir):
+@pytest.mark.parametrize(
+    "job,sql",
+    [(modules.recent_window_job, modules.RECENT_WINDOW_SQL), (modules.recent_cve_modules_job, modules.RECENT_CVE_MODULES_SQL)],
+)
+def test_recency_on_a_scale_with_recent_modules(spark, data_dir, job, sql):
     root = str(data_dir / "sf0.1")
-    got = sorted((tuple(_norm(v) for v in r) for r in modules.recent_window_job(spark, root).collect()), key=repr)
-    _, want = _duck(root, modules.RECENT_WINDOW_SQL)
+    got = sorted((tuple(_norm(v) for v in r) for r in job(spark, root).collect()), key=repr)
+    _, want = _duck(root, sql)
     assert got == want and len(got) > 0

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from vulntrail.operators import modules as mod
 from vulntrail.operators.report import first_overall, first_sighting_report
+from vulntrail.plans.sightings import _ID_RE2 as ID_RE2
 from vulntrail.plans.sightings import _sightings
+from vulntrail.plans.sightings import _sql_normalize as sightings_sql_normalize
 from vulntrail.session import new_run_dir
 from vulntrail.sources.exports import write_json_records
 from vulntrail.sources.tables import Tables
@@ -102,3 +104,39 @@ RECENT_WINDOW_SQL = """
 SELECT module_key, try_strptime(mod_time, '%Y-%m-%d %H:%M:%S %z') AS mod_time
 FROM modules
 WHERE try_strptime(mod_time, '%Y-%m-%d %H:%M:%S %z') >= TIMESTAMPTZ '2026-12-21 00:00:00+00'"""
+
+_NORMALIZED = sightings_sql_normalize("upper(x)")
+_EXPANDED = f"""
+elements AS (SELECT module_key, name, fullname, unnest("references") AS ref FROM modules),
+expanded AS (
+  SELECT module_key, name, fullname, ref AS reference FROM elements
+  UNION ALL
+  SELECT module_key, name, fullname,
+         unnest(list_distinct(list_transform(regexp_extract_all(ref, '{ID_RE2}'), lambda x: {_NORMALIZED}))) AS reference
+  FROM elements)"""
+
+EXPAND_REFERENCES_SQL = f"""WITH {_EXPANDED.strip()}
+SELECT module_key, name, fullname, reference FROM expanded"""
+
+_REFERENCE_ROWS = f"""WITH {_EXPANDED.strip()},
+cleaned AS (
+  SELECT e.reference, trim(regexp_replace(m.description, '{_SPACE}', ' ', 'g')) AS description,
+         CAST(try_strptime(m.disclosure_date, '%Y-%m-%d') AS TIMESTAMP) AS disclosure_date, m.fullname,
+         try_strptime(m.mod_time, '%Y-%m-%d %H:%M:%S %z') AS mod_time, m.name, m.path
+  FROM expanded e JOIN modules m USING (module_key)),
+distinct_rows AS (SELECT DISTINCT * FROM cleaned)"""
+
+DEDUP_MODULE_REFS_SQL = _REFERENCE_ROWS + """
+SELECT reference, disclosure_date, mod_time, path, description FROM distinct_rows"""
+
+RECENT_CVE_MODULES_SQL = _REFERENCE_ROWS + """
+SELECT reference, disclosure_date, mod_time, path, description FROM distinct_rows
+WHERE mod_time >= TIMESTAMPTZ '2026-12-24 00:00:00+00' AND starts_with(lower(reference), 'cve-')"""
+
+EXTRACT_CUSTOM_SQL = """
+SELECT module_key, edb FROM (
+  SELECT module_key,
+         list_sort(list_distinct(flatten(list_transform("references",
+           lambda r: list_transform(regexp_extract_all(r, '(?i)EDB-[0-9]+'), lambda x: upper(x)))))) AS edb
+  FROM modules)
+WHERE len(edb) > 0"""

@@ -541,3 +541,79 @@ REFERENCE_FAMILY_COUNTS_SQL = f"""{_MENTIONS}
 SELECT project_name, {_REFTYPE_SQL} AS reftype, count(DISTINCT reference) AS ids,
        count(DISTINCT hash) AS commits, count(*) AS rows
 FROM mentions GROUP BY 1, 2"""
+
+_SIGHTINGS = f"""{_MENTIONS},
+flat AS (
+  SELECT c.project_name, c.hash, c.msg, c.author_date, c.author_timezone, c.committer_date,
+         c.committer_timezone, c.merge, c.parents, s.project_path, s.data_source,
+         c.author.name AS author_name, c.author.email AS author_email,
+         c.committer.name AS committer_name, c.committer.email AS committer_email
+  FROM unique_commits c LEFT JOIN repo_sources s USING (project_name)),
+membership AS (
+  SELECT project_name, hash, list_sort(list_distinct(list(branch))) AS branches,
+         bool_or(coalesce(is_main, false)) AS in_main_branch
+  FROM branch_commits GROUP BY project_name, hash),
+sightings AS (
+  SELECT m.project_name, m.hash, m.reference, m.fpath, f.msg, f.author_date, f.author_timezone,
+         f.committer_date, f.committer_timezone, coalesce(b.branches, []::VARCHAR[]) AS branches,
+         coalesce(b.in_main_branch, false) AS in_main_branch, f.merge, f.parents, f.project_path,
+         f.data_source, f.author_name, f.author_email, f.committer_name, f.committer_email
+  FROM mentions m JOIN flat f USING (project_name, hash) LEFT JOIN membership b USING (project_name, hash))"""
+
+SIGHTINGS_SQL = f"""{_SIGHTINGS}
+SELECT * FROM sightings"""
+
+BUILD_SIGHTINGS_SQL = f"""{_SIGHTINGS}
+SELECT project_name, hash, reference, fpath, msg, author_name, author_email, author_date,
+       author_timezone, committer_name, committer_email, committer_date, committer_timezone, merge,
+       parents, project_path, data_source
+FROM sightings"""
+
+EXCLUDE_PATH_SEGMENT_SQL = f"""{_SIGHTINGS}
+SELECT * FROM sightings WHERE NOT coalesce(list_contains(string_split(fpath, '/'), 'db'), false)"""
+
+ORDER_SIGHTINGS_EXPORT_SQL = f"""{_SIGHTINGS}
+SELECT project_name, hash, reference, fpath,
+       row_number() OVER (ORDER BY author_date ASC NULLS LAST, reference, hash, project_name, fpath ASC NULLS LAST) AS pos
+FROM sightings"""
+
+CONSOLIDATE_FILES_SQL = f"""{_SIGHTINGS},
+grouped AS (
+  SELECT *, list_sort(list_distinct(list(fpath) OVER (PARTITION BY reference, hash))) AS paths,
+         row_number() OVER (PARTITION BY reference, hash ORDER BY project_name ASC NULLS LAST, fpath ASC NULLS LAST) AS rn
+  FROM sightings)
+SELECT reference, hash, paths AS fpath, project_name, author_date, committer_date, msg FROM grouped WHERE rn = 1"""
+
+
+def _report_sql(shift: bool) -> str:
+    a = "author_date + to_seconds(author_timezone)" if shift else "author_date"
+    c = "committer_date + to_seconds(committer_timezone)" if shift else "committer_date"
+    return f"""{_SIGHTINGS},
+kept AS (SELECT * FROM sightings WHERE NOT coalesce(list_contains(string_split(fpath, '/'), 'db'), false)),
+dated AS (
+  SELECT reference, project_name, data_source, hash, msg, author_name, author_email, committer_name,
+         committer_email, fpath, {a} AS author_date, {c} AS committer_date FROM kept),
+labelled AS (
+  SELECT *, least(author_date, committer_date) AS min_date, {_REFTYPE_SQL} AS reftype FROM dated),
+grouped AS (
+  SELECT *, list_sort(list_distinct(list(fpath) OVER (PARTITION BY reference, hash))) AS paths,
+         row_number() OVER (PARTITION BY reference, hash ORDER BY project_name ASC NULLS LAST, fpath ASC NULLS LAST) AS rn
+  FROM labelled),
+consolidated AS (SELECT * FROM grouped WHERE rn = 1),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY reference, project_name ORDER BY min_date ASC NULLS LAST, hash) AS pick
+  FROM consolidated),
+report AS (
+  SELECT reference, min_date, reftype, paths AS fpath, project_name, data_source, hash, msg,
+         author_name, author_email, author_date, committer_name, committer_email, committer_date
+  FROM ranked WHERE pick = 1)"""
+
+
+FIRST_SIGHTING_REPORT_SQL = _report_sql(True) + "\nSELECT * FROM report"
+FIRST_SIGHTING_REPORT_UTC_SQL = _report_sql(False) + "\nSELECT * FROM report"
+FIRST_CVE_SIGHTINGS_SQL = _report_sql(True) + "\nSELECT * FROM report WHERE reftype = 'CVE'"
+FIRST_OVERALL_SQL = _report_sql(True) + """,
+overall AS (
+  SELECT *, row_number() OVER (PARTITION BY reference ORDER BY author_date ASC NULLS LAST, hash, project_name) AS o
+  FROM report)
+SELECT reference, project_name, hash, author_date, min_date FROM overall WHERE o = 1"""
