@@ -5,7 +5,7 @@ import datetime as dt
 import duckdb
 import pytest
 
-from vulntrail.plans import exports, incremental, modules, sightings
+from vulntrail.plans import exports, incremental, logs, modules, sightings
 
 TABLES = ["commits", "file_changes", "branch_commits", "repo_sources", "repo_tags", "modules", "log_records"]
 
@@ -49,6 +49,10 @@ CASES = [
     ("expand_references", modules.expand_references_job, modules.EXPAND_REFERENCES_SQL),
     ("dedup_module_refs", modules.dedup_module_refs_job, modules.DEDUP_MODULE_REFS_SQL),
     ("extract_custom", modules.extract_custom_job, modules.EXTRACT_CUSTOM_SQL),
+    ("log_mentions", logs.log_mentions_job, logs.LOG_MENTIONS_SQL),
+    ("file_init_dates_log", logs.file_init_dates_log_job, logs.FILE_INIT_DATES_LOG_SQL),
+    ("log_mention_report", logs.log_mention_report_job, logs.LOG_MENTION_REPORT_SQL),
+    ("log_mention_report_per_file", logs.log_mention_report_per_file_job, logs.LOG_MENTION_REPORT_PER_FILE_SQL),
 ]
 
 ALLOWED_EMPTY = {"recent_window", "recent_cve_modules"}
