@@ -104,6 +104,7 @@ def _sightings(spark):
 
 def test_json_and_csv_round_trips(spark, scratch):
     s = _sightings(spark).withColumn("msg", F.concat("msg", F.lit(' with "quotes", commas\nand lines ')))
+    s = s.withColumn("msg", F.when(F.col("hash") == "a2", F.lit("")).otherwise(F.col("msg")))
     write_json_records(s, f"{scratch}/json")
     back = read_json_records(spark, f"{scratch}/json", SIGHTINGS_SCHEMA)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, s.collect()))

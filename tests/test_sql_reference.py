@@ -5,7 +5,7 @@ import datetime as dt
 import duckdb
 import pytest
 
-from vulntrail.plans import exports, incremental, logs, modules, sightings
+from vulntrail.plans import exports, graph, incremental, logs, modules, sightings
 
 TABLES = ["commits", "file_changes", "branch_commits", "repo_sources", "repo_tags", "modules", "log_records"]
 
@@ -53,6 +53,14 @@ CASES = [
     ("file_init_dates_log", logs.file_init_dates_log_job, logs.FILE_INIT_DATES_LOG_SQL),
     ("log_mention_report", logs.log_mention_report_job, logs.LOG_MENTION_REPORT_SQL),
     ("log_mention_report_per_file", logs.log_mention_report_per_file_job, logs.LOG_MENTION_REPORT_PER_FILE_SQL),
+    ("consolidate_files_by_project", sightings.consolidate_files_by_project_job, sightings.CONSOLIDATE_FILES_BY_PROJECT_SQL),
+    ("export_sightings_json", exports.export_sightings_json_job, sightings.EXPORT_SIGHTINGS_JSON_SQL),
+    ("export_first_sightings_csv", exports.export_first_sightings_csv_job, sightings.EXPORT_FIRST_SIGHTINGS_CSV_SQL),
+    ("merge_history", incremental.merge_history_job, sightings.MERGE_HISTORY_SQL),
+    ("upsert_tags_earliest", incremental.upsert_tags_earliest_job, sightings.UPSERT_TAGS_EARLIEST_SQL),
+    ("reachable_since_checkpoint", graph.reachable_since_checkpoint_job, sightings.REACHABLE_SINCE_CHECKPOINT_SQL),
+    ("shard_by_reference", sightings.shard_by_reference_job, sightings.SHARD_BY_REFERENCE_SQL),
+    ("filter_id_prefix", modules.filter_id_prefix_job, modules.FILTER_ID_PREFIX_SQL),
 ]
 
 ALLOWED_EMPTY = {"recent_window", "recent_cve_modules"}

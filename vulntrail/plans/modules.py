@@ -140,3 +140,9 @@ SELECT module_key, edb FROM (
            lambda r: list_transform(regexp_extract_all(r, '(?i)EDB-[0-9]+'), lambda x: upper(x)))))) AS edb
   FROM modules)
 WHERE len(edb) > 0"""
+
+FILTER_ID_PREFIX_SQL = f"""WITH {_EXPANDED.strip()}
+SELECT module_key, name, fullname, reference FROM expanded WHERE starts_with(lower(reference), 'cve-')"""
+
+SCAN_MODULE_METADATA_SQL = """
+SELECT name, fullname, description, disclosure_date, mod_time, path, "references" FROM modules"""

@@ -617,3 +617,112 @@ overall AS (
   SELECT *, row_number() OVER (PARTITION BY reference ORDER BY author_date ASC NULLS LAST, hash, project_name) AS o
   FROM report)
 SELECT reference, project_name, hash, author_date, min_date FROM overall WHERE o = 1"""
+
+CONSOLIDATE_FILES_BY_PROJECT_SQL = CONSOLIDATE_FILES_SQL.replace(
+    "PARTITION BY reference, hash)", "PARTITION BY reference, hash, project_name)"
+).replace("PARTITION BY reference, hash ORDER BY", "PARTITION BY reference, hash, project_name ORDER BY")
+
+EXPORT_SIGHTINGS_JSON_SQL = f"""{_SIGHTINGS}
+SELECT * REPLACE (date_trunc('second', author_date) AS author_date,
+                  date_trunc('second', committer_date) AS committer_date)
+FROM sightings"""
+
+EXPORT_FIRST_SIGHTINGS_CSV_SQL = _report_sql(True) + """
+SELECT * REPLACE (date_trunc('second', min_date) AS min_date, date_trunc('second', author_date) AS author_date,
+                  date_trunc('second', committer_date) AS committer_date)
+FROM report"""
+
+MERGE_HISTORY_SQL = f"""{_SIGHTINGS},
+keys AS (SELECT project_name, hash, min(commit_seq) AS commit_seq FROM commits GROUP BY 1, 2),
+marks AS (
+  SELECT DISTINCT t.project_name, k.commit_seq AS checkpoint_seq
+  FROM (SELECT DISTINCT project_name, tag_name, hash FROM repo_tags) t
+  LEFT JOIN keys k ON k.project_name = t.project_name AND k.hash = t.hash
+  WHERE t.tag_name = 'last_run'),
+batch AS (
+  SELECT k.project_name, k.hash FROM keys k LEFT JOIN marks m USING (project_name)
+  WHERE m.checkpoint_seq IS NULL OR k.commit_seq > m.checkpoint_seq)
+SELECT s.* REPLACE (CASE WHEN b.hash IS NULL THEN []::VARCHAR[] ELSE s.branches END AS branches)
+FROM sightings s LEFT JOIN batch b USING (project_name, hash)"""
+
+UPSERT_TAGS_EARLIEST_SQL = f"""{_MENTIONS},
+keys AS (SELECT project_name, hash, min(commit_seq) AS commit_seq FROM commits GROUP BY 1, 2),
+marks AS (
+  SELECT DISTINCT t.project_name, k.commit_seq AS checkpoint_seq
+  FROM (SELECT DISTINCT project_name, tag_name, hash FROM repo_tags) t
+  LEFT JOIN keys k ON k.project_name = t.project_name AND k.hash = t.hash
+  WHERE t.tag_name = 'last_run'),
+batch AS (
+  SELECT k.project_name, k.hash FROM keys k LEFT JOIN marks m USING (project_name)
+  WHERE m.checkpoint_seq IS NULL OR k.commit_seq > m.checkpoint_seq),
+dated AS (
+  SELECT DISTINCT m.project_name, m.reference, m.hash, c.author_date
+  FROM mentions m JOIN unique_commits c USING (project_name, hash) JOIN batch b USING (project_name, hash)),
+winners AS (
+  SELECT project_name, reference AS tag_name, hash AS batch_hash, author_date AS batch_date FROM (
+    SELECT *, row_number() OVER (PARTITION BY project_name, reference ORDER BY author_date ASC NULLS LAST, hash) AS rn
+    FROM dated) WHERE rn = 1),
+tags AS (SELECT project_name, tag_name, any_value(hash) AS hash FROM repo_tags GROUP BY 1, 2),
+tagged AS (
+  SELECT t.*, c.author_date AS tagged_date, c.hash IS NOT NULL AS known
+  FROM tags t LEFT JOIN unique_commits c USING (project_name, hash)),
+merged AS (
+  SELECT coalesce(t.project_name, w.project_name) AS project_name, coalesce(t.tag_name, w.tag_name) AS tag_name,
+         t.hash, t.tagged_date, coalesce(t.known, false) AS known, w.batch_hash, w.batch_date
+  FROM tagged t FULL OUTER JOIN winners w ON t.project_name = w.project_name AND t.tag_name = w.tag_name),
+decided AS (
+  SELECT *, batch_hash IS NOT NULL AND (
+      hash IS NULL OR NOT known
+      OR (batch_date IS NOT NULL AND tagged_date IS NULL)
+      OR batch_date < tagged_date
+      OR ((batch_date = tagged_date OR (batch_date IS NULL AND tagged_date IS NULL)) AND batch_hash < hash)
+    ) AS take
+  FROM merged)
+SELECT project_name, tag_name, CASE WHEN take THEN batch_hash ELSE hash END AS hash,
+       CASE WHEN take THEN 'batch' ELSE 'kept' END AS source
+FROM decided"""
+
+REACHABLE_SINCE_CHECKPOINT_SQL = """
+WITH RECURSIVE keys AS (SELECT project_name, hash, min(commit_seq) AS commit_seq FROM commits GROUP BY 1, 2),
+edges AS (
+  SELECT DISTINCT c.project_name, c.hash AS child, c.parent
+  FROM (SELECT project_name, hash, unnest(parents) AS parent FROM commits) c
+  JOIN keys p ON p.project_name = c.project_name AND p.hash = c.parent) ,
+heads AS (SELECT project_name, arg_max(hash, commit_seq) AS hash FROM keys GROUP BY 1),
+marks AS (
+  SELECT DISTINCT t.project_name, t.hash FROM repo_tags t JOIN keys k ON k.project_name = t.project_name AND k.hash = t.hash
+  WHERE t.tag_name = 'last_run'),
+from_head(project_name, hash) AS (
+  SELECT project_name, hash FROM heads
+  UNION
+  SELECT e.project_name, e.parent FROM from_head r JOIN edges e ON e.project_name = r.project_name AND e.child = r.hash),
+from_mark(project_name, hash) AS (
+  SELECT project_name, hash FROM marks
+  UNION
+  SELECT e.project_name, e.parent FROM from_mark r JOIN edges e ON e.project_name = r.project_name AND e.child = r.hash)
+SELECT h.project_name, h.hash, k.commit_seq
+FROM from_head h JOIN keys k USING (project_name, hash)
+WHERE NOT EXISTS (SELECT 1 FROM from_mark m WHERE m.project_name = h.project_name AND m.hash = h.hash)"""
+
+SHARD_BY_REFERENCE_SQL = f"""{_SIGHTINGS},
+refs AS (SELECT DISTINCT reference, string_split(reference, '-') AS parts FROM sightings),
+cut AS (
+  SELECT reference, parts,
+         CASE WHEN parts[1] = 'CNVD' AND list_position(parts, 'C') > 0
+              THEN list_concat(parts[1:list_position(parts, 'C') - 1], parts[list_position(parts, 'C') + 1:])
+              ELSE parts END AS kept
+  FROM refs)
+SELECT reference,
+  CASE
+    WHEN starts_with(reference, 'VU#') THEN
+      CASE WHEN regexp_matches(reference, '^VU#\\p{{Nd}}{{2}}')
+           THEN 'VU/' || regexp_extract(reference, '^VU#(\\p{{Nd}}{{2}})', 1) || '/' || reference END
+    WHEN len(parts) > 2 THEN array_to_string(list_concat(kept[1:len(kept) - 1], [reference]), '/')
+    WHEN len(parts) = 2 THEN
+      CASE WHEN regexp_matches(reference, '^[A-Za-z]+\\p{{Nd}}+-\\p{{Nd}}+')
+             THEN regexp_extract(reference, '^([A-Za-z]+)', 1) || '/' || regexp_extract(reference, '^[A-Za-z]+(\\p{{Nd}}+)', 1) || '/' || reference
+           WHEN regexp_matches(reference, '^[A-Za-z]+-\\p{{Nd}}')
+             THEN regexp_extract(reference, '^([A-Za-z]+)', 1) || '/' || regexp_extract(reference, '^[A-Za-z]+-(\\p{{Nd}}\\p{{Nd}}?)', 1) || '/' || reference
+      END
+  END AS dir
+FROM cut"""

@@ -58,8 +58,16 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     out.write.mode(mode).options(**_CSV_OPTIONS).csv(path)
 
 
+# Read marker for a quoted empty field (an empty string), so it stays apart from an unquoted
+# empty field (a null); no exported text contains this character.
+_EMPTY_MARK = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV written by ``write_csv`` back to ``schema`` (JSON array text back to lists)."""
+    """Read CSV written by ``write_csv`` back to ``schema`` (JSON array text back to lists).
+
+    The writer quotes empty strings and leaves nulls empty, and the reader keeps the two apart.
+    """
     lists = {f.name: f.dataType for f in schema.fields if isinstance(f.dataType, ArrayType)}
     text_schema = StructType(
         [
@@ -67,7 +75,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
             for f in schema.fields
         ]
     )
-    raw = spark.read.schema(text_schema).options(**_CSV_OPTIONS).csv(path)
+    raw = spark.read.schema(text_schema).options(**_CSV_OPTIONS).option("emptyValue", _EMPTY_MARK).csv(path)
+    strings = [f.name for f in text_schema.fields if isinstance(f.dataType, StringType)]
+    raw = raw.withColumns({c: F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)) for c in strings})
     return raw.withColumns({c: F.from_json(c, t) for c, t in lists.items()}) if lists else raw
 
 
