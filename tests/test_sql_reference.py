@@ -61,6 +61,7 @@ CASES = [
     ("reachable_since_checkpoint", graph.reachable_since_checkpoint_job, sightings.REACHABLE_SINCE_CHECKPOINT_SQL),
     ("shard_by_reference", sightings.shard_by_reference_job, sightings.SHARD_BY_REFERENCE_SQL),
     ("filter_id_prefix", modules.filter_id_prefix_job, modules.FILTER_ID_PREFIX_SQL),
+    ("module_refs_first_sighting", modules.module_refs_first_sighting_job, modules.MODULE_REFS_FIRST_SIGHTING_SQL),
 ]
 
 ALLOWED_EMPTY = {"recent_window", "recent_cve_modules"}

@@ -11,6 +11,7 @@ from vulntrail.operators import modules as mod
 from vulntrail.operators.report import first_overall, first_sighting_report
 from vulntrail.plans.sightings import _ID_RE2 as ID_RE2
 from vulntrail.plans.sightings import _sightings
+from vulntrail.plans.sightings import _report_sql as sightings_report_sql
 from vulntrail.plans.sightings import _sql_normalize as sightings_sql_normalize
 from vulntrail.session import new_run_dir
 from vulntrail.sources.exports import write_json_records
@@ -146,3 +147,16 @@ SELECT module_key, name, fullname, reference FROM expanded WHERE starts_with(low
 
 SCAN_MODULE_METADATA_SQL = """
 SELECT name, fullname, description, disclosure_date, mod_time, path, "references" FROM modules"""
+
+MODULE_REFS_FIRST_SIGHTING_SQL = sightings_report_sql(True) + f""",
+overall AS (
+  SELECT *, row_number() OVER (PARTITION BY reference ORDER BY author_date ASC NULLS LAST, hash, project_name) AS o
+  FROM report),
+elements AS (SELECT module_key, unnest("references") AS ref FROM modules),
+catalogue AS (
+  SELECT reference, count(DISTINCT module_key) AS modules FROM (
+    SELECT module_key, unnest(list_transform(regexp_extract_all(ref, '{ID_RE2}'), lambda x: {_NORMALIZED})) AS reference
+    FROM elements)
+  GROUP BY reference)
+SELECT c.reference, c.modules, o.project_name, o.hash, o.author_date
+FROM catalogue c LEFT JOIN (SELECT * FROM overall WHERE o = 1) o USING (reference)"""
