@@ -145,9 +145,6 @@ WHERE len(edb) > 0"""
 FILTER_ID_PREFIX_SQL = f"""WITH {_EXPANDED.strip()}
 SELECT module_key, name, fullname, reference FROM expanded WHERE starts_with(lower(reference), 'cve-')"""
 
-SCAN_MODULE_METADATA_SQL = """
-SELECT name, fullname, description, disclosure_date, mod_time, path, "references" FROM modules"""
-
 MODULE_REFS_FIRST_SIGHTING_SQL = sightings_report_sql(True) + f""",
 overall AS (
   SELECT *, row_number() OVER (PARTITION BY reference ORDER BY author_date ASC NULLS LAST, hash, project_name) AS o
