@@ -21,6 +21,7 @@ SHINGLE_WORDS = 4
 MAX_BITS = 4
 HASH_SEED = 42
 BLOCK = 4096  # fingerprints of one key that are compared in one go
+FEW = 16  # up to so many, all pairs are compared at once
 _BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
 
 
@@ -104,10 +105,13 @@ def _links_of_sorted_groups(max_bits: int):
             starts = np.concatenate(([0], np.flatnonzero((rows[1:, :3] != rows[:-1, :3]).any(axis=1)) + 1))
             sizes = np.diff(starts, append=len(rows))
             prints, nodes = rows[:, 3].copy().view(np.uint64), rows[:, 4]
-            two = starts[sizes == 2]
-            two = two[np.bitwise_count(prints[two] ^ prints[two + 1]) <= max_bits]
-            pairs = [np.stack([two, two + 1], axis=1)]
-            for at, size in zip(starts[sizes > 2].tolist(), sizes[sizes > 2].tolist()):
+            group, few = np.repeat(np.arange(len(starts)), sizes), np.repeat(sizes <= FEW, sizes)
+            pairs = [np.empty((0, 2), np.int64)]
+            for step in range(1, int(min(FEW, sizes.max()))):
+                at = np.flatnonzero(few[:-step] & (group[:-step] == group[step:]))
+                at = at[np.bitwise_count(prints[at] ^ prints[at + step]) <= max_bits]
+                pairs.append(np.stack([at, at + step], axis=1))
+            for at, size in zip(starts[sizes > FEW].tolist(), sizes[sizes > FEW].tolist()):
                 pairs.append(np.array(spanning_links(prints[at : at + size], max_bits), np.int64).reshape(-1, 2) + at)
             a, b = nodes[np.concatenate(pairs)].T
             return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
@@ -131,8 +135,8 @@ def fingerprint_links(nodes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
     ``nodes``: ``node, fingerprint``, each fingerprint once. Fingerprints meet in the groups of
     their fuzzy keys. A key of more than ``BLOCK`` fingerprints is split into blocks, and each pair
-    of blocks is a group of its own, so no task holds more than two blocks at a time and no pair is
-    missed. A group gives a spanning forest of its links instead of all its pairs.
+    of blocks is a group of its own, so no group has more than two blocks and no pair is missed. A group
+    of more than ``FEW`` gives a spanning forest of its links instead of all its pairs.
     """
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"keys find fingerprints up to {MAX_BITS} bits apart, not {max_bits}")
@@ -143,11 +147,13 @@ def fingerprint_links(nodes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         .withColumn("size", F.count(F.lit(1)).over(group))
         .filter("size > 1")
     )
+    met = stored(met, "met")
+    whole = met.filter(F.col("size") <= BLOCK).withColumns({"low": F.lit(0).cast("bigint"), "high": F.lit(0).cast("bigint")})
     block, blocks = F.floor(F.col("place") / BLOCK), F.ceil(F.col("size") / BLOCK)
-    other = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
-    groups = met.withColumn("block", block).withColumn("other", other).select(
-        "key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "fingerprint", "node"
-    )
+    split = met.filter(F.col("size") > BLOCK).withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
+    split = split.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    columns = ["key", "low", "high", "fingerprint", "node"]
+    groups = whole.select(columns).unionByName(split.select(columns))
     return (
         groups.repartition("key", "low", "high")
         .sortWithinPartitions("key", "low", "high", "fingerprint")
