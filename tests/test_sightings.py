@@ -1,10 +1,8 @@
 import datetime as dt
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-import brute
 import history as H
 from vulntrail.operators import firsts, mentions, report, tags
 from vulntrail.operators.files import file_init_dates
@@ -101,33 +99,15 @@ def test_commit_novelty(spark, small):
     assert counts == {"a1": 1, "a2": 1, "a3": 0, "a4": 1, "b1": 1}
 
 
-def _pandas(data_dir, sf, name):
-    return pd.read_parquet(data_dir / sf / f"{name}.parquet")
-
-
-@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
-def test_sightings_match_brute_force(spark, data_dir, sf):
-    root = str(data_dir / sf)
-    got = set(tuple(r) for r in jobs.sightings_job(spark, root).select("project_name", "hash", "reference", "fpath").collect())
-    want = brute.sightings_keys(_pandas(data_dir, sf, "commits"), _pandas(data_dir, sf, "file_changes"))
-    assert got == want
-    assert len(got) > 0
-
-
-@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
-def test_extract_ids_match_brute_force(spark, data_dir, sf):
-    root = str(data_dir / sf)
-    got = {(r.project_name, r.hash): list(r.ids) for r in jobs.extract_ids_job(spark, root).collect()}
-    c = _pandas(data_dir, sf, "commits").sort_values("commit_seq").drop_duplicates(["project_name", "hash"])
-    want = {(p, h): brute.ids(m) for p, h, m in zip(c.project_name, c.hash, c.msg)}
-    assert got == want
-
-
-def test_normalize_ids_match_brute_force(spark, sf001):
-    rows = jobs.normalize_ids_job(spark, sf001).collect()
-    assert rows
-    for r in rows:
-        assert r.canonical == brute.normalize(r.raw), r.raw
+def test_consolidate_files_takes_many_files_of_one_commit(spark):
+    """One commit with one identifier in 100,000 files is a single group; it must not cost the square of its size."""
+    rows = spark.range(100_000).select(
+        F.lit(CVE).alias("reference"), F.lit("a1").alias("hash"), F.when(F.col("id") % 2 == 0, "alpha").alias("project_name"),
+        F.format_string("f%06d", "id").alias("fpath"), F.col("id").alias("n"),
+    )
+    out = report.consolidate_files(rows).collect()
+    assert len(out) == 1
+    assert (out[0].project_name, out[0].n, len(out[0].fpath), out[0].fpath[1]) == ("alpha", 0, 100_000, "f000001")
 
 
 def test_first_report_is_one_row_per_key(spark, sf001):

@@ -31,7 +31,7 @@ def _stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def max_descendant(nodes: DataFrame, edges: DataFrame, work_dir: str, max_rounds: int | None = None) -> DataFrame:
+def max_descendant(nodes: DataFrame, edges: DataFrame, work_dir: str) -> DataFrame:
     """For each node, the ``(seq, hash)`` struct of its descendant with the largest ``seq``.
 
     ``nodes``: ``g, project_name, hash, seq``; ``edges``: ``g, project_name, parent, child``
@@ -68,7 +68,7 @@ def max_descendant(nodes: DataFrame, edges: DataFrame, work_dir: str, max_rounds
         )
         changed = updated.filter(F.col("best") != F.col("__old")).limit(1).count()
         state = updated.drop("__old")
-        if changed == 0 or (max_rounds is not None and rounds >= max_rounds):
+        if changed == 0:
             return state
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vulntrail.functions.dates import earlier_of, shift_by_offset
@@ -45,19 +45,16 @@ def consolidate_files(rows: DataFrame, by_project: bool = False) -> DataFrame:
 
     ``fpath`` becomes the sorted distinct non-null paths; the other columns come from the row with
     the smallest ``project_name``, then ``fpath``. Grouping is across projects, so a commit shared
-    by forks counts once; ``by_project=True`` adds ``project_name`` to the key. One window over the
-    group computes both the path set and the chosen row in a single shuffle.
+    by forks counts once; ``by_project=True`` adds ``project_name`` to the key. It is one aggregate,
+    which combines rows before the shuffle.
     """
     keys = ["reference", "hash"] + (["project_name"] if by_project else [])
-    group = Window.partitionBy(*keys)
-    ordered = group.orderBy(F.col("project_name").asc_nulls_last(), F.col("fpath").asc_nulls_last())
-    return (
-        rows.withColumn("__paths", F.array_sort(F.collect_set("fpath").over(group)))
-        .withColumn("__rank", F.row_number().over(ordered))
-        .filter(F.col("__rank") == 1)
-        .drop("__rank", "fpath")
-        .withColumnRenamed("__paths", "fpath")
+    others = [c for c in rows.columns if c not in (*keys, "fpath")]
+    order = F.struct(F.isnull("project_name"), "project_name", F.isnull("fpath"), "fpath")
+    grouped = rows.groupBy(*keys).agg(
+        F.array_sort(F.collect_set("fpath")).alias("fpath"), F.min_by(F.struct(*others), order).alias("__first")
     )
+    return grouped.select(*keys, "fpath", "__first.*")
 
 
 def report_rows(sightings: DataFrame, segment: str = "db", shift: bool = True) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vulntrail.operators import logs
-from vulntrail.plans.sightings import _ID_RE2, _sql_normalize
+from vulntrail.plans.sightings import _ID_RE2, canonical_sql
 from vulntrail.session import new_run_dir
 from vulntrail.sources.exports import write_json_records
 from vulntrail.sources.tables import Tables
@@ -103,7 +103,7 @@ credited AS (SELECT * FROM marked WHERE fpath IS NOT NULL),
 {_hits('credited').strip()}"""
 
 LOG_MENTIONS_SQL = _FIRST_FILE + f"""
-SELECT record_id, commit_hash, fpath, {_sql_normalize('u')} AS vul_id FROM hits"""
+SELECT record_id, commit_hash, fpath, {canonical_sql('u')} AS vul_id FROM hits"""
 
 FILE_INIT_DATES_LOG_SQL = f"""WITH {_RECORDS.strip()}
 SELECT project_name, path, author_date, committer_date FROM init"""
@@ -113,7 +113,7 @@ def _report(base: str) -> str:
     return base + f"""
 SELECT h.record_id, h.commit_hash, h.committer_name, h.author_date, h.committer_date, h.subject, h.fpath,
        i.author_date AS file_author_init_date, i.committer_date AS file_committer_init_date,
-       h.project_name AS origin, {_sql_normalize('h.u')} AS vul_id
+       h.project_name AS origin, {canonical_sql('h.u')} AS vul_id
 FROM hits h LEFT JOIN init i ON i.project_name = h.project_name AND i.path = h.fpath"""
 
 

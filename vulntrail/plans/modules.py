@@ -12,7 +12,7 @@ from vulntrail.operators.report import first_overall, first_sighting_report
 from vulntrail.plans.sightings import _ID_RE2 as ID_RE2
 from vulntrail.plans.sightings import _sightings
 from vulntrail.plans.sightings import _report_sql as sightings_report_sql
-from vulntrail.plans.sightings import _sql_normalize as sightings_sql_normalize
+from vulntrail.plans.sightings import canonical_sql
 from vulntrail.session import new_run_dir
 from vulntrail.sources.exports import write_json_records
 from vulntrail.sources.tables import Tables
@@ -106,7 +106,7 @@ SELECT module_key, try_strptime(mod_time, '%Y-%m-%d %H:%M:%S %z') AS mod_time
 FROM modules
 WHERE try_strptime(mod_time, '%Y-%m-%d %H:%M:%S %z') >= TIMESTAMPTZ '2026-12-21 00:00:00+00'"""
 
-_NORMALIZED = sightings_sql_normalize("upper(x)")
+_NORMALIZED = canonical_sql("upper(x)")
 _EXPANDED = f"""
 elements AS (SELECT module_key, name, fullname, unnest("references") AS ref FROM modules),
 expanded AS (

@@ -305,70 +305,15 @@ _RE2_SPACE = r"[\t\n\x0b\x0c\r\x1c-\x1f\x85\p{Z}]"
 _ID_RE2 = "(?i)" + "|".join(
     s.replace(r"\s", _RE2_SPACE).replace(r"\d", r"\p{Nd}") for s in identifiers.ID_SPELLINGS
 )
-_D = r"\p{Nd}"
-_ND = r"[^\p{Nd}]"
 
 
-def _sql_rule(u: str, pattern: str, build: str) -> str:
-    """``build`` (with {1}, {2}, {3} for capture groups) when ``pattern`` matches ``u``, else ``u``."""
-    groups = {str(i): f"regexp_extract({u}, '(?i){pattern}', {i})" for i in (1, 2, 3)}
-    expr = " || ".join(
-        groups[part[1]] if part.startswith("{") else f"'{part}'"
-        for part in [p for p in _split_template(build) if p]
-    )
-    return f"CASE WHEN regexp_matches({u}, '(?i){pattern}') THEN {expr} ELSE {u} END"
-
-
-def _split_template(build: str) -> list[str]:
-    out, i = [], 0
-    while i < len(build):
-        if build[i] == "{":
-            out.append(build[i:i + 3])
-            i += 3
-        else:
-            j = build.find("{", i)
-            j = len(build) if j < 0 else j
-            out.append(build[i:j])
-            i = j
-    return out
-
-
-def _sql_pad(g: str) -> str:
-    n = f"regexp_replace({g}, '^0+([0-9])', '\\1')"
-    return f"CASE WHEN length({n}) < 4 THEN lpad({n}, 4, '0') ELSE {n} END"
-
-
-def _sql_padded(u: str, family: str, pattern: str) -> str:
-    year = f"regexp_extract({u}, '(?i){pattern}', 1)"
-    number = _sql_pad(f"regexp_extract({u}, '(?i){pattern}', 2)")
-    return f"CASE WHEN regexp_matches({u}, '(?i){pattern}') THEN '{family}-' || {year} || '-' || {number} ELSE {u} END"
-
-
-def _sql_normalize(u: str) -> str:
-    euvd = f"^EUVD{_ND}*({_D}+){_ND}+({_D}+)"
-    gsd = f"^GSD{_ND}*({_D}+){_ND}+({_D}+)"
-    rules = [
-        ("CVE", _sql_rule(u, f"^CVE{_ND}+({_D}+){_ND}+({_D}+)", "CVE-{1}-{2}")),
-        ("EUVD", _sql_padded(u, "EUVD", euvd)),
-        ("GSD", _sql_padded(u, "GSD", gsd)),
-        ("BID", _sql_rule(u, f"^BID{_ND}+({_D}+)", "BID-{1}")),
-        ("SECURITYFOCUS.COM", _sql_rule(u, f"^SECURITYFOCUS\\.COM/BID/({_D}+)", "BID-{1}")),
-        ("OSVDB", _sql_rule(u, f"^OSVDB{_ND}+({_D}+)", "OSVDB-{1}")),
-        ("VU", _sql_rule(u, f"^VU{_ND}+({_D}+)", "VU#{1}")),
-        ("KB.CERT.ORG", _sql_rule(u, f"^KB\\.CERT\\.ORG/VULS/ID/({_D}+)", "VU#{1}")),
-        ("ICSA", _sql_rule(u, f"^ICSA{_ND}+({_D}+){_ND}+({_D}+){_ND}+({_D}+[\\p{{L}}\\p{{N}}_]?)", "ICSA-{1}-{2}-{3}")),
-        ("UVI", _sql_rule(u, f"^UVI{_ND}+({_D}+){_ND}+({_D}+)", "UVI-{1}-{2}")),
-        ("MS", _sql_rule(u, f"^MS({_D}+){_ND}+({_D}+)", "MS{1}-{2}")),
-        ("ZDI-CAN", _sql_rule(u, f"^ZDI[^C]+CAN{_ND}+({_D}+)", "ZDI-CAN-{1}")),
-        ("ZDI", _sql_rule(u, f"^ZDI{_ND}+({_D}+){_ND}+({_D}+)", "ZDI-{1}-{2}")),
-        ("ZSL", _sql_rule(u, f"^ZSL{_ND}+({_D}+){_ND}+({_D}+)", "ZSL-{1}-{2}")),
-        ("BUGS.CHROMIUM.ORG", _sql_rule(u, f"PROJECT-ZERO/ISSUES/DETAIL\\?ID=({_D}+)", "GPZ-{1}")),
-        ("CODE.GOOGLE.COM", _sql_rule(u, f"GOOGLE-SECURITY-RESEARCH/ISSUES/DETAIL\\?ID=({_D}+)", "GPZ-{1}")),
-        ("CNVD", _sql_rule(u, f"CNVD{_ND}+({_D}+){_ND}+({_D}+)", "CNVD-{1}-{2}")),
-        ("CNNVD", _sql_rule(u, f"CNNVD{_ND}+({_D}+){_ND}+({_D}+)", "CNNVD-{1}-{2}")),
-        ("GHSA", _sql_rule(u, "^GHSA[^a-z0-9]*([a-z0-9]+)[^a-z0-9]*([a-z0-9]+)[^a-z0-9]*([a-z0-9]+)", "GHSA-{1}-{2}-{3}")),
-    ]
-    return "CASE " + " ".join(f"WHEN starts_with({u}, '{p}') THEN {e}" for p, e in rules) + f" ELSE {u} END"
+def canonical_sql(u: str) -> str:
+    """SQL for the canonical form of an upper-cased match, from the same table of forms."""
+    cases = [f"WHEN starts_with({u}, 'GHSA') THEN replace({u}, '_', '-')"]
+    for begins, pattern, form in identifiers.canonical_rewrites(r"\p{Nd}", r"[^\p{Nd}]", "\\"):
+        text = f"regexp_replace({u}, '([0-9]+)$', '000\\1')" if begins in identifiers.FOUR_DIGITS else u
+        cases.append(f"WHEN starts_with({u}, '{begins}') THEN regexp_replace({text}, '{pattern}', '{form}')")
+    return f"CASE {' '.join(cases)} ELSE {u} END"
 
 
 _UNIQUE_MSGS = f"""
@@ -385,11 +330,11 @@ FROM unique_commits
 WHERE len(regexp_extract_all(coalesce(msg, ''), '{_ID_RE2}')) > 0"""
 
 MESSAGE_MENTIONS_SQL = f"""{_UNIQUE_MSGS}
-SELECT DISTINCT project_name, hash, {_sql_normalize('u')} AS reference, 'COMMIT_MSG' AS fpath
+SELECT DISTINCT project_name, hash, {canonical_sql('u')} AS reference, 'COMMIT_MSG' AS fpath
 FROM raw_msg"""
 
 EXTRACT_IDS_SQL = f"""{_UNIQUE_MSGS},
-ids AS (SELECT project_name, hash, list_sort(list_distinct(list({_sql_normalize('u')}))) AS ids
+ids AS (SELECT project_name, hash, list_sort(list_distinct(list({canonical_sql('u')}))) AS ids
         FROM raw_msg GROUP BY project_name, hash)
 SELECT c.project_name, c.hash, coalesce(i.ids, []::VARCHAR[]) AS ids
 FROM unique_commits c LEFT JOIN ids i USING (project_name, hash)"""
@@ -402,15 +347,15 @@ raw_line AS (
 
 ADDED_LINE_MENTIONS_SQL = f"""
 WITH {_LINE_HITS.strip()}
-SELECT DISTINCT project_name, hash, {_sql_normalize('u')} AS reference, fpath
+SELECT DISTINCT project_name, hash, {canonical_sql('u')} AS reference, fpath
 FROM raw_line r
 WHERE EXISTS (SELECT 1 FROM commits c WHERE c.project_name = r.project_name AND c.hash = r.hash)"""
 
 COMMIT_MENTIONS_SQL = f"""{_UNIQUE_MSGS},
 {_LINE_HITS.strip()}
-SELECT DISTINCT project_name, hash, {_sql_normalize('u')} AS reference, 'COMMIT_MSG' AS fpath FROM raw_msg
+SELECT DISTINCT project_name, hash, {canonical_sql('u')} AS reference, 'COMMIT_MSG' AS fpath FROM raw_msg
 UNION
-SELECT DISTINCT r.project_name, r.hash, {_sql_normalize('r.u')} AS reference, r.fpath
+SELECT DISTINCT r.project_name, r.hash, {canonical_sql('r.u')} AS reference, r.fpath
 FROM raw_line r JOIN unique_commits c USING (project_name, hash)"""
 
 NORMALIZE_IDS_SQL = f"""
@@ -419,14 +364,14 @@ raws AS (
   SELECT upper(unnest(regexp_extract_all(msg, '{_ID_RE2}'))) AS u FROM commits
   UNION
   SELECT u FROM raw_line)
-SELECT DISTINCT u AS raw, {_sql_normalize('u')} AS canonical FROM raws"""
+SELECT DISTINCT u AS raw, {canonical_sql('u')} AS canonical FROM raws"""
 
 _MENTIONS = f"""{_UNIQUE_MSGS},
 {_LINE_HITS.strip()},
 mentions AS (
-  SELECT DISTINCT project_name, hash, {_sql_normalize('u')} AS reference, 'COMMIT_MSG' AS fpath FROM raw_msg
+  SELECT DISTINCT project_name, hash, {canonical_sql('u')} AS reference, 'COMMIT_MSG' AS fpath FROM raw_msg
   UNION
-  SELECT DISTINCT r.project_name, r.hash, {_sql_normalize('r.u')} AS reference, r.fpath
+  SELECT DISTINCT r.project_name, r.hash, {canonical_sql('r.u')} AS reference, r.fpath
   FROM raw_line r JOIN unique_commits c USING (project_name, hash))"""
 
 
