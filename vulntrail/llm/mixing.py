@@ -92,7 +92,7 @@ def mixed(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SH
     while True:
         together = F.sort_array(F.collect_list("document"), asc=False)
         start = F.struct(F.slice("all", 1, 0).alias("done"), F.col("all")[0].alias("rest"))
-        rounded = F.aggregate(F.slice("all", 2, 1 << 30), start, lambda s, b: _paired(s["done"], s["rest"], b))
+        rounded = F.aggregate(F.slice("all", F.lit(2), F.size("all")), start, lambda s, b: _paired(s["done"], s["rest"], b))
         rounded = stored(open_rows.groupBy("key", "block").agg(together.alias("all")).select("key", "block", rounded.alias("r")), "rounded")
         parts.append(result(rounded.select(F.explode("r.done").alias("d")).select("d.*").withColumn("copies", F.col("copies") + F.col("p").cast("int"))))
         open_rows = rounded.select("key", F.floor(F.col("block") / BLOCK).alias("block"), F.col("r.rest").alias("document"))
