@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vulntrail.llm.sql_text import let, positions, text_words
+from vulntrail.llm.sql_text import let, positions, run_hashes, text_words
 from vulntrail.llm.tables import stored
 from vulntrail.operators.ordering import number_in_order
 from vulntrail.session import checkpoint_root
@@ -31,8 +31,6 @@ def anchors(text: Column) -> Column:
     inner = RUN_WORDS - GROUP_WORDS
 
     def chosen(words: Column) -> Column:
-        groups = F.transform(positions(F.size(words) - (GROUP_WORDS - 1)), lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(GROUP_WORDS))))
-
         def at_edge(g: Column) -> Column:
             smallest_at_edge = lambda i: F.least(F.get(g, i), F.get(g, i + inner)) <= F.least(*(F.get(g, i + k) for k in range(1, inner)))
             found = F.filter(positions(F.size(words) - (RUN_WORDS - 1)), smallest_at_edge)
@@ -40,7 +38,7 @@ def anchors(text: Column) -> Column:
             return F.transform(found, lambda i: F.struct(i.alias("position"), run(i).alias("hash")))
 
         whole = F.array(F.struct(F.lit(0).alias("position"), _hash(F.array_join(words, " ")).alias("hash")))
-        return F.when(F.size(words) >= RUN_WORDS, let(groups, at_edge)).when(F.size(words) > 0, whole).otherwise(F.slice(whole, 1, 0))
+        return F.when(F.size(words) >= RUN_WORDS, let(run_hashes(words, 1), at_edge)).when(F.size(words) > 0, whole).otherwise(F.slice(whole, 1, 0))
 
     return let(text_words(text), chosen)
 

@@ -7,9 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vulntrail.llm.sql_text import let, positions, text_words
+from vulntrail.llm.sql_text import let, run_hashes, text_words
 
-REPEAT_WORDS = 8  # words of a window that counts as repeated
+REPEAT_DOUBLINGS = 3
+REPEAT_WORDS = 1 << REPEAT_DOUBLINGS  # words of a window that counts as repeated
 
 # Frequent function words of English, German, French and Spanish.
 STOP_WORDS = (
@@ -43,8 +44,6 @@ BASE = THRESHOLDS[:2]
 
 def _repeated_words(words: Column) -> Column:
     """Words that lie in a window of ``REPEAT_WORDS`` words which the text holds more than once."""
-    windows = F.transform(positions(F.size(words) - (REPEAT_WORDS - 1)), lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(REPEAT_WORDS))))
-
     def covered(hashes: Column) -> Column:
         placed = F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
         twice = lambda s: F.filter(s, lambda x, j: (x["h"] == F.get(s, j - 1)["h"]) | (x["h"] == F.get(s, j + 1)["h"]))
@@ -54,7 +53,7 @@ def _repeated_words(words: Column) -> Column:
         )
         return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0).cast("bigint")).otherwise(let(starts, width))
 
-    return let(windows, covered)
+    return let(run_hashes(words, REPEAT_DOUBLINGS), covered)
 
 
 def _measures(text: Column, words: Column) -> Column:
