@@ -19,6 +19,7 @@ from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -295,9 +296,25 @@ class RecurrentModel:
         return total
 
 
+def _most_frequent(counts: DataFrame) -> pd.DataFrame:
+    """At most ``CARRIED_WORDS`` words, the end of a document first, then by frequency.
+
+    Counts are first graded by their logarithm; whole grades are taken as long as they fit.
+    """
+    grade = F.floor(8 * F.log2("n"))
+    left, least = CARRIED_WORDS - 1, float("inf")
+    for r in sorted(counts.groupBy(grade.alias("grade")).count().collect(), reverse=True):
+        left -= r["count"]
+        if left < 0:
+            break
+        least = r["grade"]
+    found = counts.filter((F.col("word") == END) | (grade >= least)).toPandas()
+    return found.assign(other=found["word"] != END, rank=-found["n"]).sort_values(["other", "rank", "word"], ignore_index=True)
+
+
 def fit_language_model(docs: DataFrame, counts: DataFrame) -> tuple[Lexicon, RecurrentModel]:
     """The lexicon of ``counts`` (``word, n``, of all training documents) and a unit trained on a sample of ``docs``."""
-    carried = counts.orderBy(F.col("word") != END, F.desc("n"), "word").limit(CARRIED_WORDS).toPandas()
+    carried = _most_frequent(counts)
     by_class = counts.mapInArrow(_class_totals, "class int, n bigint, v bigint").groupBy("class").agg(F.sum("n").alias("n"), F.sum("v").alias("v"))
     totals = np.zeros((RARE_CLASSES, 2), np.int64)
     for r in by_class.collect():
