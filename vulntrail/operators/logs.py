@@ -122,7 +122,7 @@ def file_init_dates_log(records: DataFrame) -> DataFrame:
         lambda s: F.regexp_extract(s, r"(?s)^(.*?)(?:\n@@ |$)", 1),
     )
     paths = F.flatten(
-        F.transform(heads, lambda h: F.regexp_extract_all(h, F.lit(r"(?md)^(?:--- a/|\+\+\+ b/)(.*?)\r?$"), 1))
+        F.transform(heads, lambda h: F.regexp_extract_all(h, F.lit(r"(?md)^(?:--- a/|\+\+\+ b/)(.*?)\t?\r?$"), 1))
     )
     touched = parsed.select(
         "project_name", "record_id", "author_date", "committer_date", F.explode(F.array_distinct(paths)).alias("path")

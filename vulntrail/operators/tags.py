@@ -153,3 +153,13 @@ def advance_checkpoint(batch: DataFrame, repo_tags: DataFrame, commits: DataFram
     hash_ = F.coalesce("batch_hash", "old_hash")
     moved = F.col("old_hash").isNull() | (hash_ != F.col("old_hash"))
     return out.select("project_name", hash_.alias("hash"), F.coalesce(moved, F.lit(False)).alias("moved"))
+
+
+def moved_checkpoint(tags: DataFrame, batch: DataFrame, name: str = LAST_RUN) -> DataFrame:
+    """``tags`` (with ``source``) with each project's ``name`` tag at its newest commit of ``batch``.
+
+    Projects without a commit in the batch keep theirs.
+    """
+    newest = batch.groupBy("project_name").agg(F.max_by("hash", "commit_seq").alias("hash"))
+    newest = newest.select("project_name", F.lit(name).alias("tag_name"), "hash", F.lit("checkpoint").alias("source"))
+    return tags.join(newest, ["project_name", "tag_name"], "left_anti").unionByName(newest)

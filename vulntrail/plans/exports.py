@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vulntrail.operators.ordering import number_in_order
-from vulntrail.operators.report import first_sighting_report
+from vulntrail.operators.report import REPORT_COLUMNS, first_sighting_report, report_rows
 from vulntrail.plans.incremental import export_order
 from vulntrail.plans.sightings import _sightings
 from vulntrail.session import new_run_dir
@@ -70,27 +70,45 @@ def _python_list(c: Column) -> Column:
     return F.concat(F.lit("["), F.array_join(F.transform(c, _python_str), ", "), F.lit("]"))
 
 
+# Column order of the sightings CSV that existing consumers read.
+CONSUMER_COLUMNS = (
+    "hash msg author_date author_timezone committer_date committer_timezone branches in_main_branch merge parents "
+    "project_name project_path data_source author_name author_email committer_name committer_email reference fpath"
+).split()
+
+
+def _as_script_text(df: DataFrame) -> DataFrame:
+    """Every column as text: lists and booleans as scripts write them, dates in UTC with an offset."""
+    text = {}
+    for name, kind in df.dtypes:
+        c = F.col(name)
+        if kind == "array<string>":
+            text[name] = _python_list(c)
+        elif kind == "boolean":
+            text[name] = F.when(c, "True").when(~c, "False")
+        elif kind == "timestamp":
+            text[name] = F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), c.cast("timestamp_ntz")), "yyyy-MM-dd HH:mm:ss'+00:00'")
+        else:
+            text[name] = c.cast("string")
+    return df.withColumns(text)
+
+
 def export_reference_csv_format_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Sightings CSV in the layout existing consumers read.
+    """The CSV files in the layout existing consumers read; returns the sightings file as text columns.
 
-    A leading unnamed index column (0-based position in export order), lists as Python list text,
-    booleans as ``True``/``False`` and dates as ``yyyy-MM-dd HH:mm:ss+00:00``. Returns the file
-    read back as text columns.
+    ``sightings`` has the columns of ``CONSUMER_COLUMNS`` in export order. ``report`` and
+    ``report_cve`` hold the first-sighting report by ``min_date``, behind an index column without a
+    name: the row's rank by id and commit among all groups that the report chooses from.
     """
     target = out_dir or new_run_dir(spark, "reference_csv")
+    options = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "emptyValue": ""}
     rows = _sightings(Tables(spark, root))
-    numbered = number_in_order(rows, export_order())
-    text = {
-        c: _python_list(F.col(c)) for c in ("branches", "parents")
-    } | {
-        c: F.when(F.col(c), F.lit("True")).when(~F.col(c), F.lit("False")) for c in ("in_main_branch", "merge")
-    } | {
-        c: F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ssxxx") for c in ("author_date", "committer_date")
-    }
-    out = numbered.withColumns(text).select(
-        (F.col("pos") - 1).cast("string").alias("_index"), *[F.col(c).cast("string") for c in SIGHTINGS_COLUMNS]
-    )
-    writer = out.orderBy(F.col("_index").cast("long")).write.mode("errorifexists")
-    options = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    writer.options(**options).csv(target)
-    return spark.read.option("header", "true").option("multiLine", "true").option("escape", '"').csv(target)
+    _as_script_text(rows.orderBy(*export_order()).select(*CONSUMER_COLUMNS)).write.options(**options).csv(f"{target}/sightings")
+    groups = report_rows(rows).select("reference", "hash").distinct()
+    ranks = number_in_order(groups, [F.col("reference"), F.col("hash")])
+    report = first_sighting_report(rows).join(ranks, ["reference", "hash"])
+    ordered = report.orderBy(F.col("min_date").asc_nulls_last(), "pos").select((F.col("pos") - 1).alias("__index"), *REPORT_COLUMNS)
+    for name, part in (("report", ordered), ("report_cve", ordered.filter(F.col("reftype") == "CVE"))):
+        _as_script_text(part).withColumnRenamed("__index", "").write.options(**options).csv(f"{target}/{name}")
+    schema = ", ".join(f"{c} string" for c in CONSUMER_COLUMNS)
+    return spark.read.schema(schema).option("header", "true").option("multiLine", "true").option("escape", '"').csv(f"{target}/sightings")

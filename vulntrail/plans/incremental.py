@@ -57,24 +57,38 @@ def export_sightings(sightings: DataFrame, out_dir: str) -> None:
     write_csv(ordered, f"{out_dir}/csv")
 
 
+TAGS_SCHEMA = "project_name string, tag_name string, hash string, source string"
+
+
+def stored_tags(spark: SparkSession, state_dir: str) -> VersionedTable:
+    """The tag index, checkpoints included, that runs leave in their state folder."""
+    return VersionedTable(spark, f"{state_dir}/tags")
+
+
+def known_tags(t: Tables, state_dir: str) -> DataFrame:
+    """The tags that the last run left; before the first run, those of the repositories."""
+    table = stored_tags(t.spark, state_dir)
+    return table.read(TAGS_SCHEMA).drop("source") if table.exists() else t.repo_tags
+
+
+def _finish_run(t: Tables, state_dir: str, written: VersionedTable, winners: DataFrame, batch: DataFrame, tags: DataFrame) -> None:
+    """Export the written sightings, then store the tags with the moved checkpoints, which ends the run."""
+    export_sightings(written.read(SIGHTINGS_SCHEMA), f"{state_dir}/exports/v{written.current_version():06d}")
+    stored_tags(t.spark, state_dir).write(tag_ops.moved_checkpoint(tag_ops.upsert_tags(winners, tags, "replace"), batch))
+
+
 def run_mining(spark: SparkSession, root: str, state_dir: str) -> DataFrame:
     """Full mining run over all configured repositories.
 
-    Writes the sightings table (a new version), its JSON and CSV exports, the first-seen tag index
-    in replace mode, and finally each project's ``last_run`` checkpoint. Returns the written
-    sightings read back.
+    Writes the sightings table (a new version), its JSON and CSV exports, and last the tag index
+    with each project's ``last_run`` checkpoint. Returns the written sightings read back.
     """
     t = Tables(spark, root)
-    sightings = mine_sightings(t.commits, t.file_changes, t.branch_commits, t.repo_sources)
+    tags = known_tags(t, state_dir)
     table = VersionedTable(spark, f"{state_dir}/sightings")
-    table.write(sightings)
+    table.write(mine_sightings(t.commits, t.file_changes, t.branch_commits, t.repo_sources))
     written = table.read(SIGHTINGS_SCHEMA)
-    export_sightings(written, f"{state_dir}/exports/v{table.current_version():06d}")
-    tags = tag_ops.upsert_tags(winners_from_sightings(written), t.repo_tags, "replace")
-    VersionedTable(spark, f"{state_dir}/tags").write(tags)
-    batch = tag_ops.commits_since(t.commits, t.repo_tags, tag_ops.LAST_RUN)
-    checkpoint = tag_ops.advance_checkpoint(batch, t.repo_tags, t.commits)
-    VersionedTable(spark, f"{state_dir}/checkpoints").write(checkpoint)
+    _finish_run(t, state_dir, table, winners_from_sightings(written), tag_ops.commits_since(t.commits, tags, tag_ops.LAST_RUN), tags)
     return written
 
 
@@ -83,21 +97,31 @@ def run_incremental(
 ) -> DataFrame:
     """Rerun after a stop: mine commits after each ``last_run`` and merge them into history.
 
-    Checkpoints come from ``repo_tags``. The merged table is written as a new version (the stored
-    one is never overwritten in place); ``last_run`` then moves to each project's newest processed
-    commit, or stays when there is nothing new. Returns the merged table read back.
+    Tags and checkpoints are those that the last run stored, at first those of ``repo_tags``. The
+    merged table is written as a new version (the stored one is never overwritten in place) and
+    exported. Then the batch's ids are tagged and ``last_run`` moves to each project's newest
+    processed commit. A run without new commits writes nothing. Returns the current table.
     """
     t = Tables(spark, root)
     table = history or VersionedTable(spark, f"{state_dir}/sightings")
-    batch = tag_ops.commits_since(t.commits, t.repo_tags, tag_ops.LAST_RUN)
-    new = _sightings_over(t, tag_ops.restrict_to(t.commits, batch), narrow_changes=True)
+    tags = known_tags(t, state_dir)
+    batch = tag_ops.commits_since(t.commits, tags, tag_ops.LAST_RUN)
+    if table.exists() and stored_tags(spark, state_dir).exists() and batch.isEmpty():
+        return table.read(SIGHTINGS_SCHEMA)
+    mined = VersionedTable(spark, f"{state_dir}/batches")
+    mined.write(_sightings_over(t, tag_ops.restrict_to(t.commits, batch), narrow_changes=True))
+    new = mined.read(SIGHTINGS_SCHEMA)
     stored = table.read(SIGHTINGS_SCHEMA) if table.exists() else spark.createDataFrame([], SIGHTINGS_SCHEMA)
-    merged = merge_history(stored, new)
-    table.write(merged)
-    written = table.read(SIGHTINGS_SCHEMA)
-    checkpoint = tag_ops.advance_checkpoint(batch, t.repo_tags, t.commits)
-    VersionedTable(spark, f"{state_dir}/checkpoints").write(checkpoint)
-    return written
+    table.write(merge_history(stored, new))
+    _finish_run(t, state_dir, table, winners_from_sightings(new), batch, tags)
+    return table.read(SIGHTINGS_SCHEMA)
+
+
+def incremental_run_tags_job(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """The tag index and checkpoints that an incremental run leaves for the next one."""
+    state = state_dir or new_run_dir(spark, "incremental")
+    mine_sightings_incremental_job(spark, root, state)
+    return stored_tags(spark, state).read(TAGS_SCHEMA)
 
 
 def mine_sightings_incremental_job(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
@@ -108,10 +132,11 @@ def mine_sightings_incremental_job(spark: SparkSession, root: str, state_dir: st
     """
     t = Tables(spark, root)
     state = state_dir or new_run_dir(spark, "incremental")
-    batch = tag_ops.commits_since(t.commits, t.repo_tags, tag_ops.LAST_RUN)
-    earlier = t.commits.join(batch.select("project_name", "hash"), ["project_name", "hash"], "left_anti")
     table = VersionedTable(spark, f"{state}/sightings")
-    table.write(_sightings_over(t, earlier))
+    if not table.exists():
+        batch = tag_ops.commits_since(t.commits, t.repo_tags, tag_ops.LAST_RUN)
+        earlier = t.commits.join(batch.select("project_name", "hash"), ["project_name", "hash"], "left_anti")
+        table.write(_sightings_over(t, earlier))
     return run_incremental(spark, root, state, table)
 
 
@@ -155,19 +180,18 @@ def tag_first_mentions_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_tagging(spark: SparkSession, root: str, state_dir: str) -> DataFrame:
-    """History-order tagging run: list new ids, add their tags, then move ``simple_driller``.
+    """History-order tagging run: list new ids, then add their tags and move ``simple_driller``.
 
-    Existing tags never move. Returns the new ids with their first commits.
+    It starts from the tags that the last run stored. Existing tags never move. Returns the new ids
+    with their first commits.
     """
     t = Tables(spark, root)
-    firsts = tag_ops.tag_first_mentions(t.commits, t.file_changes, t.repo_tags, tag_ops.SIMPLE_DRILLER)
+    tags = known_tags(t, state_dir)
     listed = VersionedTable(spark, f"{state_dir}/new_ids")
-    listed.write(firsts)
-    tags = tag_ops.upsert_tags(listed.read(), t.repo_tags, "keep")
-    VersionedTable(spark, f"{state_dir}/tags").write(tags)
-    batch = tag_ops.commits_since(t.commits, t.repo_tags, tag_ops.SIMPLE_DRILLER)
-    checkpoint = tag_ops.advance_checkpoint(batch, t.repo_tags, t.commits, tag_ops.SIMPLE_DRILLER)
-    VersionedTable(spark, f"{state_dir}/checkpoints").write(checkpoint)
+    listed.write(tag_ops.tag_first_mentions(t.commits, t.file_changes, tags, tag_ops.SIMPLE_DRILLER))
+    batch = tag_ops.commits_since(t.commits, tags, tag_ops.SIMPLE_DRILLER)
+    merged = tag_ops.upsert_tags(listed.read(), tags, "keep")
+    stored_tags(spark, state_dir).write(tag_ops.moved_checkpoint(merged, batch, tag_ops.SIMPLE_DRILLER))
     return listed.read()
 
 
@@ -212,11 +236,13 @@ def upsert_tags_earliest_job(spark: SparkSession, root: str) -> DataFrame:
     return tag_ops.upsert_tags(_batch_winners(t), t.repo_tags, "earliest", t.commits)
 
 
-def advance_checkpoint_job(spark: SparkSession, root: str) -> DataFrame:
-    """Each project's ``last_run`` moved to its newest commit after the current checkpoint."""
+def advance_checkpoint_job(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Each project's ``last_run`` moved to its newest commit after the current checkpoint, as stored."""
     t = Tables(spark, root)
     batch = tag_ops.commits_since(t.commits, t.repo_tags, tag_ops.LAST_RUN)
-    return tag_ops.advance_checkpoint(batch, t.repo_tags, t.commits)
+    table = VersionedTable(spark, f"{state_dir or new_run_dir(spark, 'checkpoints')}/checkpoints")
+    table.write(tag_ops.advance_checkpoint(batch, t.repo_tags, t.commits))
+    return table.read()
 
 
 # Reference SQL (DuckDB, tables registered as views under their names); the tests compare the

@@ -6,6 +6,8 @@ back to the same rows: dates at second precision in UTC, nulls written, lists as
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType, TimestampNTZType, TimestampType
@@ -142,6 +144,6 @@ def scan_sightings(
         by_line = by_line.filter(~F.col("__file").isin(array_files))
     loaded = by_line.drop("__file")
     if array_files:
-        arrays = spark.read.schema(text_schema).option("multiLine", "true").json(array_files)
+        arrays = spark.read.schema(text_schema).option("multiLine", "true").json([unquote(f) for f in array_files])
         loaded = loaded.unionByName(arrays)
     return coerce_dates(loaded).select(*declared.fieldNames())
