@@ -11,22 +11,25 @@ from pyspark.sql import functions as F
 
 from vulntrail.llm import byte_bpe, line_quality, mixing, near_copies, personal_data
 from vulntrail.llm.jobs import ranks_path
-from vulntrail.llm.tables import read_table, stored
+from vulntrail.llm.tables import TEXTS_AT_A_TIME, batch_rows, read_table, stored
 
 
 def drop_poor_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
+    batch_rows(spark, TEXTS_AT_A_TIME)
     field = line_quality.fit_line_field(docs, read_table(spark, tables_dir, "labels"))
     return docs.filter(line_quality.quality_column(field)(F.col("text").cast("binary")) >= line_quality.ACCEPT)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near copies."""
+    batch_rows(spark, TEXTS_AT_A_TIME)
     return near_copies.without_near_copies(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with personal data replaced by its kind; ``n_chars`` follows the text."""
+    batch_rows(spark, TEXTS_AT_A_TIME)
     redacted = personal_data.redacted_column(personal_data.fit_signatures(docs))
     changed = docs.withColumn("text", redacted("text"))
     return changed.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
@@ -42,6 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The token ids of each document, packed as little-endian unsigned 32-bit integers."""
+    batch_rows(spark, TEXTS_AT_A_TIME)
     tokens = byte_bpe.token_column(spark, ranks_path())
     return docs.select("doc_id", "lang", "source", tokens("text").alias("t")).select("doc_id", "lang", "source", "t.*")
 

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 # The split pattern published with the vocabulary: each match is encoded on its own.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-MAX_STATES = 300_000  # beyond these, states are dropped and built anew
-MAX_PIECES = 800_000  # pieces whose ids are remembered: those that come first, so the frequent ones
+MAX_STATES = 250_000  # beyond these, states are dropped and built anew
+MAX_PIECES = 400_000  # pieces whose ids are remembered: those that come first, so the frequent ones
 LONGEST_REMEMBERED = 32  # characters of a piece that is worth remembering
 DECODE_IDS = 65_536  # ids that are decoded at a time
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulntrail.llm import byte_bpe, language_model, line_quality, mixing, near_copies, personal_data, severity, syncmers, text_rules, url_rules
-from vulntrail.llm.tables import fold, read_table
+from vulntrail.llm.tables import TEXTS_AT_A_TIME, batch_rows, fold, read_table
 
 RANKS = "byte_bpe_50k.tiktoken"
 MODEL_FOLDS, MODEL_HELD_OUT = 7, 2
@@ -63,6 +63,7 @@ def near_copies_by_simhash(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number and digest of each document's tokens, and the digest of the text decoded from them."""
     docs = read_table(spark, tables_dir, "documents")
+    batch_rows(spark, TEXTS_AT_A_TIME)
     return docs.select("doc_id", byte_bpe.round_trip_column(spark, ranks_path())("text").alias("t")).select("doc_id", "t.*")
 
 
@@ -84,6 +85,7 @@ def fingerprint_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log probability of each document under a unigram and a recurrent model, learnt outside the held-out fold."""
     docs = read_table(spark, tables_dir, "documents")
+    batch_rows(spark, 10_000)  # documents are scored side by side
     held_out = fold(F.col("doc_id"), MODEL_FOLDS) == MODEL_HELD_OUT
     training = docs.filter(~held_out)
     counts = language_model.stored(language_model.word_counts(training), "word_counts")

@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from vulntrail.session import new_run_dir
 
-DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
-LABELS = "doc_id bigint, quality bigint, toxic bigint"
-PAGES = "page_id bigint, url string, html string"
+TEXTS_AT_A_TIME = 500
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def batch_rows(spark: SparkSession, rows: int) -> None:
+    """How many rows Python workers get at a time from now on; fewer take less memory for long texts."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+
+
 def stored(df: DataFrame, kind: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 
