@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vulntrail.operators.commits import COMMIT_KEY, dedup_commits
 from vulntrail.operators.common import first_per_group
+from vulntrail.operators.mentions import MESSAGE_LOCATION
 
 
 def file_init_dates(commits: DataFrame, file_changes: DataFrame) -> DataFrame:
@@ -27,11 +28,16 @@ def file_init_dates(commits: DataFrame, file_changes: DataFrame) -> DataFrame:
 
 
 def with_file_dates(mentions: DataFrame, init_dates: DataFrame) -> DataFrame:
-    """Mentions with their file's creation dates; the message location and unknown paths get null."""
+    """Mentions with their file's creation dates; the message location and unknown paths get null.
+
+    Every message mention of a project has the same location, so these rows carry their commit in
+    the join key: they match no path, and no task gets all of them.
+    """
+    key = F.when(F.col("fpath") == MESSAGE_LOCATION, F.array("fpath", "hash")).otherwise(F.array("fpath"))
     dates = init_dates.select(
         "project_name",
-        F.col("path").alias("fpath"),
+        F.array("path").alias("__path"),
         F.col("author_date").alias("file_author_init_date"),
         F.col("committer_date").alias("file_committer_init_date"),
     )
-    return mentions.join(dates, ["project_name", "fpath"], "left")
+    return mentions.withColumn("__path", key).join(dates, ["project_name", "__path"], "left").drop("__path")

@@ -9,7 +9,8 @@ checkpoint stays inside that range.
 The largest descendant is found by iterated joins with pointer jumping: every commit keeps a
 pointer to the best descendant found so far and, each round, takes the best of its own pointer,
 its pointer's pointer and its children's pointers. A chain of n commits converges in about
-log2(n) rounds instead of n. Each round is a few shuffles of commit-sized rows written to a table
+log2(n) rounds instead of n. Commits whose pointer has reached the largest ``commit_seq`` are done and
+leave the jumps, where they would all meet on that one commit. Each round is a few shuffles of commit-sized rows written to a table
 in the shared work folder (cutting lineage), and the loop ends when a round changes no pointer,
 so any depth is handled exactly.
 """
@@ -40,7 +41,10 @@ def max_descendant(nodes: DataFrame, edges: DataFrame, work_dir: str) -> DataFra
     round is one job over stored files and a lost executor only repeats the current round.
     """
     edges = _stored(edges.select(*_INSTANCE, "parent", "child"), f"{work_dir}/edges")
-    state = _stored(nodes.select(*_INSTANCE, "hash", F.struct("seq", "hash").alias("best")), f"{work_dir}/round-0")
+    last = nodes.groupBy(*_INSTANCE).agg(F.max("seq").alias("last"))
+    start = nodes.join(last, _INSTANCE).select(*_INSTANCE, "hash", F.struct("seq", "hash").alias("best"), "last")
+    state = _stored(start, f"{work_dir}/round-0")
+    done = F.col("best.seq") == F.col("last")
     rounds = 0
     while True:
         rounds += 1
@@ -51,9 +55,9 @@ def max_descendant(nodes: DataFrame, edges: DataFrame, work_dir: str) -> DataFra
             F.col("s.best.hash") == F.col("t.__to"),
         ]
         jumped = (
-            state.alias("s")
+            state.filter(~done).alias("s")
             .join(far.alias("t"), same_target, "left")
-            .select("s.g", "s.project_name", "s.hash", "s.best", "t.__far")
+            .select("s.g", "s.project_name", "s.hash", "s.best", "s.last", "t.__far")
         )
         from_children = (
             edges.join(state.select(*_INSTANCE, F.col("hash").alias("child"), F.col("best").alias("__child_best")), [*_INSTANCE, "child"])
@@ -62,14 +66,12 @@ def max_descendant(nodes: DataFrame, edges: DataFrame, work_dir: str) -> DataFra
         )
         merged = jumped.join(from_children, [*_INSTANCE, "hash"], "left")
         new_best = F.greatest(F.col("best"), F.coalesce("__far", "best"), F.coalesce("__kids", "best"))
-        updated = _stored(
-            merged.select(*_INSTANCE, "hash", F.col("best").alias("__old"), new_best.alias("best")),
-            f"{work_dir}/round-{rounds}",
-        )
+        improved = merged.select(*_INSTANCE, "hash", new_best.alias("best"), "last", F.col("best").alias("__old"))
+        updated = _stored(improved.unionByName(state.filter(done).withColumn("__old", F.col("best"))), f"{work_dir}/round-{rounds}")
         changed = updated.filter(F.col("best") != F.col("__old")).limit(1).count()
         state = updated.drop("__old")
         if changed == 0:
-            return state
+            return state.drop("last")
 
 
 def reachable_since(commits: DataFrame, repo_tags: DataFrame, work_dir: str, name: str = LAST_RUN) -> DataFrame:

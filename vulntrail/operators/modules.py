@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vulntrail.functions.dates import parse_mod_time, parse_naive_date, recent_cutoff
@@ -17,6 +17,8 @@ from vulntrail.functions.identifiers import WHITESPACE, extract_custom, normaliz
 # Label written on every cleaned module row.
 MODULE_SOURCE = "metasploit_framework_db"
 
+EXPLOIT_DB_PATTERN = "EDB-[0-9]+"
+
 REPORT_COLUMNS = ["reference", "disclosure_date", "mod_time", "path", "description"]
 
 
@@ -119,12 +121,29 @@ def extract_module_matches(
     return out.filter(F.size(name) > 0)
 
 
+def module_ids(modules: DataFrame, *kept: str) -> DataFrame:
+    """Canonical ids in the references of each module: ``module_key, reference`` and the columns ``kept``; may repeat."""
+    elements = modules.select("module_key", *kept, F.explode("references").alias("ref"))
+    ids = elements.select("module_key", *kept, F.explode(raw_matches("ref")).alias("raw"))
+    return ids.select("module_key", *kept, normalize_id("raw").alias("reference"))
+
+
 def catalogue_ids(modules: DataFrame) -> DataFrame:
     """Distinct canonical ids in module references with how many distinct modules hold each."""
+    return module_ids(modules).groupBy("reference").agg(F.count_distinct("module_key").alias("modules"))
+
+
+def reference_crosswalk(modules: DataFrame) -> DataFrame:
+    """CVE ids and the ids of other databases that modules list together: ``cve, other_id, modules, cves``.
+
+    ``modules`` counts the modules that list both. ``cves`` counts the CVE ids that go with this
+    ``other_id`` anywhere, so 1 means that it translates to one CVE id. Exploit-DB references count
+    as ids of another database. Modules without references give nothing.
+    """
     elements = modules.select("module_key", F.explode("references").alias("ref"))
-    ids = elements.select("module_key", F.explode(raw_matches("ref")).alias("raw"))
-    return (
-        ids.select("module_key", normalize_id("raw").alias("reference"))
-        .groupBy("reference")
-        .agg(F.count_distinct("module_key").alias("modules"))
-    )
+    exploits = elements.select("module_key", F.explode(extract_custom("ref", EXPLOIT_DB_PATTERN, F.upper)).alias("reference"))
+    ids = module_ids(modules).unionByName(exploits).distinct()
+    cves = ids.filter(F.col("reference").startswith("CVE-")).withColumnRenamed("reference", "cve")
+    others = ids.filter(~F.col("reference").startswith("CVE")).withColumnRenamed("reference", "other_id")
+    pairs = cves.join(others, "module_key").groupBy("cve", "other_id").agg(F.count(F.lit(1)).alias("modules"))
+    return pairs.withColumn("cves", F.count(F.lit(1)).over(Window.partitionBy("other_id")))

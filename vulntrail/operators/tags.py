@@ -34,11 +34,12 @@ def checkpoint_positions(commits: DataFrame, repo_tags: DataFrame, name: str = L
 def commits_since(commits: DataFrame, repo_tags: DataFrame, name: str = LAST_RUN) -> DataFrame:
     """Commits after each project's ``name`` checkpoint in history order, or all without one.
 
-    A checkpoint whose hash is not among the project's commits counts as no checkpoint.
+    A checkpoint whose hash is not among the project's commits counts as no checkpoint. There is at
+    most one checkpoint for each configured repository, so they are broadcast and commits stay put.
     """
     keys = commit_keys(commits)
     marks = checkpoint_positions(commits, repo_tags, name).select("project_name", "checkpoint_seq")
-    joined = keys.join(marks, "project_name", "left")
+    joined = keys.join(F.broadcast(marks), "project_name", "left")
     batch = joined.filter(F.col("checkpoint_seq").isNull() | (F.col("commit_seq") > F.col("checkpoint_seq")))
     return batch.select("project_name", "hash", "commit_seq")
 

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from vulntrail.functions.dates import earlier_of
 from vulntrail.functions.identifiers import extract_ids
 from vulntrail.operators.commits import dedup_commits
+from vulntrail.operators.common import empty_strings
+from vulntrail.operators.logs import log_mentions
 from vulntrail.operators.mentions import commit_mentions
-from vulntrail.operators.modules import clean_modules
+from vulntrail.operators.modules import clean_modules, module_ids
 from vulntrail.operators.report import first_sighting_report
 from vulntrail.plans.sightings import _sightings
 from vulntrail.sources.tables import SIGHTINGS_COLUMNS, Tables
@@ -46,3 +48,32 @@ def project_lead_report_job(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("projects") == 1).alias("only_ids"),
         F.median(F.when(F.col("projects") > 1, lag)).alias("median_lag_days"),
     )
+
+
+def vulnerability_evidence_job(spark: SparkSession, root: str) -> DataFrame:
+    """For each id, what mentions it: repositories and commits, since when and until when, and exploit modules.
+
+    Commits come from the commit exports and the raw text logs; one that forks share counts once.
+    """
+    t = Tables(spark, root)
+    date = earlier_of("author_date", "committer_date").alias("date")
+    mined = _sightings(t).select("reference", "project_name", "hash", date)
+    logged = log_mentions(t.log_records).select(F.col("vul_id").alias("reference"), "project_name", F.col("commit_hash").alias("hash"), date)
+    seen = mined.unionByName(logged).groupBy("reference").agg(
+        F.array_sort(F.collect_set("project_name")).alias("projects"),
+        F.count_distinct("hash").alias("commits"),
+        F.min("date").alias("first_seen"),
+        F.max("date").alias("last_seen"),
+    )
+    covered = module_ids(clean_modules(t.modules), "disclosure_date").groupBy("reference").agg(
+        F.count_distinct("module_key").alias("modules"), F.min("disclosure_date").alias("disclosure_date")
+    )
+    return seen.join(covered, "reference", "full_outer").select(
+        "reference",
+        F.coalesce("projects", empty_strings()).alias("projects"),
+        F.coalesce("commits", F.lit(0)).alias("commits"),
+        "first_seen",
+        "last_seen",
+        F.coalesce("modules", F.lit(0)).alias("modules"),
+        "disclosure_date",
+    )

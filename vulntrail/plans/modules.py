@@ -43,7 +43,12 @@ def filter_id_prefix_job(spark: SparkSession, root: str, prefix: str = "cve-") -
 
 def extract_custom_job(spark: SparkSession, root: str) -> DataFrame:
     """Exploit-DB references (``EDB-n``) of each module, upper-cased, sorted and distinct."""
-    return mod.extract_module_matches(Tables(spark, root).modules, "EDB-[0-9]+", F.upper, "edb")
+    return mod.extract_module_matches(Tables(spark, root).modules, mod.EXPLOIT_DB_PATTERN, F.upper, "edb")
+
+
+def reference_crosswalk_job(spark: SparkSession, root: str) -> DataFrame:
+    """CVE ids and the ids of other databases that modules list together."""
+    return mod.reference_crosswalk(Tables(spark, root).modules)
 
 
 def dedup_module_refs_job(spark: SparkSession, root: str) -> DataFrame:

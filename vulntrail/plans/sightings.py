@@ -197,14 +197,12 @@ def shard_by_reference_job(spark: SparkSession, root: str, out_dir: str | None =
     """Directory path of each distinct reference; the sightings are written laid out by it.
 
     The layout uses one partition column per directory level (``/`` inside a partition value
-    would be escaped). Rows are spread by reference before the write so a busy directory such as
-    ``CVE/2021`` is written by many tasks rather than one.
+    would be escaped). Rows are gathered by directory before the write, and Spark splits a busy one
+    such as ``CVE/2021`` by size, so that many tasks write it.
     """
-    sightings = _sightings(Tables(spark, root))
-    dirs = reference_dirs(sightings)
     target = out_dir or new_run_dir(spark, "shard_by_reference")
-    levels = F.split(F.col("dir"), "/", -1)
-    laid_out = sightings.join(dirs, "reference", "left").withColumns(
+    levels = F.split(reference_dir("reference"), "/", -1)
+    laid_out = _sightings(Tables(spark, root)).withColumns(
         {
             "level1": F.element_at(levels, 1),
             "level2": F.when(F.size(levels) > 2, F.element_at(levels, 2)),
@@ -212,13 +210,12 @@ def shard_by_reference_job(spark: SparkSession, root: str, out_dir: str | None =
         }
     )
     (
-        laid_out.drop("dir")
-        .repartition("level1", "level2", "level3", "reference")
+        laid_out.hint("rebalance", "level1", "level2", "level3")
         .write.mode("errorifexists")
         .partitionBy("level1", "level2", "level3")
         .parquet(target)
     )
-    return dirs
+    return reference_dirs(spark.read.parquet(target))
 
 
 # Reference SQL (DuckDB, tables registered as views under their names) for some of the jobs
