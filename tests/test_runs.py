@@ -1,13 +1,18 @@
 """Runs that continue from what the last run stored, and text as git writes it."""
 
+import json
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
+from vulntrail.operators import mentions
 from vulntrail.operators.logs import file_init_dates_log
 from vulntrail.plans import evidence, exports, incremental
 from vulntrail.sources.exports import scan_sightings
 from vulntrail.sources.gitlog import parse_file_changes, scan_git_log
 from vulntrail.sources.tables import SIGHTINGS_SCHEMA
+from vulntrail.sources.versioned import VersionedTable
 
 
 def _rows(df):
@@ -29,6 +34,12 @@ def test_second_tagging_run_lists_no_ids(spark, sf001, scratch):
     assert incremental.tag_first_mentions_run_job(spark, sf001, scratch).count() == 0
 
 
+def test_large_batches_list_the_same_ids_without_a_broadcast(spark, sf001, monkeypatch):
+    few = _rows(incremental.tag_first_mentions_job(spark, sf001))
+    monkeypatch.setattr(mentions, "FEW_COMMITS", 0)
+    assert few and _rows(incremental.tag_first_mentions_job(spark, sf001)) == few
+
+
 # A commit record made up for the test, with paths as git writes them.
 HASH = "a" * 40
 HEADER = "\x1f".join([HASH, "", "A", "a@x", "2020-01-01T00:00:00+00:00", "A", "a@x", "2020-01-01T00:00:00+00:00", "m\n", "\n"])
@@ -72,6 +83,20 @@ def test_consumer_csv_files(spark, sf001, scratch):
     assert header.startswith((",reference,", '"",reference,'))
 
 
+def test_published_exports_of_each_base_name(spark, sf001, scratch):
+    first = exports.publish_repository_exports_job(spark, sf001, scratch).collect()
+    assert sum(r.rows for r in first) == incremental.mine_sightings_job(spark, sf001).count()
+    assert _rows(exports.publish_repository_exports_job(spark, sf001, scratch)) == sorted(map(str, first))
+    (path,) = {r.path for r in VersionedTable(spark, f"{scratch}/published").read().collect()}
+    for r in first:
+        files = sorted(Path(path, "json", f"outfile_basename={r.outfile_basename}").glob("part-*"))
+        records = [json.loads(line) for f in files for line in f.read_text().split("\n") if line]
+        dates = [x["author_date"] or "~" for x in records]
+        assert (len(records), sorted({x["project_name"] for x in records}), dates) == (r.rows, r.projects, sorted(dates))
+    text = spark.read.options(header=True, multiLine=True, escape='"').csv(f"{path}/csv")
+    assert text.count() == sum(r.rows for r in first)
+
+
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_lag_and_lead_reports(spark, data_dir, sf):
     root = str(data_dir / sf)

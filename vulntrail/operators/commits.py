@@ -102,18 +102,14 @@ def shift_dates(commits: DataFrame) -> DataFrame:
 def orphan_file_changes(commits: DataFrame, file_changes: DataFrame) -> DataFrame:
     """File-change rows whose commit is missing from the commit export (repeats once).
 
-    The missing commit keys are found on narrow key columns first; only the few rows they name
-    are then fetched with their patch lines (a semi-join whose small side adaptive execution can
-    broadcast) and made distinct over the whole row.
+    Where the rows are read, their patch lines become a hash and counts, which tell repeated rows
+    from others, so no patch text is shuffled.
     """
-    change_keys = file_changes.select(*COMMIT_KEY).distinct()
-    missing = change_keys.join(commits.select(*COMMIT_KEY).distinct(), COMMIT_KEY, "left_anti")
-    rows = file_changes.join(missing, COMMIT_KEY, "left_semi").distinct()
-    return rows.select(
-        "project_name",
-        "hash",
-        "old_path",
-        "new_path",
-        "change_type",
+    columns = ["project_name", "hash", "old_path", "new_path", "change_type"]
+    narrow = file_changes.select(
+        *columns,
         F.size(F.coalesce("added", F.array())).cast("int").alias("added_lines"),
+        F.struct(F.col("added").isNull(), F.size("deleted"), "removed", F.xxhash64("added", "deleted")).alias("lines"),
     )
+    missing = narrow.join(commits.select(*COMMIT_KEY).distinct(), COMMIT_KEY, "left_anti")
+    return missing.distinct().select(*columns, "added_lines")

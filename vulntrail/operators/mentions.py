@@ -24,6 +24,7 @@ from vulntrail.operators.commits import (
 from vulntrail.sources.tables import SIGHTINGS_COLUMNS
 
 MESSAGE_LOCATION = "COMMIT_MSG"
+FEW_COMMITS = 500_000  # commit keys that are broadcast at most, about 100 MB
 
 
 def _message_hits(commits: DataFrame) -> DataFrame:
@@ -41,6 +42,19 @@ def _added_line_hits(file_changes: DataFrame) -> DataFrame:
     return raw.select(*COMMIT_KEY, normalize_id("raw").alias("reference"), "fpath")
 
 
+def changes_to_search(file_changes: DataFrame, commits: DataFrame) -> DataFrame:
+    """The file changes in which to look for mentions of ``commits``; patch text isn't shuffled.
+
+    Up to ``FEW_COMMITS`` commit keys are counted and broadcast, so only changes of these commits
+    are searched. For more commits all changes are, and the joins that follow drop the mentions of
+    other commits.
+    """
+    keys = commits.select(*COMMIT_KEY).distinct()
+    if keys.count() > FEW_COMMITS:
+        return file_changes
+    return file_changes.join(F.broadcast(keys), COMMIT_KEY, "left_semi")
+
+
 def message_mentions(commits: DataFrame) -> DataFrame:
     """One row per distinct (commit, id) found in the message; a match may span lines."""
     return _message_hits(dedup_commits(commits)).distinct()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from vulntrail.operators.commits import COMMIT_KEY, commit_keys, dedup_commits
 from vulntrail.operators.common import first_per_group
 from vulntrail.operators.firsts import mentioned_commits
+from vulntrail.operators.mentions import changes_to_search
 
 LAST_RUN = "last_run"
 SIMPLE_DRILLER = "simple_driller"
@@ -70,7 +71,7 @@ def tag_first_mentions(
     """
     batch = commits_since(commits, repo_tags, name)
     unique = restrict_to(dedup_commits(commits), batch)
-    m = mentioned_commits(unique, file_changes, "commit_seq")
+    m = mentioned_commits(unique, changes_to_search(file_changes, batch), "commit_seq")
     tags = unique_tags(repo_tags).select("project_name", F.col("tag_name").alias("reference"))
     fresh = m.join(tags, ["project_name", "reference"], "left_anti")
     first = first_per_group(fresh, ["project_name", "reference"], [F.col("commit_seq").asc(), F.col("hash").asc()])

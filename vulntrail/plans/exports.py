@@ -6,6 +6,8 @@ what was written, read back, so a caller sees exactly what a consumer of the fil
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,6 +19,7 @@ from vulntrail.plans.sightings import _sightings
 from vulntrail.session import new_run_dir
 from vulntrail.sources.exports import read_csv, read_json_records, write_csv, write_json_records
 from vulntrail.sources.tables import SIGHTINGS_COLUMNS, SIGHTINGS_SCHEMA, Tables
+from vulntrail.sources.versioned import VersionedTable
 
 
 def order_sightings_export_job(spark: SparkSession, root: str) -> DataFrame:
@@ -56,6 +59,42 @@ def first_sighting_report_export_job(spark: SparkSession, root: str, out_dir: st
     return _write_report(spark, root, out_dir or new_run_dir(spark, "first_sighting_report"))
 
 
+PUBLISHED_SCHEMA = "outfile_basename string, projects array<string>, rows bigint, ids bigint, path string"
+
+
+def publish_repository_exports_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write each repository's sightings as JSON and CSV under its base name; list what is published.
+
+    Repositories with the same base name share its exports, which lie in the folders
+    ``json/outfile_basename=<name>`` and ``csv/outfile_basename=<name>`` of the run, in export order.
+    The table ``published`` under ``out_dir`` names the run that holds the current exports of each
+    base name. It changes last, and only for the base names of this run; older runs stay on disk.
+    """
+    t = Tables(spark, root)
+    target = out_dir or new_run_dir(spark, "repository_exports")
+    path = f"{target}/runs/{uuid.uuid4().hex}"
+    names = t.repo_sources.filter("outfile_basename <> ''").groupBy("project_name").agg(F.min("outfile_basename").alias("outfile_basename"))
+    _sightings(t).join(names, "project_name").write.parquet(f"{path}/rows")
+    # A folder column that is never null lets the writer keep the order of the rows.
+    name = F.coalesce("outfile_basename", F.lit("")).alias("outfile_basename")
+    rows = spark.read.schema(f"{SIGHTINGS_SCHEMA}, outfile_basename string").parquet(f"{path}/rows")
+    ordered = rows.select(*SIGHTINGS_COLUMNS, name).orderBy("outfile_basename", *export_order())
+    write_json_records(ordered, f"{path}/json", folders_by=["outfile_basename"])
+    write_csv(ordered, f"{path}/csv", folders_by=["outfile_basename"])
+    written = read_json_records(spark, f"{path}/json", f"{SIGHTINGS_SCHEMA}, outfile_basename string")
+    listed = written.groupBy("outfile_basename").agg(
+        F.array_sort(F.collect_set("project_name")).alias("projects"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("reference").alias("ids"),
+    ).withColumn("path", F.lit(path))
+    published = VersionedTable(spark, f"{target}/published")
+    if published.exists():
+        others = published.read(PUBLISHED_SCHEMA).join(listed.select("outfile_basename"), "outfile_basename", "left_anti")
+        listed = listed.unionByName(others)
+    published.write(listed)
+    return published.read(PUBLISHED_SCHEMA).drop("path")
+
+
 def _python_str(c: Column) -> Column:
     """A string as Python's ``repr`` writes it (quote choice and common escapes)."""
     escaped = F.regexp_replace(F.regexp_replace(F.regexp_replace(F.regexp_replace(c, r"\\", r"\\\\"), "\n", r"\\n"), "\r", r"\\r"), "\t", r"\\t")

@@ -14,7 +14,7 @@ from vulntrail.operators.commits import dedup_commits
 from vulntrail.operators.common import first_per_group
 from vulntrail.operators.firsts import first_by_author_date, mentioned_commits
 from vulntrail.operators.history import merge_history
-from vulntrail.operators.mentions import commit_mentions, mine_sightings
+from vulntrail.operators.mentions import changes_to_search, commit_mentions, mine_sightings
 from vulntrail.session import new_run_dir
 from vulntrail.sources.exports import write_csv, write_json_records
 from vulntrail.sources.tables import SIGHTINGS_COLUMNS, SIGHTINGS_SCHEMA, Tables
@@ -32,12 +32,8 @@ def export_order() -> list:
 
 
 def _sightings_over(t: Tables, commits: DataFrame, narrow_changes: bool = False) -> DataFrame:
-    """Sightings of ``commits``; with ``narrow_changes`` the file changes are first semi-joined to
-    those commits, which adaptive execution broadcasts when the batch is small, so a small
-    incremental batch does not scan every patch line with the identifier regex."""
-    changes = t.file_changes
-    if narrow_changes:
-        changes = changes.join(commits.select("project_name", "hash").distinct(), ["project_name", "hash"], "left_semi")
+    """Sightings of ``commits``; with ``narrow_changes``, for a batch, only its own changes are searched."""
+    changes = changes_to_search(t.file_changes, commits) if narrow_changes else t.file_changes
     return mine_sightings(commits, changes, t.branch_commits, t.repo_sources)
 
 
@@ -218,7 +214,7 @@ def first_seen_tags_job(spark: SparkSession, root: str) -> DataFrame:
 def _batch_winners(t: Tables) -> DataFrame:
     batch = tag_ops.commits_since(t.commits, t.repo_tags, tag_ops.LAST_RUN)
     unique = tag_ops.restrict_to(dedup_commits(t.commits), batch)
-    m = mentioned_commits(unique, t.file_changes, "author_date")
+    m = mentioned_commits(unique, changes_to_search(t.file_changes, batch), "author_date")
     return first_per_group(
         m, ["project_name", "reference"], [F.col("author_date").asc_nulls_last(), F.col("hash").asc()]
     )

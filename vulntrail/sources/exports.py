@@ -6,6 +6,7 @@ back to the same rows: dates at second precision in UTC, nulls written, lists as
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,9 +40,12 @@ _CSV_OPTIONS = {
 }
 
 
-def write_json_records(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """JSON Lines with every key present (nulls as null) and dates as ``yyyy-MM-ddTHH:mm:ssZ``."""
-    df.write.mode(mode).options(**_JSON_OPTIONS).json(path)
+def write_json_records(df: DataFrame, path: str, mode: str = "errorifexists", folders_by: Sequence[str] = ()) -> None:
+    """JSON Lines with every key present (nulls as null) and dates as ``yyyy-MM-ddTHH:mm:ssZ``.
+
+    ``folders_by`` names columns whose values become folders instead of keys.
+    """
+    df.write.mode(mode).partitionBy(*folders_by).options(**_JSON_OPTIONS).json(path)
 
 
 def read_json_records(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -53,11 +57,14 @@ def _array_columns(schema: StructType) -> list[str]:
     return [f.name for f in schema.fields if isinstance(f.dataType, ArrayType)]
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """CSV with a header; list columns written as JSON arrays; quotes doubled; no trimming."""
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", folders_by: Sequence[str] = ()) -> None:
+    """CSV with a header; list columns written as JSON arrays; quotes doubled; no trimming.
+
+    ``folders_by`` names columns whose values become folders instead of fields.
+    """
     lists = _array_columns(df.schema)
     out = df.withColumns({c: F.to_json(c) for c in lists}) if lists else df
-    out.write.mode(mode).options(**_CSV_OPTIONS).csv(path)
+    out.write.mode(mode).partitionBy(*folders_by).options(**_CSV_OPTIONS).csv(path)
 
 
 # Read marker for a quoted empty field (an empty string), so it stays apart from an unquoted

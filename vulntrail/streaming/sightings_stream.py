@@ -17,7 +17,7 @@ merge is idempotent, so the table does not change.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,14 +26,9 @@ from vulntrail.operators.mentions import mine_sightings
 from vulntrail.sources.tables import SCHEMAS, SIGHTINGS_SCHEMA
 from vulntrail.sources.versioned import BucketedVersionedTable, VersionedTable
 
-BUCKETS = 64
 _KEY = ["project_name", "hash"]
 
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("project_name", "hash"), F.lit(BUCKETS)).cast("int")
-
-
 def _envelopes(spark: SparkSession, commits_dir: str, changes_dir: str, files_per_trigger: int | None) -> DataFrame:
     reader = spark.readStream
     if files_per_trigger:
@@ -58,9 +53,13 @@ def _ddl_struct(ddl: str) -> str:
 
 
 class SightingsStream:
-    """State of the streaming job under ``state_dir`` and the static tables it joins with."""
+    """State of the streaming job under ``state_dir`` and the static tables it joins with.
 
-    def __init__(self, spark: SparkSession, state_dir: str, branch_commits: DataFrame, sources: DataFrame):
+    ``buckets`` is how many parts the stored tables have; larger histories need more. It counts
+    when the state is new and is stored there, so later runs keep it.
+    """
+
+    def __init__(self, spark: SparkSession, state_dir: str, branch_commits: DataFrame, sources: DataFrame, buckets: int = 64):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
         self.branch_commits = branch_commits
@@ -69,13 +68,20 @@ class SightingsStream:
         self.change_store = f"{self.state_dir}/store/file_changes"
         self.sightings = BucketedVersionedTable(spark, f"{self.state_dir}/sightings", SIGHTINGS_SCHEMA)
         self.checkpoints = VersionedTable(spark, f"{self.state_dir}/checkpoints")
+        settings = VersionedTable(spark, f"{self.state_dir}/settings")
+        if not settings.exists():
+            settings.write(spark.createDataFrame([(buckets,)], "buckets int"))
+        self.buckets = settings.read("buckets int").first().buckets
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*_KEY), F.lit(self.buckets)).cast("int")
 
     def _stored(self, path: str, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name] + ", bucket int").parquet(path)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        commits = batch.filter(F.col("kind") == "commit").select("commit.*").withColumn("bucket", _bucket())
-        changes = batch.filter(F.col("kind") == "change").select("change.*").withColumn("bucket", _bucket())
+        commits = batch.filter(F.col("kind") == "commit").select("commit.*").withColumn("bucket", self._bucket())
+        changes = batch.filter(F.col("kind") == "change").select("change.*").withColumn("bucket", self._bucket())
         commits.write.mode("append").partitionBy("bucket").parquet(self.commit_store)
         changes.write.mode("append").partitionBy("bucket").parquet(self.change_store)
         touched = commits.select(*_KEY, "bucket").unionByName(changes.select(*_KEY, "bucket")).distinct()
@@ -91,7 +97,7 @@ class SightingsStream:
         buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
         stored = self.sightings.read(buckets).drop("bucket")
         kept = stored.join(touched.drop("bucket"), _KEY, "left_anti")
-        merged = merge_history(kept, fresh).withColumn("bucket", _bucket())
+        merged = merge_history(kept, fresh).withColumn("bucket", self._bucket())
         self.sightings.replace(merged, buckets)
         newest = stored_commits.groupBy("project_name").agg(F.max_by("hash", "commit_seq").alias("hash"))
         self.checkpoints.write(newest)
