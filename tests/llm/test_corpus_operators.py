@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -133,6 +134,32 @@ def test_anchors_do_not_depend_on_context(spark):
     assert {(x.position + 2, x.hash) for x in r.a} <= {(x.position, x.hash) for x in r.b}
 
 
+def test_language_model_learns_the_ends_of_long_documents(spark):
+    # Texts made up for the test: the order of words shows only after the first 1,500.
+    draw = random.Random(6)
+    names = [f"n{i}" for i in range(20)]
+    rows = [(i, " ".join(draw.choices(names, k=1500) + names * 150)) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    counts = language_model.word_counts(docs)
+    model = language_model.fit_language_model(docs, counts)
+    new = spark.createDataFrame([(0, " ".join(names * 20))], docs.schema)
+    found = language_model.scored_documents(new, counts, *model).first()
+    assert found.score - found.base_score > 0.5 * found.n_tokens
+
+
+def test_training_reads_every_word_once(monkeypatch):
+    words, counts = pa.array(["", "a", "b"]), np.array([5, 1615, 1615])
+    classes = language_model.rare_classes(words)
+    totals = np.stack([np.bincount(classes, w, language_model.RARE_CLASSES) for w in (counts, None)], axis=1).astype(np.int64)
+    lexicon = language_model.Lexicon(words, counts, totals)
+    training, read = language_model.Training(language_model.RecurrentModel(lexicon)), []
+    window = training.model.window
+    monkeypatch.setattr(training.model, "window", lambda codes, *more: read.extend(codes.ravel().tolist()) or window(codes, *more))
+    documents = [np.array([1, 2] * n + [0], np.int16) for n in (700, 3, 1, 0, 911)]
+    training.learn(documents, 0.01)
+    assert Counter(read) == Counter(np.concatenate(documents).tolist())
+
+
 def test_language_model_counts_and_gains(spark, tables):
     rows = jobs.document_likelihoods(spark, tables).toPandas()
     docs = {r.doc_id: [*(r.text or "").encode().lower().split(), b""] for r in spark.read.parquet(f"{tables}/documents.parquet").collect()}

@@ -3,8 +3,10 @@
 Word counts come from all training documents. The most frequent words form classes of equal size;
 the others are spread over further classes by their endings and have, inside their class, the
 share that their count gives them. A gated recurrent unit predicts the class of the next word and,
-for frequent words, the word within its class. It is trained on a bounded sample of the training
-documents by backpropagation that is cut off after a window of words.
+for frequent words, the word within its class. It is trained on all words of all training documents,
+by backpropagation that is cut off after a window of words. Training has a fixed number of rounds,
+each with its share of the documents: every task goes on from the same weights with its own documents,
+and the weights of all tasks are averaged by the number of words behind them.
 
 Scoring keeps the unit's state from window to window, so a document counts as a whole. The counts of
 the most frequent words travel with the model; those of the remaining words, however many the corpus
@@ -15,6 +17,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from copy import deepcopy
 from typing import NamedTuple
 from zlib import crc32
 
@@ -32,9 +35,12 @@ FREQUENT_CLASSES, CLASS_WORDS = 32, 64
 RARE_CLASSES = 32
 HIDDEN = 16
 WINDOW = 20  # words after which backpropagation is cut off
-TRAINING_LANES, SCORING_LANES = 64, 512
+TRAINING_LANES, SCORING_LANES = 512, 512
+FEWER_LANES, LANE_WORDS = 64, 2_000  # above the first number, a lane is only added for so many words
 SCORED_STEPS = 50  # words of each lane whose probabilities are worked out together
-SAMPLE_DOCUMENTS, SAMPLE_WORDS = 3_000, 1_000  # documents that the unit is trained on, and words of each
+ROUNDS = 8  # of training, after each of which the weights are averaged
+TRAINED_WORDS = 1_000_000  # words, in whole documents, that a task lays out in lanes at a time
+SUMMING_TASKS = 8  # tasks that add up the weights of all others
 COUNTED_WORDS = 3_000_000  # words that a task counts before it passes the counts on
 PART_BYTES = 8_000_000  # of text that a task scores at a time
 END = ""  # stands for the end of a document
@@ -100,8 +106,11 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    return x - np.log(np.exp(x) @ np.ones((x.shape[1], 1), x.dtype))  # states are between -1 and 1, so x stays small
+def _log_softmax(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Log shares, and the exponentials and their sums behind them."""
+    powers = np.exp(x)  # states are between -1 and 1, so x stays small
+    sums = powers @ np.ones((x.shape[1], 1), x.dtype)
+    return x - np.log(sums), powers, sums
 
 
 class Lexicon:
@@ -189,10 +198,10 @@ class RecurrentModel:
         """
         w, classes = self.weights, self.class_of(codes)
         rows = np.arange(len(codes))
-        shares = _log_softmax(states @ w["classes"] + w["class_bias"])
+        shares, powers, sums = _log_softmax(states @ w["classes"] + w["class_bias"])
         out = shares[rows, classes]
         if slopes is not None:
-            missed = -np.exp(shares)
+            missed = powers / -sums
             missed[rows, classes] += 1
             slopes["classes"] += states.T @ missed
             slopes["class_bias"] += missed.sum(axis=0)
@@ -201,43 +210,18 @@ class RecurrentModel:
         bounds = np.searchsorted(classes[order], np.arange(FREQUENT_CLASSES + 1))
         for c in np.flatnonzero(np.diff(bounds)).tolist():
             at = order[bounds[c] : bounds[c + 1]]
-            inside, place = _log_softmax(states[at] @ w["words"][c] + w["word_bias"][c]), codes[at] - c * CLASS_WORDS
+            inside, powers, sums = _log_softmax(states[at] @ w["words"][c] + w["word_bias"][c])
+            place = codes[at] - c * CLASS_WORDS
             out[at] += inside[np.arange(len(at)), place]
             if slopes is not None:
-                missed = -np.exp(inside)
+                missed = powers / -sums
                 missed[np.arange(len(at)), place] += 1
                 slopes["words"][c] += states[at].T @ missed
                 slopes["word_bias"][c] += missed.sum(axis=0)
                 pulled[at] += missed @ w["words"][c].T
         return out if slopes is None else (out, pulled)
 
-    def fit(self, documents: list[np.ndarray], rate: float = 0.01, passes: int = 1) -> None:
-        """Train on the codes of documents, laid end to end in lanes that are read side by side."""
-        if not documents:
-            return
-        codes = np.concatenate(documents)
-        first = np.zeros(len(codes), bool)
-        first[np.cumsum([0, *map(len, documents[:-1])])] = True
-        given = np.where(first, self.start, np.concatenate(([self.start], codes[:-1])))
-        lanes = min(TRAINING_LANES, max(1, len(codes) // WINDOW))
-        length = len(codes) // lanes
-        codes, given, first = (x[: lanes * length].reshape(lanes, length) for x in (codes, given, first))
-        mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        square = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        steps, all_steps = 0, passes * -(-length // WINDOW)
-        for _ in range(passes):
-            state = np.zeros((lanes, HIDDEN), np.float32)
-            for at in range(0, length, WINDOW):
-                state, slopes = self._window(codes[:, at : at + WINDOW], given[:, at : at + WINDOW], first[:, at : at + WINDOW], state)
-                steps += 1
-                now = rate * (1 - 0.9 * steps / all_steps)
-                for k, slope in slopes.items():
-                    slope /= codes[:, at : at + WINDOW].size
-                    mean[k] += 0.1 * (slope - mean[k])
-                    square[k] += 0.01 * (slope * slope - square[k])
-                    self.weights[k] += now * (mean[k] / (1 - 0.9**steps)) / (np.sqrt(square[k] / (1 - 0.99**steps)) + 1e-6)
-
-    def _window(self, codes: np.ndarray, given: np.ndarray, first: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    def window(self, codes: np.ndarray, given: np.ndarray, first: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
         w, kept, states = self.weights, [], []
         for t in range(codes.shape[1]):
             state, memory = self.step(w["input"][given[:, t]], np.where(first[:, t, None], 0, state))
@@ -257,7 +241,9 @@ class RecurrentModel:
             d_pull = np.concatenate([d_keep, d_reset, d_fresh * reset], axis=1)
             slopes["state"] += before.T @ d_pull
             back = np.where(first[:, t, None], 0, back * keep + d_pull @ w["state"].T)
-        np.add.at(slopes["input"], given.T.ravel(), inputs.reshape(-1, 3 * HIDDEN))
+        order = np.argsort(given.T, axis=None, kind="stable")
+        found, starts = np.unique(given.T.ravel()[order], return_index=True)
+        slopes["input"][found] = np.add.reduceat(inputs.reshape(-1, 3 * HIDDEN)[order], starts)
         return state, slopes
 
     def score(self, codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -296,6 +282,58 @@ class RecurrentModel:
         return total
 
 
+class Training:
+    """A model in training, with the running means of its gradients and of their squares."""
+
+    def __init__(self, model: RecurrentModel):
+        self.model = model
+        self.mean, self.square = ({k: np.zeros_like(v) for k, v in model.weights.items()} for _ in range(2))
+        self.filled = np.zeros(2, np.float32)  # how far both running means have left their zeros at the start
+
+    def _arrays(self) -> list[np.ndarray]:
+        return [*self.model.weights.values(), *self.mean.values(), *self.square.values(), self.filled]
+
+    def packed(self) -> np.ndarray:
+        """All numbers of the training in one array, which can be averaged with those of others."""
+        return np.concatenate([a.ravel() for a in self._arrays()]).astype(np.float64)
+
+    def resume(self, packed: np.ndarray) -> None:
+        """Go on from an array like that of ``packed``."""
+        arrays = self._arrays()
+        for a, part in zip(arrays, np.split(packed, np.cumsum([a.size for a in arrays])[:-1])):
+            a[...] = part.reshape(a.shape)
+
+    def learn(self, documents: list[np.ndarray], rate: float) -> None:
+        """Train on the codes of documents, laid end to end in lanes that are read side by side.
+
+        Every word is read once. Lanes differ by one word at most; where one begins inside a
+        document, the state starts anew.
+        """
+        codes = np.concatenate(documents).astype(np.int64)
+        first = np.zeros(len(codes), bool)
+        first[np.cumsum([0, *map(len, documents[:-1])])] = True
+        given = np.where(first, self.model.start, np.concatenate(([self.model.start], codes[:-1])))
+        lanes = min(TRAINING_LANES, max(FEWER_LANES, len(codes) // LANE_WORDS), max(1, len(codes) // WINDOW))
+        length, longer = divmod(len(codes), lanes)
+        begins = np.arange(lanes) * length + np.minimum(np.arange(lanes), longer)
+        state = np.zeros((lanes, HIDDEN), np.float32)
+        for at in range(0, length, WINDOW):
+            place = begins[:, None] + np.arange(at, min(at + WINDOW, length))
+            state, slopes = self.model.window(codes[place], given[place], first[place], state)
+            self._follow(slopes, lanes * WINDOW, rate)
+        if longer:
+            place = begins[:longer, None] + length
+            self._follow(self.model.window(codes[place], given[place], first[place], state[:longer])[1], lanes * WINDOW, rate)
+
+    def _follow(self, slopes: dict[str, np.ndarray], words: int, rate: float) -> None:
+        self.filled += np.array([0.1, 0.01], np.float32) * (1 - self.filled)
+        for k, slope in slopes.items():
+            slope /= words
+            self.mean[k] += 0.1 * (slope - self.mean[k])
+            self.square[k] += 0.01 * (slope * slope - self.square[k])
+            self.model.weights[k] += rate * (self.mean[k] / self.filled[0]) / (np.sqrt(self.square[k] / self.filled[1]) + 1e-6)
+
+
 def _most_frequent(counts: DataFrame) -> pd.DataFrame:
     """At most ``CARRIED_WORDS`` words, the end of a document first, then by frequency.
 
@@ -312,28 +350,67 @@ def _most_frequent(counts: DataFrame) -> pd.DataFrame:
     return found.assign(other=found["word"] != END, rank=-found["n"]).sort_values(["other", "rank", "word"], ignore_index=True)
 
 
+def _coded(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The codes of each document as 16-bit integers, and the round of training that reads it: ``codes, round``."""
+    carried = docs.sparkSession.sparkContext.broadcast(lexicon)
+
+    def codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _parts(batch):
+                found = carried.value.encode(part.column("text"))
+                documents = np.split(found.codes.astype(np.int16), np.cumsum(found.sizes)[:-1])
+                yield pa.RecordBatch.from_arrays([pa.array([d.tobytes() for d in documents], pa.binary())], names=["codes"])
+
+    turn = F.monotonically_increasing_id() % ROUNDS
+    return docs.select("text").mapInArrow(codes, "codes binary").withColumn("round", turn.cast("int"))
+
+
+def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    words, total = 0, np.zeros(1)
+    for batch in batches:
+        for n, packed in zip(batch.column("words").to_pylist(), batch.column("packed")):
+            words, total = words + n, total + np.frombuffer(packed.as_buffer())
+    if words:
+        yield pa.RecordBatch.from_arrays([pa.array([words]), pa.array([total.tobytes()], pa.binary())], names=["words", "packed"])
+
+
+def _train_round(coded: DataFrame, training: Training, rate: float) -> None:
+    """Go on with the average of what all tasks make of ``training``, each with its own documents."""
+    carried = coded.sparkSession.sparkContext.broadcast(training)
+
+    def learnt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, words, waiting, size = deepcopy(carried.value), 0, [], 0
+        for batch in batches:
+            for codes in batch.column("codes"):
+                waiting.append(np.frombuffer(codes.as_buffer(), np.int16))
+                size += len(waiting[-1])
+                if size >= TRAINED_WORDS:
+                    own.learn(waiting, rate)
+                    words, waiting, size = words + size, [], 0
+        if waiting:
+            own.learn(waiting, rate)
+            words += size
+        if words:
+            yield pa.RecordBatch.from_arrays([pa.array([words]), pa.array([(own.packed() * words).tobytes()], pa.binary())], names=["words", "packed"])
+
+    schema = "words bigint, packed binary"
+    sums = coded.select("codes").mapInArrow(learnt, schema).repartition(SUMMING_TASKS).mapInArrow(_summed, schema).collect()
+    if sums:
+        training.resume(sum(np.frombuffer(r["packed"]) for r in sums) / sum(r["words"] for r in sums))
+
+
 def fit_language_model(docs: DataFrame, counts: DataFrame) -> tuple[Lexicon, RecurrentModel]:
-    """The lexicon of ``counts`` (``word, n``, of all training documents) and a unit trained on a sample of ``docs``."""
+    """The lexicon of ``counts`` (``word, n``, of all training documents) and a unit trained on all of ``docs``."""
     carried = _most_frequent(counts)
     by_class = counts.mapInArrow(_class_totals, "class int, n bigint, v bigint").groupBy("class").agg(F.sum("n").alias("n"), F.sum("v").alias("v"))
     totals = np.zeros((RARE_CLASSES, 2), np.int64)
     for r in by_class.collect():
         totals[r["class"]] = r["n"], r["v"]
     lexicon = Lexicon(pa.array(carried["word"], pa.string()), carried["n"].to_numpy(np.int64), totals)
-
-    def codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                found = lexicon.encode(batch.column("text"))
-                parts = np.split(found.codes, np.cumsum(found.sizes)[:-1])
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([p[:SAMPLE_WORDS] for p in parts], pa.list_(pa.int64()))], names=["doc_id", "codes"])
-
-    chosen = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.xxhash64("doc_id").alias("doc_id"), "text")
-    rows = sample.mapInArrow(codes, "doc_id bigint, codes array<bigint>").toPandas().sort_values("doc_id", kind="stable")
-    model = RecurrentModel(lexicon)
-    model.fit([np.asarray(c) for c in rows["codes"]])
-    return lexicon, model
+    coded, training = stored(_coded(docs, lexicon), "coded"), Training(RecurrentModel(lexicon))
+    for turn in range(ROUNDS):
+        _train_round(coded.filter(F.col("round") == turn), training, 0.01 * (1 - 0.9 * turn / ROUNDS))
+    return lexicon, training.model
 
 
 def scored_documents(docs: DataFrame, counts: DataFrame, lexicon: Lexicon, model: RecurrentModel) -> DataFrame:
