@@ -134,6 +134,30 @@ def test_anchors_do_not_depend_on_context(spark):
     assert {(x.position + 2, x.hash) for x in r.a} <= {(x.position, x.hash) for x in r.b}
 
 
+def test_likeness_compares_all_anchors_in_order(spark):
+    # Texts made up for the test: a short passage shared by long texts, moved passages, repeated lines.
+    draw = random.Random(4)
+    some = lambda n: [f"w{draw.randrange(10**6)}" for _ in range(n)]
+    shared, left, right, line = some(12), some(900), some(900), some(9)
+    texts = [(some(1500) + shared + some(1500), some(700) + shared + some(2000)), (left + right, right + left), (line * 40 + left, line * 25 + left), ([], []), (left, [])]
+    df = spark.createDataFrame([(i, " ".join(a), " ".join(b)) for i, (a, b) in enumerate(texts)], "i int, a string, b string")
+    numbered = df.select("i", *(f(F.col(c)).alias(n + c) for c in "ab" for n, f in (("all_", syncmers.anchors), ("", syncmers.numbered_anchors))))
+    for r in numbered.select("*", syncmers.likeness(F.col("a"), F.col("b")).alias("likeness")).collect():
+        places = []
+        for found in (r.all_a, r.all_b):
+            seen = Counter()
+            places.append({})
+            for x in found:
+                places[-1][x.hash, seen[x.hash]] = x.position
+                seen[x.hash] += 1
+        common = places[0].keys() & places[1].keys()
+        first, second = (sorted(common, key=p.get) for p in places)
+        before = dict(zip(second[1:], second))
+        matched = bool(common) + sum(before.get(y) == x for x, y in zip(first, first[1:]))
+        whole = len(places[0].keys() | places[1].keys())
+        assert np.isclose(r.likeness, matched / whole if whole else 1) and (r.likeness > 0) == (r.i != 4)
+
+
 def test_language_model_learns_the_ends_of_long_documents(spark):
     # Texts made up for the test: the order of words shows only after the first 1,500.
     draw = random.Random(6)

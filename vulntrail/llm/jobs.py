@@ -70,15 +70,16 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fingerprint_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of each document and of an edited version, and how alike they and the next document's are."""
     pairs = syncmers.spliced_with_next(read_table(spark, tables_dir, "documents"))
-    pairs = pairs.select("*", F.sha2("spliced", 256).alias("edited_sha256"), syncmers.sketch(F.col("spliced")).alias("edited"))
+    anchors = [syncmers.numbered_anchors(F.col(text)).alias(name) for name, text in (("own", "text"), ("edited", "spliced"), ("next", "next_text"))]
+    pairs = pairs.select("doc_id", F.length("text").cast("bigint").alias("n_chars"), F.sha2("spliced", 256).alias("edited_sha256"), *anchors)
     return pairs.select(
         "doc_id",
         "n_chars",
         "edited_sha256",
-        syncmers.written(F.col("sketch")).alias("fingerprint"),
+        syncmers.written(F.col("own")).alias("fingerprint"),
         syncmers.written(F.col("edited")).alias("edited_fingerprint"),
-        syncmers.likeness(F.col("sketch"), F.col("edited")).alias("near_edited"),
-        syncmers.likeness(F.col("sketch"), F.col("next_sketch")).alias("near_next"),
+        syncmers.likeness(F.col("own"), F.col("edited")).alias("near_edited"),
+        syncmers.likeness(F.col("own"), F.col("next")).alias("near_next"),
     )
 
 

@@ -2,7 +2,8 @@
 
 A run of ``RUN_WORDS`` words is an anchor when, among the groups of ``GROUP_WORDS`` words inside it,
 the one with the smallest hash is the first or the last. Whether a run is an anchor depends on its
-own words only, so a passage has the same anchors wherever it stands.
+own words only, so a passage has the same anchors wherever it stands. Texts are compared by all their
+anchors and the order in which these follow each other.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from vulntrail.operators.ordering import number_in_order
 from vulntrail.session import checkpoint_root
 
 RUN_WORDS, GROUP_WORDS = 5, 2
-SKETCH = 64  # anchors that a fingerprint keeps: those with the smallest hashes
+PRINTED = 64  # anchors that a printed fingerprint shows: those with the smallest hashes
+OCCURRENCE_BITS = 31
 
 
 def _hash(*parts: Column) -> Column:
@@ -43,48 +45,66 @@ def anchors(text: Column) -> Column:
     return let(text_words(text), chosen)
 
 
-def sketch(text: Column) -> Column:
-    """The ``SKETCH`` smallest different anchor hashes of a text, in order."""
-    return F.slice(F.sort_array(F.array_distinct(F.transform(anchors(text), lambda a: a["hash"]))), 1, SKETCH)
+def numbered_anchors(text: Column) -> Column:
+    """All anchors of a text by hash: ``key`` (the hash, then how many equal ones stand before it) and ``position``."""
+
+    def numbered(s: Column) -> Column:
+        def before(x: Column, i: Column) -> Column:
+            # Equal hashes are neighbours, so their number before i is found by halving steps.
+            steps = F.array(*(F.lit(1 << k) for k in reversed(range(OCCURRENCE_BITS - 1))))
+            reached = lambda n, step: F.when((i - n >= step) & (F.get(s, i - n - step)["hash"] == x["hash"]), n + step).otherwise(n)
+            return F.when((i > 0) & (F.get(s, i - 1)["hash"] == x["hash"]), F.aggregate(steps, F.lit(0), reached)).otherwise(0)
+
+        key = lambda x, i: F.shiftleft(x["hash"], OCCURRENCE_BITS) + before(x, i)
+        return F.transform(s, lambda x, i: F.struct(key(x, i).alias("key"), x["position"].alias("position")))
+
+    return let(F.sort_array(F.transform(anchors(text), lambda a: F.struct(a["hash"].alias("hash"), a["position"].alias("position")))), numbered)
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """The share of anchors that two texts have in common, from 0 to 1, as their sketches tell.
+    """The share of their numbered anchors that two texts have in common, from 0 to 1.
 
-    It is exact where both texts together have no more anchors than a sketch keeps. Two texts
+    Anchors with equal hashes are paired one to one in the order of their positions. A pair counts
+    when the pair before it is the same in both texts, and so does the first one: a passage that
+    moved as a whole counts but for its edges, the same anchors in another order don't. Two texts
     without anchors are alike.
     """
-    both = lambda u: F.when(F.size(u) == 0, 1.0).otherwise(F.size(F.array_intersect(F.array_intersect(u, a), b)) / F.size(u))
-    return let(F.slice(F.sort_array(F.array_union(a, b)), 1, SKETCH), both)
+    sided = lambda c, side: F.transform(c, lambda x: F.struct(x["key"].alias("key"), F.lit(side).alias("side"), x["position"].alias("position")))
+
+    def pairs(s: Column) -> Column:
+        first = F.filter(F.transform(s, lambda x, i: F.struct(x["key"].alias("key"), x["position"].alias("a"), F.get(s, i + 1).alias("next"))), lambda x: x["key"] == x["next"]["key"])
+        return F.sort_array(F.transform(first, lambda x: F.struct(x["a"].alias("a"), x["next"]["position"].alias("b"))))
+
+    in_second = lambda p: F.sort_array(F.transform(p, lambda x, i: F.struct(x["b"].alias("b"), i.alias("i"))))
+    following = lambda q: F.size(F.filter(q, lambda x, j: (j == 0) | (x["i"] == F.get(q, j - 1)["i"] + 1)))
+    common = let(let(let(F.sort_array(F.concat(sided(a, 0), sided(b, 1))), pairs), in_second), lambda q: F.struct(F.size(q).alias("paired"), following(q).alias("matched")))
+    share = lambda c: F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(c["matched"] / (F.size(a) + F.size(b) - c["paired"]))
+    return let(common, share)
 
 
-def written(hashes: Column) -> Column:
-    """A sketch as text: eight hex digits for each anchor."""
-    return F.array_join(F.transform(hashes, lambda h: F.lpad(F.lower(F.hex(h)), 8, "0")), "")
+def written(numbered: Column) -> Column:
+    """The ``PRINTED`` smallest different hashes of numbered anchors as text, eight hex digits each."""
+    hashes = F.transform(numbered, lambda x: F.shiftright(x["key"], OCCURRENCE_BITS))
+    return F.array_join(F.transform(F.slice(F.array_distinct(hashes), 1, PRINTED), lambda h: F.lpad(F.lower(F.hex(h)), 8, "0")), "")
 
 
 def spliced_with_next(docs: DataFrame) -> DataFrame:
-    """Each document with its sketch, that of the next document, and a text made of both.
+    """Each document with the text of the next one, and a text made of both.
 
-    Returns ``doc_id, n_chars, sketch, next_sketch, spliced``. The next document is the one with the
+    Returns ``doc_id, text, next_text, spliced``. The next document is the one with the
     next higher ``doc_id``, after the last the first. ``spliced`` is the text with its last half,
     rounded down, replaced by as many characters from the beginning of the next one, or by all it
     has. Null counts as empty. Rows that repeat a ``doc_id`` stay; as a next document, one of them counts.
 
-    Ids and lengths alone are put in order. Then every text is sent to its id, and from there the
-    beginning that is needed to the id before it.
+    Ids alone are put in order. Then every text is sent to its id, and from there to the id before it.
     """
     checkpoint_root(docs.sparkSession)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    order = number_in_order(texts.groupBy("doc_id").agg(F.max(F.length("text")).alias("n")), [F.col("doc_id")])
-    order = stored(order, "order")
+    order = stored(number_in_order(texts.select("doc_id").distinct(), [F.col("doc_id")]), "order")
     following = F.col("pos") % F.lit(order.count()) + 1
-    links = order.select(following.alias("pos"), F.col("doc_id").alias("before"), F.floor(F.col("n") / 2).cast("int").alias("wanted"))
-    links = order.select("doc_id", "pos").join(links, "pos").drop("pos")
-    placed = texts.withColumn("sketch", sketch(F.col("text"))).join(links, "doc_id")
-    given = placed.dropDuplicates(["doc_id"]).select(
-        F.col("before").alias("doc_id"), F.col("sketch").alias("next_sketch"), F.left("text", "wanted").alias("beginning")
-    )
+    links = order.select("doc_id", "pos").join(order.select(following.alias("pos"), F.col("doc_id").alias("before")), "pos").drop("pos")
+    placed = texts.join(links, "doc_id")
+    given = placed.dropDuplicates(["doc_id"]).select(F.col("before").alias("doc_id"), F.col("text").alias("next_text"))
     half = F.floor(F.length("text") / 2).cast("int")
-    spliced = F.concat(F.left("text", F.length("text") - half), F.left("beginning", half))
-    return placed.join(given, "doc_id").select("doc_id", F.length("text").cast("bigint").alias("n_chars"), "sketch", "next_sketch", spliced.alias("spliced"))
+    spliced = F.concat(F.left("text", F.length("text") - half), F.left("next_text", half))
+    return placed.join(given, "doc_id").select("doc_id", "text", "next_text", spliced.alias("spliced"))
