@@ -14,11 +14,6 @@ import corpus_pipeline
 from vulntrail.llm import byte_bpe, jobs, language_model, line_quality, mixing, near_copies, personal_data, severity, syncmers, text_rules, url_rules
 
 
-@pytest.fixture(scope="session")
-def tables(data_dir):
-    return str(data_dir / "sf0.01")
-
-
 def _labels(spark, tables, column):
     return {r.doc_id: r[column] for r in spark.read.parquet(f"{tables}/labels.parquet").collect()}
 

@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulntrail.llm import byte_bpe, language_model, line_quality, mixing, near_copies, personal_data, severity, syncmers, text_rules, url_rules
+from vulntrail.llm import byte_bpe, language_model, line_quality, mixing, near_copies, periodic_runs, personal_data, severity, syncmers, text_rules, top_scores, url_rules
 from vulntrail.llm.tables import TEXTS_AT_A_TIME, batch_rows, fold, read_table
+from vulntrail.llm.vectors import whole_vectors
 
 RANKS = "byte_bpe_50k.tiktoken"
 MODEL_FOLDS, MODEL_HELD_OUT = 7, 2
@@ -107,3 +108,39 @@ def toxicity_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = severity.fit_severity(docs, read_table(spark, tables_dir, "labels"))
     graded = docs.select("doc_id", severity.severity_column(model)(F.col("text").cast("binary")).alias("s")).select("doc_id", "s.*")
     return graded.withColumn("toxic", (F.col("grade") > 0).cast("int"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The periodic runs of each text (``doc_id, text``): their number, the longest, a digest of all, and one of the text without repeats."""
+    batch_rows(docs.sparkSession, TEXTS_AT_A_TIME)
+    found = docs.select("doc_id", periodic_runs.collapsed_runs("text").alias("t")).select("doc_id", "t.*")
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("shorter"))))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        (-F.col("longest.before")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.shorter")).alias("period"),
+        F.floor(1000 * F.col("longest.length") / -F.col("longest.shorter")).alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def best_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 vectors with the highest inner product with each twentieth vector, in steps of 1/64 for each component."""
+    vectors = whole_vectors(read_table(spark, tables_dir, "embeddings"), 64)
+    return top_scores.top_scores(vectors.filter("vec_id % 20 = 0"), vectors, 20)
+
+
+# What best_matches returns (DuckDB, tables registered as views under their names).
+BEST_MATCHES_SQL = """
+WITH v AS (
+  SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)) AS v FROM embeddings
+  WHERE embedding IS NOT NULL AND len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0),
+scored AS (
+  SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.v, c.v)::BIGINT AS score
+  FROM v q JOIN v c ON q.vec_id <> c.vec_id WHERE q.vec_id % 20 = 0)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scored QUALIFY rank <= 20"""
