@@ -190,18 +190,6 @@ def test_reachability_long_chain(spark, scratch):
     assert reachable_since(commits, tags, f"{scratch}/graph").count() == 200
 
 
-def test_bucketed_table_rewrites_only_named_buckets(spark, scratch):
-    from vulntrail.sources.versioned import BucketedVersionedTable
-
-    t = BucketedVersionedTable(spark, f"{scratch}/bt", "k long")
-    rows = spark.range(20).select(F.col("id").alias("k"), (F.col("id") % 4).cast("int").alias("bucket"))
-    t.replace(rows, [0, 1, 2, 3])
-    t.replace(rows.filter("bucket = 1").withColumn("k", F.col("k") + 100), [1])
-    got = sorted(r.k for r in t.read().collect())
-    assert got == sorted([k for k in range(20) if k % 4 != 1] + [k + 100 for k in range(20) if k % 4 == 1])
-    assert sorted(r.k for r in t.read([1]).collect()) == [k + 100 for k in range(20) if k % 4 == 1]
-
-
 def test_stream_batches_replay_without_change(spark, scratch):
     from vulntrail.streaming.sightings_stream import SightingsStream
 

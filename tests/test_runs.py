@@ -1,17 +1,22 @@
 """Runs that continue from what the last run stored, and text as git writes it."""
 
 import json
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from vulntrail.operators import mentions
+from vulntrail.operators.history import merge_history
 from vulntrail.operators.logs import file_init_dates_log
+from vulntrail.operators.mentions import changes_to_search, line_hits
+from vulntrail.operators.tags import checkpoint_positions, commits_since
 from vulntrail.plans import evidence, exports, incremental
+from vulntrail.plans.sightings import sightings_job
 from vulntrail.sources.exports import scan_sightings
 from vulntrail.sources.gitlog import parse_file_changes, scan_git_log
-from vulntrail.sources.tables import SIGHTINGS_SCHEMA
+from vulntrail.sources.mention_store import MentionStore
+from vulntrail.sources.tables import SCHEMAS, SIGHTINGS_SCHEMA, Tables
 from vulntrail.sources.versioned import VersionedTable
 
 
@@ -34,10 +39,58 @@ def test_second_tagging_run_lists_no_ids(spark, sf001, scratch):
     assert incremental.tag_first_mentions_run_job(spark, sf001, scratch).count() == 0
 
 
-def test_large_batches_list_the_same_ids_without_a_broadcast(spark, sf001, monkeypatch):
-    few = _rows(incremental.tag_first_mentions_job(spark, sf001))
-    monkeypatch.setattr(mentions, "FEW_COMMITS", 0)
-    assert few and _rows(incremental.tag_first_mentions_job(spark, sf001)) == few
+def test_small_and_large_batches_are_searched_alike(spark, sf001, capsys):
+    t = Tables(spark, sf001)
+    plans = []
+    for batch in (t.commits.limit(1), t.commits):
+        capsys.readouterr()
+        changes_to_search(t.file_changes, batch).explain()
+        plans.append(re.sub(r"#\d+L?|\[.*|plan_id=\d+", "", capsys.readouterr().out.split("BroadcastExchange")[0]))
+    assert plans[0] == plans[1] and "Exchange" not in plans[0] and "SortMergeJoin" not in plans[0]
+
+
+def test_each_export_file_is_searched_once(spark, sf001, scratch):
+    t = Tables(spark, sf001)
+    changes = f"{scratch}/file_changes"
+    half = F.xxhash64("hash") % 2 == 0
+    t.file_changes.filter(half).coalesce(1).write.parquet(changes)
+    read = lambda: spark.read.schema(SCHEMAS["file_changes"]).parquet(changes)
+    store = MentionStore(spark, f"{scratch}/mentions")
+    store.add_new_files(read(), t.commits)
+    first = store.read().count()
+    store.add_new_files(read(), t.commits)
+    assert store.read().count() == first > 0
+    t.file_changes.filter(~half).coalesce(1).write.mode("append").parquet(changes)
+    store.add_new_files(read(), t.commits)
+    assert {r.batch for r in store.read().select("batch").distinct().collect()} == {1, 2}
+    rows = lambda df: _rows(df.select("project_name", "hash", "reference", "fpath").distinct())
+    assert rows(store.read()) == rows(line_hits(t.file_changes))
+
+
+def test_a_batch_reads_only_later_mentions(spark, sf001, scratch, capsys):
+    t = Tables(spark, sf001)
+    store = MentionStore(spark, scratch)
+    store.add_new_files(t.file_changes, t.commits)
+    marks = checkpoint_positions(t.commits, t.repo_tags)
+    later = store.read(after=marks)
+    batch = commits_since(t.commits, t.repo_tags)
+    in_batch = lambda df: _rows(df.join(batch, ["project_name", "hash"], "left_semi"))
+    assert in_batch(later) == in_batch(store.read()) and 0 < later.count() < store.read().count()
+    capsys.readouterr()
+    later.explain()
+    assert "PushedFilters: [Or(" in capsys.readouterr().out
+
+
+def test_merging_does_not_shuffle_untouched_rows(spark, sf001, scratch, capsys):
+    sightings_job(spark, sf001).write.parquet(f"{scratch}/stored")
+    stored = spark.read.parquet(f"{scratch}/stored")
+    batch = stored.filter("reference < 'CVE-2012'").withColumn("branches", F.array(F.lit("new")))
+    merged = merge_history(stored, batch)
+    capsys.readouterr()
+    merged.explain()
+    untouched = capsys.readouterr().out.split("Union")[1].split("LeftAnti")[0]
+    assert "Exchange" not in untouched
+    assert merged.count() == stored.count() and merged.filter("branches = array('new')").count() == batch.count()
 
 
 # A commit record made up for the test, with paths as git writes them.
@@ -61,6 +114,23 @@ def test_init_dates_of_paths_with_spaces(spark):
     assert "my file.txt" in {r.path for r in file_init_dates_log(records).collect()}
 
 
+def test_log_text_is_not_moved(spark, scratch, capsys):
+    text = "\n".join(f"\x1e{i} {'x' * 60}" for i in range(5000))
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(f"{scratch}/proj")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        records = scan_git_log(spark, f"{scratch}/proj")
+        capsys.readouterr()
+        records.explain()
+        plan = capsys.readouterr().out
+        assert records.rdd.getNumPartitions() > 5
+        assert [r.ordinal - 1 for r in records.collect()] == [int(r.record.split()[0]) for r in records.collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert "Exchange" not in plan.split("BroadcastExchange")[0] and "Checkpoint" not in plan and "ExistingRDD" not in plan
+
+
 def test_empty_records_take_no_number(spark, scratch):
     text = "\n".join("\x1e" + r for r in ("one", "", "two", "", "", "three"))
     spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(f"{scratch}/proj")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _RANK = "__rank"
+KEY_PARTS = 1 << 18
 
 
 def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -21,5 +22,17 @@ def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return df.withColumn(_RANK, F.row_number().over(w)).filter(F.col(_RANK) == 1).drop(_RANK)
 
 
+def near_keys_of(df: DataFrame, others: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """Rows of ``df`` that may share their ``keys`` with a row of ``others``, found without a shuffle of ``df``.
+
+    With ``how="left_anti"``, the other rows, which surely share them with none. Keys are hashed to one of
+    ``KEY_PARTS`` numbers. Those of ``others`` are broadcast, a few megabytes however many rows there are. Some rows with
+    other keys have the same number, so a join on the keys themselves has to follow.
+    """
+    part = F.pmod(F.xxhash64(*keys), F.lit(KEY_PARTS)).cast("int")
+    taken = others.select(part.alias("__part")).distinct()
+    return df.join(F.broadcast(taken), part == F.col("__part"), how)
+
+
 def empty_strings() -> Column:
     return F.array().cast("array<string>")

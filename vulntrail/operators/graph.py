@@ -32,6 +32,30 @@ def _stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def connected_components(edges: DataFrame, work_dir: str) -> DataFrame:
+    """The smallest node that each node of ``edges`` (``a, b``, of any type with an order) can reach: ``node, component``.
+
+    Rounds of joins link a node's larger neighbours to its smallest one, then its smaller ones, until a round
+    changes nothing; the links are stars by then. The smallest neighbour comes from an aggregate that
+    combines before the shuffle, so no node's neighbours meet in one task. Nodes without edges aren't returned.
+    """
+    turned = lambda df: df.select(F.col("b").alias("a"), F.col("a").alias("b"))
+    links = edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    links, rounds = _stored(links, f"{work_dir}/links-0"), 0
+    while True:
+        rounds += 1
+        both = links.unionByName(turned(links))
+        large = both.filter("b > a").join(both.groupBy("a").agg(F.min("b").alias("least")), "a")
+        large = large.select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("least"))
+        small = large.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
+        new = _stored(small.filter("a <> b").distinct(), f"{work_dir}/links-{rounds}")
+        if new.count() == links.count() and new.join(links, ["a", "b"], "left_anti").isEmpty():
+            centres = new.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+            return new.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(centres)
+        links = new
+
+
 def max_descendant(nodes: DataFrame, edges: DataFrame, work_dir: str) -> DataFrame:
     """For each node, the ``(seq, hash)`` struct of its descendant with the largest ``seq``.
 

@@ -21,13 +21,13 @@ from vulntrail.operators.commits import (
     dedup_commits,
     flatten_commits,
 )
+from vulntrail.operators.common import near_keys_of
 from vulntrail.sources.tables import SIGHTINGS_COLUMNS
 
 MESSAGE_LOCATION = "COMMIT_MSG"
-FEW_COMMITS = 500_000  # commit keys that are broadcast at most, about 100 MB
 
 
-def _message_hits(commits: DataFrame) -> DataFrame:
+def message_hits(commits: DataFrame) -> DataFrame:
     """Canonical ids in each (already deduplicated) commit's whole message; may repeat."""
     raw = commits.select(*COMMIT_KEY, F.explode(raw_matches("msg")).alias("raw"))
     return raw.select(
@@ -35,7 +35,7 @@ def _message_hits(commits: DataFrame) -> DataFrame:
     )
 
 
-def _added_line_hits(file_changes: DataFrame) -> DataFrame:
+def line_hits(file_changes: DataFrame) -> DataFrame:
     """Canonical ids in each added line, located at the change's new path; may repeat."""
     lines = file_changes.select(*COMMIT_KEY, F.col("new_path").alias("fpath"), F.explode("added").alias("line"))
     raw = lines.select(*COMMIT_KEY, "fpath", F.explode(raw_matches("line.text")).alias("raw"))
@@ -43,21 +43,13 @@ def _added_line_hits(file_changes: DataFrame) -> DataFrame:
 
 
 def changes_to_search(file_changes: DataFrame, commits: DataFrame) -> DataFrame:
-    """The file changes in which to look for mentions of ``commits``; patch text isn't shuffled.
-
-    Up to ``FEW_COMMITS`` commit keys are counted and broadcast, so only changes of these commits
-    are searched. For more commits all changes are, and the joins that follow drop the mentions of
-    other commits.
-    """
-    keys = commits.select(*COMMIT_KEY).distinct()
-    if keys.count() > FEW_COMMITS:
-        return file_changes
-    return file_changes.join(F.broadcast(keys), COMMIT_KEY, "left_semi")
+    """The file changes of ``commits`` and a few others, for a search of one batch; patch text isn't shuffled."""
+    return near_keys_of(file_changes, commits, COMMIT_KEY)
 
 
 def message_mentions(commits: DataFrame) -> DataFrame:
     """One row per distinct (commit, id) found in the message; a match may span lines."""
-    return _message_hits(dedup_commits(commits)).distinct()
+    return message_hits(dedup_commits(commits)).distinct()
 
 
 def added_line_mentions(commits: DataFrame, file_changes: DataFrame) -> DataFrame:
@@ -66,7 +58,7 @@ def added_line_mentions(commits: DataFrame, file_changes: DataFrame) -> DataFram
     Changes whose commit is missing from ``commits`` are ignored (semi-join on the commit key,
     after the mentions have been reduced to narrow rows).
     """
-    hits = _added_line_hits(file_changes).distinct()
+    hits = line_hits(file_changes).distinct()
     keys = commits.select(*COMMIT_KEY).distinct()
     return hits.join(keys, COMMIT_KEY, "left_semi")
 
@@ -74,7 +66,7 @@ def added_line_mentions(commits: DataFrame, file_changes: DataFrame) -> DataFram
 def commit_mentions(commits: DataFrame, file_changes: DataFrame) -> DataFrame:
     """Distinct ids and locations of each commit: message and added-line mentions together."""
     unique = dedup_commits(commits)
-    hits = _message_hits(unique).unionByName(_added_line_hits(file_changes)).distinct()
+    hits = message_hits(unique).unionByName(line_hits(file_changes)).distinct()
     return hits.join(unique.select(*COMMIT_KEY), COMMIT_KEY, "left_semi")
 
 
@@ -84,19 +76,19 @@ def _message_rows(flat: DataFrame) -> DataFrame:
     return flat.withColumn("reference", F.explode(ids)).withColumn("fpath", F.lit(MESSAGE_LOCATION))
 
 
-def _line_rows(flat: DataFrame, file_changes: DataFrame) -> DataFrame:
-    """Distinct added-line mentions joined to their commit's fields; orphan changes drop out.
+def _line_rows(flat: DataFrame, found: DataFrame) -> DataFrame:
+    """Distinct mentions in added lines joined to their commit's fields; orphan changes drop out.
 
     A changed file literally named like the message location, mentioning an id the message also
     has, would repeat that message row; the per-row check after the join removes it.
     """
-    hits = _added_line_hits(file_changes).distinct()
+    hits = found.select(*COMMIT_KEY, "reference", "fpath").distinct()
     joined = hits.join(flat, COMMIT_KEY, "inner")
     repeats_message = (F.col("fpath") == MESSAGE_LOCATION) & F.array_contains(extract_ids("msg"), F.col("reference"))
     return joined.filter(~F.coalesce(repeats_message, F.lit(False)))
 
 
-def _sightings_from(flat: DataFrame, file_changes: DataFrame) -> DataFrame:
+def _sightings_from(flat: DataFrame, found: DataFrame) -> DataFrame:
     """Message rows and line rows over one frame of flattened commits.
 
     Both sides read the same deduplicated commits, so Spark shuffles the commit table once; the
@@ -106,13 +98,13 @@ def _sightings_from(flat: DataFrame, file_changes: DataFrame) -> DataFrame:
     # The join below implies non-null keys on its commit side; stating it for both sides keeps the
     # two commit subplans identical, so adaptive execution reuses one shuffle of the commits.
     flat = flat.filter(F.col("project_name").isNotNull() & F.col("hash").isNotNull())
-    return _message_rows(flat).select(*cols).unionByName(_line_rows(flat, file_changes).select(*cols))
+    return _message_rows(flat).select(*cols).unionByName(_line_rows(flat, found).select(*cols))
 
 
 def build_sightings(commits: DataFrame, file_changes: DataFrame, sources: DataFrame) -> DataFrame:
     """Commit fields attached to each distinct id and location; commits without ids drop out."""
     flat = flatten_commits(commits, sources).drop("commit_seq")
-    return _sightings_from(flat, file_changes)
+    return _sightings_from(flat, line_hits(file_changes))
 
 
 def mine_sightings(
@@ -121,10 +113,15 @@ def mine_sightings(
     branch_commits: DataFrame,
     sources: DataFrame,
 ) -> DataFrame:
-    """The sightings table: one row per commit, id and location with commit, branch and repo fields.
+    """The sightings table: one row per commit, id and location with commit, branch and repo fields."""
+    return sightings_of(commits, line_hits(file_changes), branch_commits, sources)
+
+
+def sightings_of(commits: DataFrame, found: DataFrame, branch_commits: DataFrame, sources: DataFrame) -> DataFrame:
+    """The sightings of ``commits`` from their messages and what was ``found`` in added lines (rows of ``line_hits``).
 
     Branch membership is attached to the deduplicated commits first (both keyed on the commit), so
     the message rows and the line rows come from one commit frame with one shuffle of commits.
     """
     flat = attach_branches(flatten_commits(commits, sources).drop("commit_seq"), branch_membership(branch_commits))
-    return _sightings_from(flat, file_changes).select(*SIGHTINGS_COLUMNS)
+    return _sightings_from(flat, found).select(*SIGHTINGS_COLUMNS)

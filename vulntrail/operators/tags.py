@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from vulntrail.operators.commits import COMMIT_KEY, commit_keys, dedup_commits
 from vulntrail.operators.common import first_per_group
 from vulntrail.operators.firsts import mentioned_commits
-from vulntrail.operators.mentions import changes_to_search
 
 LAST_RUN = "last_run"
 SIMPLE_DRILLER = "simple_driller"
@@ -62,16 +61,16 @@ def new_references(mentions: DataFrame, repo_tags: DataFrame) -> DataFrame:
 
 
 def tag_first_mentions(
-    commits: DataFrame, file_changes: DataFrame, repo_tags: DataFrame, name: str = SIMPLE_DRILLER
+    commits: DataFrame, found: DataFrame, repo_tags: DataFrame, name: str = SIMPLE_DRILLER
 ) -> DataFrame:
     """New ids after the ``name`` checkpoint and the batch commit that first mentions each.
 
-    The batch is the commits after the checkpoint (or all); an id is new when no tag of the
+    ``found`` holds the mentions in added lines, of the batch at least. The batch is the commits after the checkpoint (or all); an id is new when no tag of the
     project has exactly its name; the first mention is the smallest ``commit_seq``.
     """
     batch = commits_since(commits, repo_tags, name)
     unique = restrict_to(dedup_commits(commits), batch)
-    m = mentioned_commits(unique, changes_to_search(file_changes, batch), "commit_seq")
+    m = mentioned_commits(unique, found, "commit_seq")
     tags = unique_tags(repo_tags).select("project_name", F.col("tag_name").alias("reference"))
     fresh = m.join(tags, ["project_name", "reference"], "left_anti")
     first = first_per_group(fresh, ["project_name", "reference"], [F.col("commit_seq").asc(), F.col("hash").asc()])

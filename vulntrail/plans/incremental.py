@@ -6,6 +6,7 @@ written last, so a run that stops before moving them replays into the same resul
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +15,10 @@ from vulntrail.operators.commits import dedup_commits
 from vulntrail.operators.common import first_per_group
 from vulntrail.operators.firsts import first_by_author_date, mentioned_commits
 from vulntrail.operators.history import merge_history
-from vulntrail.operators.mentions import changes_to_search, commit_mentions, mine_sightings
+from vulntrail.operators.mentions import changes_to_search, commit_mentions, line_hits, sightings_of
 from vulntrail.session import new_run_dir
 from vulntrail.sources.exports import write_csv, write_json_records
+from vulntrail.sources.mention_store import MentionStore
 from vulntrail.sources.tables import SIGHTINGS_COLUMNS, SIGHTINGS_SCHEMA, Tables
 from vulntrail.sources.versioned import VersionedTable
 
@@ -31,10 +33,20 @@ def export_order() -> list:
     ]
 
 
-def _sightings_over(t: Tables, commits: DataFrame, narrow_changes: bool = False) -> DataFrame:
-    """Sightings of ``commits``; with ``narrow_changes``, for a batch, only its own changes are searched."""
-    changes = changes_to_search(t.file_changes, commits) if narrow_changes else t.file_changes
-    return mine_sightings(commits, changes, t.branch_commits, t.repo_sources)
+def known_mentions(t: Tables, state_dir: str) -> MentionStore:
+    """The ids in added lines, as runs store them. Export files that none has searched yet are searched now."""
+    store = MentionStore(t.spark, f"{state_dir}/mentions")
+    store.add_new_files(t.file_changes, t.commits)
+    return store
+
+
+def _sightings_over(t: Tables, commits: DataFrame, found: DataFrame) -> DataFrame:
+    return sightings_of(commits, found, t.branch_commits, t.repo_sources)
+
+
+def _batch_lines(t: Tables, batch: DataFrame) -> DataFrame:
+    """The ids in added lines of one batch, for jobs that keep no state."""
+    return line_hits(changes_to_search(t.file_changes, batch))
 
 
 def winners_from_sightings(sightings: DataFrame) -> DataFrame:
@@ -47,10 +59,11 @@ def winners_from_sightings(sightings: DataFrame) -> DataFrame:
 
 
 def export_sightings(sightings: DataFrame, out_dir: str) -> None:
-    """JSON and CSV exports ordered by author date, then reference; sorting happens only here."""
-    ordered = sightings.orderBy(*export_order())
+    """JSON and CSV exports ordered by author date, then reference; the rows are sorted once for both."""
+    ordered = sightings.orderBy(*export_order()).persist(StorageLevel.DISK_ONLY)
     write_json_records(ordered, f"{out_dir}/json")
     write_csv(ordered, f"{out_dir}/csv")
+    ordered.unpersist()
 
 
 TAGS_SCHEMA = "project_name string, tag_name string, hash string, source string"
@@ -82,7 +95,7 @@ def run_mining(spark: SparkSession, root: str, state_dir: str) -> DataFrame:
     t = Tables(spark, root)
     tags = known_tags(t, state_dir)
     table = VersionedTable(spark, f"{state_dir}/sightings")
-    table.write(mine_sightings(t.commits, t.file_changes, t.branch_commits, t.repo_sources))
+    table.write(_sightings_over(t, t.commits, known_mentions(t, state_dir).read()))
     written = table.read(SIGHTINGS_SCHEMA)
     _finish_run(t, state_dir, table, winners_from_sightings(written), tag_ops.commits_since(t.commits, tags, tag_ops.LAST_RUN), tags)
     return written
@@ -105,7 +118,8 @@ def run_incremental(
     if table.exists() and stored_tags(spark, state_dir).exists() and batch.isEmpty():
         return table.read(SIGHTINGS_SCHEMA)
     mined = VersionedTable(spark, f"{state_dir}/batches")
-    mined.write(_sightings_over(t, tag_ops.restrict_to(t.commits, batch), narrow_changes=True))
+    found = known_mentions(t, state_dir).read(after=tag_ops.checkpoint_positions(t.commits, tags, tag_ops.LAST_RUN))
+    mined.write(_sightings_over(t, tag_ops.restrict_to(t.commits, batch), found))
     new = mined.read(SIGHTINGS_SCHEMA)
     stored = table.read(SIGHTINGS_SCHEMA) if table.exists() else spark.createDataFrame([], SIGHTINGS_SCHEMA)
     table.write(merge_history(stored, new))
@@ -132,7 +146,7 @@ def mine_sightings_incremental_job(spark: SparkSession, root: str, state_dir: st
     if not table.exists():
         batch = tag_ops.commits_since(t.commits, t.repo_tags, tag_ops.LAST_RUN)
         earlier = t.commits.join(batch.select("project_name", "hash"), ["project_name", "hash"], "left_anti")
-        table.write(_sightings_over(t, earlier))
+        table.write(_sightings_over(t, earlier, known_mentions(t, state).read()))
     return run_incremental(spark, root, state, table)
 
 
@@ -148,11 +162,13 @@ def merge_history_job(spark: SparkSession, root: str, state_dir: str | None = No
     version and becomes current only after that write; the merged table is returned from it.
     """
     t = Tables(spark, root)
-    table = VersionedTable(spark, f"{state_dir or new_run_dir(spark, 'merge_history')}/sightings")
-    history = _sightings_over(t, t.commits).withColumn("branches", F.array().cast("array<string>"))
+    state = state_dir or new_run_dir(spark, "merge_history")
+    table, mentions = VersionedTable(spark, f"{state}/sightings"), known_mentions(t, state)
+    history = _sightings_over(t, t.commits, mentions.read()).withColumn("branches", F.array().cast("array<string>"))
     table.write(history.select(*SIGHTINGS_COLUMNS))
     batch = tag_ops.commits_since(t.commits, t.repo_tags, tag_ops.LAST_RUN)
-    new = _sightings_over(t, tag_ops.restrict_to(t.commits, batch), narrow_changes=True)
+    found = mentions.read(after=tag_ops.checkpoint_positions(t.commits, t.repo_tags, tag_ops.LAST_RUN))
+    new = _sightings_over(t, tag_ops.restrict_to(t.commits, batch), found)
     table.write(merge_history(table.read(SIGHTINGS_SCHEMA), new).select(*SIGHTINGS_COLUMNS))
     return table.read(SIGHTINGS_SCHEMA)
 
@@ -172,7 +188,8 @@ def new_references_job(spark: SparkSession, root: str) -> DataFrame:
 def tag_first_mentions_job(spark: SparkSession, root: str) -> DataFrame:
     """New ids after each ``simple_driller`` checkpoint and their first commit in history order."""
     t = Tables(spark, root)
-    return tag_ops.tag_first_mentions(t.commits, t.file_changes, t.repo_tags, tag_ops.SIMPLE_DRILLER)
+    batch = tag_ops.commits_since(t.commits, t.repo_tags, tag_ops.SIMPLE_DRILLER)
+    return tag_ops.tag_first_mentions(t.commits, _batch_lines(t, batch), t.repo_tags, tag_ops.SIMPLE_DRILLER)
 
 
 def run_tagging(spark: SparkSession, root: str, state_dir: str) -> DataFrame:
@@ -184,7 +201,8 @@ def run_tagging(spark: SparkSession, root: str, state_dir: str) -> DataFrame:
     t = Tables(spark, root)
     tags = known_tags(t, state_dir)
     listed = VersionedTable(spark, f"{state_dir}/new_ids")
-    listed.write(tag_ops.tag_first_mentions(t.commits, t.file_changes, tags, tag_ops.SIMPLE_DRILLER))
+    found = known_mentions(t, state_dir).read(after=tag_ops.checkpoint_positions(t.commits, tags, tag_ops.SIMPLE_DRILLER))
+    listed.write(tag_ops.tag_first_mentions(t.commits, found, tags, tag_ops.SIMPLE_DRILLER))
     batch = tag_ops.commits_since(t.commits, tags, tag_ops.SIMPLE_DRILLER)
     merged = tag_ops.upsert_tags(listed.read(), tags, "keep")
     stored_tags(spark, state_dir).write(tag_ops.moved_checkpoint(merged, batch, tag_ops.SIMPLE_DRILLER))
@@ -200,8 +218,7 @@ def commit_novelty_job(spark: SparkSession, root: str) -> DataFrame:
     """Every commit of the tagging batch with the ids it introduced."""
     t = Tables(spark, root)
     batch = tag_ops.commits_since(t.commits, t.repo_tags, tag_ops.SIMPLE_DRILLER)
-    firsts = tag_ops.tag_first_mentions(t.commits, t.file_changes, t.repo_tags, tag_ops.SIMPLE_DRILLER)
-    return tag_ops.commit_novelty(batch, firsts)
+    return tag_ops.commit_novelty(batch, tag_first_mentions_job(spark, root))
 
 
 def first_seen_tags_job(spark: SparkSession, root: str) -> DataFrame:
@@ -214,7 +231,7 @@ def first_seen_tags_job(spark: SparkSession, root: str) -> DataFrame:
 def _batch_winners(t: Tables) -> DataFrame:
     batch = tag_ops.commits_since(t.commits, t.repo_tags, tag_ops.LAST_RUN)
     unique = tag_ops.restrict_to(dedup_commits(t.commits), batch)
-    m = mentioned_commits(unique, changes_to_search(t.file_changes, batch), "author_date")
+    m = mentioned_commits(unique, _batch_lines(t, batch), "author_date")
     return first_per_group(
         m, ["project_name", "reference"], [F.col("author_date").asc_nulls_last(), F.col("hash").asc()]
     )

@@ -70,63 +70,3 @@ class VersionedTable:
         )
         entry.coalesce(1).write.mode("append").parquet(self.manifest)
         return path
-
-
-BUCKET_MANIFEST_SCHEMA = "version bigint, bucket int, path string, written_at timestamp"
-
-
-class BucketedVersionedTable:
-    """A table split into hash buckets where each write replaces only the buckets it names.
-
-    Rows carry an int ``bucket`` column. A write stores the given rows as a new version folder
-    partitioned by bucket, then appends one manifest row per replaced bucket. Readers take, for
-    each bucket, the newest version that replaced it, so untouched buckets are never rewritten.
-    The manifest has one row per (version, bucket) and is read through Spark; only the list of
-    live (version, buckets) pairs, at most one per bucket, reaches the driver.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, schema: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.manifest = f"{self.root}/_manifest"
-
-    def _entries(self):
-        try:
-            m = self.spark.read.schema(BUCKET_MANIFEST_SCHEMA).parquet(self.manifest)
-        except AnalysisException:
-            return []
-        live = m.groupBy("bucket").agg(F.max_by("path", "version").alias("path"), F.max("version").alias("version"))
-        return live.collect()
-
-    def _version(self) -> int:
-        entries = self._entries()
-        return max((e.version for e in entries), default=0)
-
-    def read(self, buckets: list[int] | None = None) -> DataFrame:
-        """Current rows, optionally of some buckets only (pruned to those partitions)."""
-        wanted = None if buckets is None else set(buckets)
-        by_path: dict[str, list[int]] = {}
-        for e in self._entries():
-            if wanted is None or e.bucket in wanted:
-                by_path.setdefault(e.path, []).append(e.bucket)
-        frames = [
-            self.spark.read.schema(f"{self.schema}, bucket int").parquet(path).filter(F.col("bucket").isin(b))
-            for path, b in sorted(by_path.items())
-        ]
-        if not frames:
-            return self.spark.createDataFrame([], f"{self.schema}, bucket int")
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
-
-    def replace(self, df: DataFrame, buckets: list[int]) -> str:
-        """Write ``df`` (rows of ``buckets`` only) as the new content of those buckets."""
-        version = self._version() + 1
-        path = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:8]}"
-        df.filter(F.col("bucket").isin(buckets)).write.mode("errorifexists").partitionBy("bucket").parquet(path)
-        now = dt.datetime.now(dt.timezone.utc)
-        rows = [(version, int(b), path, now) for b in sorted(buckets)]
-        self.spark.createDataFrame(rows, BUCKET_MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest)
-        return path

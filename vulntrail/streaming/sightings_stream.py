@@ -4,29 +4,32 @@ Both exports are read as file streams and unioned into one stream of envelopes,
 one checkpoint tracks which files were processed; a restart from that checkpoint processes only
 new files. Each micro-batch (``foreachBatch``):
 
-1. appends its commits and changes to two stores, partitioned by a hash bucket of the commit key;
-2. recomputes the sightings of the commits it touched from the stores (a commit's changes may
-   arrive in a later file than the commit, and changes of commits not seen yet wait in the store);
-3. merges them into the sightings table in place of those commits' earlier rows; the table is
-   bucketed by the same hash, and only the touched buckets are written as a new version;
+1. appends its commits to a store, and the ids that its changes mention to another; patch text is
+   searched here, once, and isn't kept;
+2. works out the sightings of the commits it touched from both stores (a commit's changes may arrive in
+   a later file than the commit, and mentions of commits not seen yet wait in the store);
+3. appends them to the sightings under the batch's number; readers take each commit's newest batch, so
+   nothing is rewritten;
 4. then advances each project's ``last_run`` checkpoint.
 
-Replaying a batch appends the same rows again; exact repeated rows count once downstream and the
-merge is idempotent, so the table does not change.
+Replaying a batch appends the same rows again under the same number. They count once, so the table
+does not change.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vulntrail.operators.history import merge_history
-from vulntrail.operators.mentions import mine_sightings
-from vulntrail.sources.tables import SCHEMAS, SIGHTINGS_SCHEMA
-from vulntrail.sources.versioned import BucketedVersionedTable, VersionedTable
+from vulntrail.operators.commits import COMMIT_KEY
+from vulntrail.operators.common import near_keys_of
+from vulntrail.operators.mentions import sightings_of
+from vulntrail.sources.mention_store import MentionStore
+from vulntrail.sources.tables import SCHEMAS, SIGHTINGS_COLUMNS, SIGHTINGS_SCHEMA
+from vulntrail.sources.versioned import VersionedTable
 
-_KEY = ["project_name", "hash"]
+CHECKPOINT_SCHEMA = "project_name string, hash string, commit_seq bigint"
 
 
 def _envelopes(spark: SparkSession, commits_dir: str, changes_dir: str, files_per_trigger: int | None) -> DataFrame:
@@ -53,54 +56,41 @@ def _ddl_struct(ddl: str) -> str:
 
 
 class SightingsStream:
-    """State of the streaming job under ``state_dir`` and the static tables it joins with.
+    """State of the streaming job under ``state_dir`` and the static tables it joins with."""
 
-    ``buckets`` is how many parts the stored tables have; larger histories need more. It counts
-    when the state is new and is stored there, so later runs keep it.
-    """
-
-    def __init__(self, spark: SparkSession, state_dir: str, branch_commits: DataFrame, sources: DataFrame, buckets: int = 64):
+    def __init__(self, spark: SparkSession, state_dir: str, branch_commits: DataFrame, sources: DataFrame):
         self.spark = spark
-        self.state_dir = state_dir.rstrip("/")
+        state = state_dir.rstrip("/")
         self.branch_commits = branch_commits
         self.sources = sources
-        self.commit_store = f"{self.state_dir}/store/commits"
-        self.change_store = f"{self.state_dir}/store/file_changes"
-        self.sightings = BucketedVersionedTable(spark, f"{self.state_dir}/sightings", SIGHTINGS_SCHEMA)
-        self.checkpoints = VersionedTable(spark, f"{self.state_dir}/checkpoints")
-        settings = VersionedTable(spark, f"{self.state_dir}/settings")
-        if not settings.exists():
-            settings.write(spark.createDataFrame([(buckets,)], "buckets int"))
-        self.buckets = settings.read("buckets int").first().buckets
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*_KEY), F.lit(self.buckets)).cast("int")
-
-    def _stored(self, path: str, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name] + ", bucket int").parquet(path)
+        self.commits, self.sightings = f"{state}/commits", f"{state}/sightings"
+        self.mentions = MentionStore(spark, f"{state}/mentions")
+        self.checkpoints = VersionedTable(spark, f"{state}/checkpoints")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        commits = batch.filter(F.col("kind") == "commit").select("commit.*").withColumn("bucket", self._bucket())
-        changes = batch.filter(F.col("kind") == "change").select("change.*").withColumn("bucket", self._bucket())
-        commits.write.mode("append").partitionBy("bucket").parquet(self.commit_store)
-        changes.write.mode("append").partitionBy("bucket").parquet(self.change_store)
-        touched = commits.select(*_KEY, "bucket").unionByName(changes.select(*_KEY, "bucket")).distinct()
-        touched = touched.checkpoint(eager=True)
-        if touched.limit(1).count() == 0:
-            return
-        stored_commits = self._stored(self.commit_store, "commits")
-        stored_changes = self._stored(self.change_store, "file_changes")
-        keys = ["bucket", *_KEY]
-        affected_commits = stored_commits.join(touched, keys, "left_semi").drop("bucket")
-        affected_changes = stored_changes.join(touched, keys, "left_semi").drop("bucket")
-        fresh = mine_sightings(affected_commits, affected_changes, self.branch_commits, self.sources)
-        buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
-        stored = self.sightings.read(buckets).drop("bucket")
-        kept = stored.join(touched.drop("bucket"), _KEY, "left_anti")
-        merged = merge_history(kept, fresh).withColumn("bucket", self._bucket())
-        self.sightings.replace(merged, buckets)
-        newest = stored_commits.groupBy("project_name").agg(F.max_by("hash", "commit_seq").alias("hash"))
-        self.checkpoints.write(newest)
+        number = F.lit(batch_id).cast("bigint").alias("batch")
+        arrived = batch.filter(F.col("kind") == "commit").select("commit.*", number)
+        arrived.write.mode("append").partitionBy("batch").parquet(self.commits)
+        commits = self.spark.read.schema(f"{SCHEMAS['commits']}, batch bigint").parquet(self.commits)
+        self.mentions.add(batch.filter(F.col("kind") == "change").select("change.*"), commits, batch_id)
+        mentions = self.mentions.read()
+
+        of_batch = F.col("batch") == batch_id
+        touched = commits.filter(of_batch).select(*COMMIT_KEY).unionByName(mentions.filter(of_batch).select(*COMMIT_KEY)).distinct()
+        known, found = (near_keys_of(df.drop("batch"), touched, COMMIT_KEY).join(touched, COMMIT_KEY, "left_semi") for df in (commits, mentions))
+        fresh = sightings_of(known, found, self.branch_commits, self.sources)
+        # A row without an id marks each touched commit, also one that no longer has any.
+        rows = fresh.unionByName(touched, allowMissingColumns=True).select(*SIGHTINGS_COLUMNS, number)
+        rows.write.mode("append").partitionBy("batch").parquet(self.sightings)
+        self._advance(commits.filter(of_batch))
+
+    def _advance(self, arrived: DataFrame) -> None:
+        """Move each project's checkpoint to its newest commit so far."""
+        newest = arrived.select("project_name", "hash", "commit_seq")
+        if self.checkpoints.exists():
+            newest = newest.unionByName(self.checkpoints.read(CHECKPOINT_SCHEMA))
+        last = newest.groupBy("project_name").agg(F.max_by("hash", "commit_seq").alias("hash"), F.max("commit_seq").alias("commit_seq"))
+        self.checkpoints.write(last)
 
     def run(
         self,
@@ -120,4 +110,8 @@ class SightingsStream:
         query.awaitTermination()
 
     def current(self) -> DataFrame:
-        return self.sightings.read().drop("bucket")
+        """The sightings table: for each commit, what its newest batch found."""
+        stored = self.spark.read.schema(f"{SIGHTINGS_SCHEMA}, batch bigint").parquet(self.sightings)
+        newest = stored.groupBy(*COMMIT_KEY).agg(F.max("batch").alias("batch"))
+        rows = stored.filter("reference is not null").join(newest, [*COMMIT_KEY, "batch"], "left_semi").drop("batch")
+        return rows.dropDuplicates([*COMMIT_KEY, "reference", "fpath"])
