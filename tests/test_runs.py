@@ -16,8 +16,7 @@ from vulntrail.plans.sightings import sightings_job
 from vulntrail.sources.exports import scan_sightings
 from vulntrail.sources.gitlog import parse_file_changes, scan_git_log
 from vulntrail.sources.mention_store import MentionStore
-from vulntrail.sources.tables import SCHEMAS, SIGHTINGS_SCHEMA, Tables
-from vulntrail.sources.versioned import VersionedTable
+from vulntrail.sources.tables import SCHEMAS, SIGHTINGS_COLUMNS, SIGHTINGS_SCHEMA, Tables
 
 
 def _rows(df):
@@ -154,17 +153,27 @@ def test_consumer_csv_files(spark, sf001, scratch):
 
 
 def test_published_exports_of_each_base_name(spark, sf001, scratch):
+    Path(scratch, "other.json").mkdir()
     first = exports.publish_repository_exports_job(spark, sf001, scratch).collect()
     assert sum(r.rows for r in first) == incremental.mine_sightings_job(spark, sf001).count()
+    old = {p: sorted(x.name for x in p.iterdir()) for p in Path(scratch).glob("*.json")}
     assert _rows(exports.publish_repository_exports_job(spark, sf001, scratch)) == sorted(map(str, first))
-    (path,) = {r.path for r in VersionedTable(spark, f"{scratch}/published").read().collect()}
+    assert {p.name for p in old} == {"other.json"} | {f"{r.outfile_basename}.json" for r in first}
     for r in first:
-        files = sorted(Path(path, "json", f"outfile_basename={r.outfile_basename}").glob("part-*"))
-        records = [json.loads(line) for f in files for line in f.read_text().split("\n") if line]
+        folder = Path(scratch, f"{r.outfile_basename}.json")
+        assert sorted(x.name for x in folder.iterdir()) != old[folder]
+        records = [json.loads(line) for f in sorted(folder.glob("part-*")) for line in f.read_text().split("\n") if line]
         dates = [x["author_date"] or "~" for x in records]
         assert (len(records), sorted({x["project_name"] for x in records}), dates) == (r.rows, r.projects, sorted(dates))
-    text = spark.read.options(header=True, multiLine=True, escape='"').csv(f"{path}/csv")
-    assert text.count() == sum(r.rows for r in first)
+        text = spark.read.options(header=True, multiLine=True, escape='"').csv(f"{scratch}/{r.outfile_basename}.csv")
+        assert text.count() == r.rows and set(text.columns) == set(SIGHTINGS_COLUMNS)
+
+
+def test_lists_in_script_text(spark):
+    # Strings made up for the test.
+    items = ["a", "it's", 'say "it\'s"', "back\\slash\n\r\t", "\x1b[0m\x7f\x00\x85", "é 漢", ""]
+    df = spark.createDataFrame([(items,), ([],)], "items array<string>")
+    assert [r[0] for r in df.select(exports._python_list(F.col("items"))).collect()] == [repr(items), "[]"]
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])

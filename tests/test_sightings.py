@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import history as H
+from vulntrail.operators.mentions import line_hits
 from vulntrail.operators import firsts, mentions, report, tags
 from vulntrail.operators.files import file_init_dates
 from vulntrail.plans import sightings as jobs
@@ -94,7 +95,7 @@ def test_second_run_after_checkpoint(spark, small):
 def test_commit_novelty(spark, small):
     t = H.tags_df(spark)
     batch = tags.commits_since(small["commits"], t, tags.SIMPLE_DRILLER)
-    novel = tags.commit_novelty(batch, tags.tag_first_mentions(small["commits"], small["changes"], t))
+    novel = tags.commit_novelty(batch, tags.tag_first_mentions(small["commits"], line_hits(small["changes"]), t))
     counts = {r.hash: r.n_new for r in novel.collect()}
     assert counts == {"a1": 1, "a2": 1, "a3": 0, "a4": 1, "b1": 1}
 

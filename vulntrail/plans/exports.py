@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,8 +19,8 @@ from vulntrail.plans.incremental import export_order
 from vulntrail.plans.sightings import _sightings
 from vulntrail.session import new_run_dir
 from vulntrail.sources.exports import read_csv, read_json_records, write_csv, write_json_records
+from vulntrail.sources.folders import folders_in, put_in_place
 from vulntrail.sources.tables import SIGHTINGS_COLUMNS, SIGHTINGS_SCHEMA, Tables
-from vulntrail.sources.versioned import VersionedTable
 
 
 def order_sightings_export_job(spark: SparkSession, root: str) -> DataFrame:
@@ -59,48 +60,53 @@ def first_sighting_report_export_job(spark: SparkSession, root: str, out_dir: st
     return _write_report(spark, root, out_dir or new_run_dir(spark, "first_sighting_report"))
 
 
-PUBLISHED_SCHEMA = "outfile_basename string, projects array<string>, rows bigint, ids bigint, path string"
-
-
 def publish_repository_exports_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Write each repository's sightings as JSON and CSV under its base name; list what is published.
+    """Publish each repository's sightings as ``<base name>.json`` and ``<base name>.csv``; list what was written.
 
-    Repositories with the same base name share its exports, which lie in the folders
-    ``json/outfile_basename=<name>`` and ``csv/outfile_basename=<name>`` of the run, in export order.
-    The table ``published`` under ``out_dir`` names the run that holds the current exports of each
-    base name. It changes last, and only for the base names of this run; older runs stay on disk.
+    Repositories with the same base name share its exports. Each is a folder of ``out_dir`` with part files
+    in export order, so a large repository isn't written by one task. All are written under ``runs`` first and then
+    take their names. Earlier exports of these base names are kept under ``earlier``; others stay as they are.
     """
     t = Tables(spark, root)
-    target = out_dir or new_run_dir(spark, "repository_exports")
-    path = f"{target}/runs/{uuid.uuid4().hex}"
+    target, run = out_dir or new_run_dir(spark, "repository_exports"), uuid.uuid4().hex
+    path = f"{target}/runs/{run}"
     names = t.repo_sources.filter("outfile_basename <> ''").groupBy("project_name").agg(F.min("outfile_basename").alias("outfile_basename"))
     _sightings(t).join(names, "project_name").write.parquet(f"{path}/rows")
     # A folder column that is never null lets the writer keep the order of the rows.
     name = F.coalesce("outfile_basename", F.lit("")).alias("outfile_basename")
     rows = spark.read.schema(f"{SIGHTINGS_SCHEMA}, outfile_basename string").parquet(f"{path}/rows")
-    ordered = rows.select(*SIGHTINGS_COLUMNS, name).orderBy("outfile_basename", *export_order())
+    ordered = rows.select(*SIGHTINGS_COLUMNS, name).orderBy("outfile_basename", *export_order()).persist(StorageLevel.DISK_ONLY)
     write_json_records(ordered, f"{path}/json", folders_by=["outfile_basename"])
     write_csv(ordered, f"{path}/csv", folders_by=["outfile_basename"])
+    ordered.unpersist()
     written = read_json_records(spark, f"{path}/json", f"{SIGHTINGS_SCHEMA}, outfile_basename string")
     listed = written.groupBy("outfile_basename").agg(
         F.array_sort(F.collect_set("project_name")).alias("projects"),
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("reference").alias("ids"),
-    ).withColumn("path", F.lit(path))
-    published = VersionedTable(spark, f"{target}/published")
-    if published.exists():
-        others = published.read(PUBLISHED_SCHEMA).join(listed.select("outfile_basename"), "outfile_basename", "left_anti")
-        listed = listed.unionByName(others)
-    published.write(listed)
-    return published.read(PUBLISHED_SCHEMA).drop("path")
+    )
+    listed.write.parquet(f"{path}/listed")
+    for kind in ("json", "csv"):  # one folder for each configured base name
+        for folder in folders_in(spark, f"{path}/{kind}"):
+            export = f"{folder.partition('=')[2]}.{kind}"
+            put_in_place(spark, f"{path}/{kind}/{folder}", f"{target}/{export}", f"{target}/earlier/{run}/{export}")
+    return spark.read.schema(listed.schema).parquet(f"{path}/listed")
+
+
+_CONTROL = r"[\x00-\x1f\x7f-\x9f]"
 
 
 def _python_str(c: Column) -> Column:
-    """A string as Python's ``repr`` writes it (quote choice and common escapes)."""
-    escaped = F.regexp_replace(F.regexp_replace(F.regexp_replace(F.regexp_replace(c, r"\\", r"\\\\"), "\n", r"\\n"), "\r", r"\\r"), "\t", r"\\t")
+    """A string as Python's ``repr`` writes it: quote choice, backslashes and control characters escaped."""
+    escaped = F.replace(c, F.lit("\\"), F.lit("\\\\"))
+    for character, name in (("\n", "n"), ("\r", "r"), ("\t", "t")):
+        escaped = F.replace(escaped, F.lit(character), F.lit("\\" + name))
+    number = lambda x: F.concat(F.lit("\\x"), F.lower(F.lpad(F.hex(F.ascii(x)), 2, "0")))
+    one_by_one = F.transform(F.split(escaped, ""), lambda x: F.when(x.rlike(_CONTROL), number(x)).otherwise(x))
+    escaped = F.when(escaped.rlike(_CONTROL), F.array_join(one_by_one, "")).otherwise(escaped)
     double = c.contains("'") & ~c.contains('"')
     return F.when(double, F.concat(F.lit('"'), escaped, F.lit('"'))).otherwise(
-        F.concat(F.lit("'"), F.regexp_replace(escaped, "'", r"\\'"), F.lit("'"))
+        F.concat(F.lit("'"), F.replace(escaped, F.lit("'"), F.lit("\\'")), F.lit("'"))
     )
 
 
