@@ -2,6 +2,7 @@
 
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from vulntrail.llm import byte_bpe, jobs, language_model, line_quality, mixing, near_copies, personal_data, severity, syncmers, text_rules, url_rules
+from vulntrail.llm.tables import stored
 
 
 def _labels(spark, tables, column):
@@ -27,7 +29,7 @@ def test_quality_on_held_out_documents(spark, tables):
 def test_toxicity_of_labelled_documents(spark, data_dir):
     tables = str(data_dir / "sf0.1")
     labels = _labels(spark, tables, "toxic")
-    found = [(r.toxic, labels[r.doc_id]) for r in jobs.toxicity_grades(spark, tables).collect() if r.doc_id in labels and r.doc_id % 7 == 2]
+    found = [(r.toxic, labels[r.doc_id]) for r in jobs.toxicity_grades(spark, tables).collect() if r.doc_id in labels and zlib.crc32(str(r.doc_id).encode()) % 4 == 2]
     assert np.mean([p for p, y in found if y]) > 0.8 and np.mean([p for p, y in found if not y]) < 0.02
 
 
@@ -221,6 +223,36 @@ def test_odd_rows(spark, odd_docs, no_labels, empty):
     assert len(syncmers.spliced_with_next(docs.filter("doc_id is not null")).collect()) == (0 if empty else 7)
 
 
+@pytest.mark.parametrize("empty", [False, True])
+def test_pipeline_stages_on_odd_rows(spark, odd_docs, no_labels, tmp_path, empty):
+    no_labels.write.parquet(f"{tmp_path}/labels.parquet")
+    clashing = "copies copy lang n_chars component fingerprint text_hash chosen row id node label features".split()
+    docs = odd_docs.select("*", *(F.lit(1).cast("bigint").alias(c) for c in clashing))
+    docs = docs.filter("false") if empty else docs
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        before, docs = docs, stored(stage(spark, docs, str(tmp_path)), "stage")
+        assert docs.columns == before.columns and (docs.count() > 0) != empty, name
+    assert corpus_pipeline.encode_tokens(spark, docs, str(tmp_path)).count() == docs.count()
+
+
+def test_near_copies_with_repeated_and_missing_ids(spark):
+    # Texts made up for the test.
+    words = lambda seed: " ".join(random.Random(seed).choices([f"w{i}" for i in range(5000)], k=300))
+    rows = [(1, words(1)), (1, words(2)), (None, words(3)), (None, words(4)), (None, words(3)), (2, words(1)), (3, words(5)), (3, words(5))]
+    kept = near_copies.without_near_copies(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(((1, words(1)), (1, words(2)), (None, words(3)), (None, words(4)), (3, words(5))), key=str)
+
+
+def test_quality_training_reads_whole_documents(spark):
+    # Documents made up for the test: the bad ones turn bad after 600 good lines.
+    good, bad = "The river was calm and the boats came home before dark.", "$$ BUY BUY BUY ## NOW NOW $$ ** !!"
+    rows = [(i, "\n".join([good] * 600 + [good if i % 2 else bad] * 600), i % 2) for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, quality int")
+    field = line_quality.fit_line_field(docs.select("doc_id", "text"), docs.select("doc_id", "quality"))
+    scored = docs.select("quality", line_quality.quality_column(field)(F.col("text").cast("binary")).alias("score")).collect()
+    assert all((r.score >= line_quality.ACCEPT) == r.quality for r in scored)
+
+
 def test_pipeline_keeps_columns_and_clean_text(spark, tables):
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:

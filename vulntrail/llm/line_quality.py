@@ -12,8 +12,7 @@ from pyspark.sql import types as T
 
 from vulntrail.llm.tables import labelled_sample
 
-SAMPLE_DOCUMENTS = 6_000  # labelled documents that the field is trained on
-SAMPLE_LINES = 400  # lines of each of them that training looks at; scoring reads all
+SAMPLE_DOCUMENTS = 6_000  # labelled documents that the field is trained on, with all their lines
 ACCEPT = 0.7
 FOLDS, HELD_OUT = 4, 2
 _SYMBOLS = b"#*$%&|!<>=@^~_{}[]\\`+"
@@ -164,7 +163,7 @@ def _sampled_features(texts: pd.Series) -> pd.DataFrame:
     rows = []
     for text in texts:
         features, lengths = document_features(text or b"")
-        rows.append((features[:SAMPLE_LINES].ravel(), lengths[:SAMPLE_LINES]))
+        rows.append((features.ravel(), lengths))
     return pd.DataFrame(rows, columns=["features", "lengths"])
 
 

@@ -162,22 +162,41 @@ def fingerprint_links(nodes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     )
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """``doc_id, text_hash, fingerprint, component`` of each row; the component is one of its fingerprints."""
+    text = F.col("text").cast("binary")
+    prints = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), simhash_column(shingle_words)(text).alias("fingerprint"))
+    prints = stored(prints, "fingerprints")
+    nodes = stored(prints.select("fingerprint", F.col("fingerprint").alias("node")).distinct(), "nodes")
+    components = connected_components(fingerprint_links(nodes, max_bits))
+    return prints.join(components, prints["fingerprint"] == components["node"], "left").select(
+        "doc_id", "text_hash", "fingerprint", F.coalesce("component", "fingerprint").alias("component")
+    )
+
+
 def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Each document's fingerprint and group: ``doc_id, fingerprint`` (signed 64-bit), ``component_id``.
 
     Two documents belong together when their fingerprints differ in at most ``max_bits`` bits, and
-    so do chains of such pairs; ``component_id`` is the smallest ``doc_id`` of the group. Copies
+    so do chains of such pairs; ``component_id`` is the smallest ``doc_id`` of the group, null if all are. Copies
     share a fingerprint and are compared once. Null and empty texts have fingerprint 0; rows that
     repeat a ``doc_id`` stay as they are; other columns of ``docs`` are ignored.
     """
-    prints = stored(docs.select("doc_id", simhash_column(shingle_words)(F.col("text").cast("binary")).alias("fingerprint")), "fingerprints")
-    nodes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "nodes")
-    components = connected_components(fingerprint_links(nodes.filter("node is not null"), max_bits))
-    ends = nodes.join(components, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(ends, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    rows = _grouped(docs, shingle_words, max_bits)
+    first = rows.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return rows.join(first, "component").select("doc_id", "fingerprint", "component_id")
 
 
 def without_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one document of each group of near copies, the one with the smallest ``doc_id``."""
-    first = near_copy_groups(docs, shingle_words, max_bits).filter("doc_id <=> component_id").select("doc_id").distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi").dropDuplicates(["doc_id"])
+    """``docs`` with one document of each group of near copies, the one with the smallest ``doc_id``.
+
+    Null ids come last. Different texts under one id, or without one, are documents of their own. Of rows that
+    repeat both id and text, one stays.
+    """
+    order = F.struct(F.isnull("doc_id"), "doc_id", "text_hash")
+    chosen = F.min_by(F.struct("doc_id", "text_hash"), order).alias("chosen")
+    first = _grouped(docs, shingle_words, max_bits).groupBy("component").agg(chosen).select("chosen.*")
+    row = F.struct(*(docs[c] for c in docs.columns)).alias("row")  # its columns may have any names
+    rows = docs.select(row, F.xxhash64("text").alias("text_hash"), F.col("doc_id").alias("id"))
+    same = rows["id"].eqNullSafe(first["doc_id"]) & (rows["text_hash"] == first["text_hash"])
+    return rows.join(first, same, "left_semi").dropDuplicates(["id", "text_hash"]).select("row.*")
