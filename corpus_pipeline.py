@@ -15,9 +15,11 @@ from vulntrail.llm.tables import TEXTS_AT_A_TIME, batch_rows, read_table, stored
 
 
 def drop_poor_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts; all of them where no labels tell good from bad."""
     batch_rows(spark, TEXTS_AT_A_TIME)
     field = line_quality.fit_line_field(docs, read_table(spark, tables_dir, "labels"))
+    if isinstance(field, float):
+        return docs
     return docs.filter(line_quality.quality_column(field)(F.col("text").cast("binary")) >= line_quality.ACCEPT)
 
 
@@ -38,9 +40,9 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Each document as often as the mix takes it, which may be never."""
     taken = mixing.mixed(docs).filter("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    taken = taken.withColumnRenamed("doc_id", "taken_id")
-    copies = docs.join(taken, docs["doc_id"].eqNullSafe(taken["taken_id"]))
-    return copies.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*(docs[c] for c in docs.columns))
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), F.col("doc_id").alias("id"))  # columns may have any names
+    each = F.explode(F.sequence(F.lit(1), taken["copies"])).alias("copy")
+    return rows.join(taken, rows["id"].eqNullSafe(taken["doc_id"])).select("row", each).select("row.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
