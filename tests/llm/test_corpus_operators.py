@@ -81,6 +81,32 @@ def test_url_rules(spark):
     }
 
 
+def test_url_rules_equal_plain_rules(spark, tables, capsys):
+    rules = [*url_rules.RULES, ("block", "org", "/"), ("block", "com", "/fr/a"), ("allow", "example.org", "/es/1"), ("allow", "example.org", "/es/1")]
+    table = url_rules.rule_table(spark, rules)
+    pages = spark.read.parquet(f"{tables}/pages.parquet")
+    judged = url_rules.judged_urls(pages, table)
+    got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in judged.collect()}
+    for r in pages.select("page_id", "url").collect():
+        m = re.match(r"(?s).*?://([^/?#]*)([^?#]*)", r.url or "")
+        host, path = (m[1].lower(), m[2]) if m else ("", "")
+        fit = [(len(h + p), len(h), v, h + p) for v, h, p in rules if ("." + host).endswith("." + h) and path.startswith(p)]
+        best = max(fit, default=(0, 0, "allow", None))
+        assert got[r.page_id] == (host, path, best[3], best[2])
+    capsys.readouterr()
+    judged.explain()
+    joins = [line for line in capsys.readouterr().out.split("\n") if "Join [substring(wanted" in line]
+    assert joins and all("digest" not in line for line in joins)
+
+
+def test_few_stop_words_do_not_make_prose(spark):
+    # Texts made up for the test: 300 different words, with two stop words or with every fifth one.
+    words = [f"word{i}" for i in range(300)]
+    texts = [" ".join([*words, "the", "of"]), " ".join("the" if i % 5 == 0 else w for i, w in enumerate(words))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r.doc_id: r.kept for r in text_rules.judged_texts(docs).collect()} == {0: False, 1: True}
+
+
 def test_fuzzy_keys_meet_within_four_bits():
     rng = np.random.default_rng(5)
     a = rng.integers(0, 2**64, 5000, dtype=np.uint64)

@@ -37,7 +37,7 @@ THRESHOLDS = (
     Threshold("word_length", 2, 14),
     Threshold("symbols_per_word", 0, 0.25),
     Threshold("duplicate_line_share", 0, 0.30),
-    Threshold("stop_word_share", 0.02, 1, 100),
+    Threshold("stop_word_share", 0.05, 1, 100),
 )
 BASE = THRESHOLDS[:2]
 
@@ -59,7 +59,6 @@ def _repeated_words(words: Column) -> Column:
 def _measures(text: Column, words: Column) -> Column:
     """What the thresholds are about, and the counts behind it."""
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    stop_words = F.array(*map(F.lit, sorted(set(STOP_WORDS))))
     return F.struct(
         F.size(words).cast("bigint").alias("n_words"),
         F.length(F.array_join(words, "")).cast("bigint").alias("word_chars"),
@@ -67,7 +66,7 @@ def _measures(text: Column, words: Column) -> Column:
         F.size(lines).cast("bigint").alias("n_lines"),
         let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("bigint").alias("n_dup_lines"),
         _repeated_words(words).alias("n_repeat_words"),
-        F.size(F.array_intersect(words, stop_words)).cast("bigint").alias("n_stop_words"),
+        F.size(F.filter(words, lambda w: w.isin(sorted(set(STOP_WORDS))))).cast("bigint").alias("n_stop_words"),
     )
 
 
@@ -86,7 +85,7 @@ def judged_texts(docs: DataFrame, thresholds: tuple[Threshold, ...] = THRESHOLDS
         "word_length": F.col("word_chars") / words,
         "symbols_per_word": F.col("n_symbols") / words,
         "duplicate_line_share": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
-        "stop_word_share": F.col("n_stop_words") / F.least(words, F.lit(100)),
+        "stop_word_share": F.col("n_stop_words") / words,
     }
 
     def broken(rules: tuple[Threshold, ...]) -> Column:
