@@ -7,12 +7,12 @@ back to the same rows: dates at second precision in UTC, nulls written, lists as
 from __future__ import annotations
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType, TimestampNTZType, TimestampType
 
+from vulntrail.sources.json_records import read_json_texts
 from vulntrail.sources.tables import SIGHTINGS_SCHEMA
 
 # ISO-8601 at second precision with the offset (``Z`` in UTC), used for every exported instant.
@@ -126,31 +126,10 @@ def scan_sightings(
 ) -> DataFrame:
     """Load every stored sightings file in ``folder`` into one table, matched by column name.
 
-    A file may hold one JSON array of records (possibly indented over many lines) or JSON Lines.
-    Array files are recognised by a line that starts with ``[``, which JSON Lines never has, and
-    read whole; the others are read line by line. Missing columns are null, dates are parsed from
+    A file may hold one JSON array of records, on one line or many, or JSON Lines. Both are read record by record,
+    so a file may be larger than a task's memory. Missing columns are null, dates are parsed from
     ISO text, and repeated records stay repeated.
     """
     declared = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
-    text_schema = _as_text_dates(declared)
-    lines = (
-        spark.read.option("pathGlobFilter", pattern)
-        .text(folder)
-        .select(F.col("_metadata.file_path").alias("file"), F.ltrim("value").alias("line"))
-    )
-    array_files = [
-        r.file for r in lines.filter(F.col("line").startswith("[")).select("file").distinct().collect()
-    ]
-    by_line = (
-        spark.read.option("pathGlobFilter", pattern)
-        .schema(text_schema)
-        .json(folder)
-        .withColumn("__file", F.col("_metadata.file_path"))
-    )
-    if array_files:
-        by_line = by_line.filter(~F.col("__file").isin(array_files))
-    loaded = by_line.drop("__file")
-    if array_files:
-        arrays = spark.read.schema(text_schema).option("multiLine", "true").json([unquote(f) for f in array_files])
-        loaded = loaded.unionByName(arrays)
-    return coerce_dates(loaded).select(*declared.fieldNames())
+    records = read_json_texts(spark, folder, pattern).select(F.from_json("record", _as_text_dates(declared)).alias("r"))
+    return coerce_dates(records.select("r.*")).select(*declared.fieldNames())
