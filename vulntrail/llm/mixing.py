@@ -72,9 +72,9 @@ def mixed(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SH
     Every document of a source has the same number of copies on average, the source's target over
     its words. The whole part is taken; the fractions are rounded in blocks of ``BLOCK`` documents,
     each of which leaves one document with a fraction. These meet in blocks again, as a tree, until
-    one is left for each source. Long documents come first, so the last one is mostly short, and the
-    source gives its target up to that one's words.
-    Documents without words are not copied. Reruns give the same mix. Repeated rows count one by one.
+    one is left for each source. Long documents come first, so the last one is mostly short. It is rounded
+    to the nearer side, so the source gives its target up to half of that one's words.
+    Null and empty texts, like others without words, are not copied. Reruns give the same mix. Repeated rows count one by one.
     """
     sizes = docs.select("doc_id", "source", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("bigint").alias("size"))
     sizes = stored(sizes, "sizes")
@@ -99,7 +99,7 @@ def mixed(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SH
         if largest <= BLOCK:
             break
         largest = -(-largest // BLOCK)
-    last = open_rows.select("document.*").withColumn("copies", F.col("copies") + (_chance(F.col("doc_id"), F.col("size")) < F.col("p")).cast("int"))
+    last = open_rows.select("document.*").withColumn("copies", F.col("copies") + F.round("p").cast("int"))
     parts.append(result(last))
     out = parts[0]
     for part in parts[1:]:
