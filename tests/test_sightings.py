@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 import history as H
-from vulntrail.operators.mentions import line_hits
 from vulntrail.operators import firsts, mentions, report, tags
 from vulntrail.operators.files import file_init_dates
 from vulntrail.plans import sightings as jobs
@@ -95,7 +94,7 @@ def test_second_run_after_checkpoint(spark, small):
 def test_commit_novelty(spark, small):
     t = H.tags_df(spark)
     batch = tags.commits_since(small["commits"], t, tags.SIMPLE_DRILLER)
-    novel = tags.commit_novelty(batch, tags.tag_first_mentions(small["commits"], line_hits(small["changes"]), t))
+    novel = tags.commit_novelty(batch, tags.tag_first_mentions(small["commits"], mentions.line_hits(small["changes"]), t))
     counts = {r.hash: r.n_new for r in novel.collect()}
     assert counts == {"a1": 1, "a2": 1, "a3": 0, "a4": 1, "b1": 1}
 
@@ -141,3 +140,25 @@ def test_input_partitioning_does_not_change_sightings(spark, sf001):
         t.commits.repartition(3, "msg"), t.file_changes.repartition(13), t.branch_commits.repartition(5), t.repo_sources
     )
     assert sorted(map(tuple, base.collect())) == sorted(map(tuple, shuffled.collect()))
+
+
+def test_first_per_project_by_either_date(spark, small):
+    rows = firsts.first_per_project(small["commits"], small["changes"]).select("project_name", "reference", "hash", F.unix_seconds("min_date")).collect()
+    at = lambda month, day, hour: int(H.ts(month, day, hour).timestamp())
+    assert sorted(map(tuple, rows)) == [
+        ("alpha", "BID-77", "a2", at(1, 5, 12)),
+        ("alpha", "CVE-2020-1111", "a2", at(1, 5, 12)),  # authored before a1, which comes first in history
+        ("alpha", "MS08-067", "a4", at(2, 1, 8)),
+        ("beta", "CVE-2020-1111", "b1", at(1, 6, 23)),  # committed before it was authored
+    ]
+
+
+@pytest.mark.parametrize("tagged,want", [
+    ({"alpha": "a2"}, [("alpha", "a4", True), ("beta", "b1", True)]),
+    ({"alpha": "a4", "beta": "b1"}, [("alpha", "a4", False), ("beta", "b1", False)]),
+    ({"alpha": "gone", "empty": "e1"}, [("alpha", "a4", True), ("beta", "b1", True), ("empty", "e1", False)]),
+])
+def test_checkpoints_move_to_the_newest_commit(spark, small, tagged, want):
+    t = H.tags_df(spark, [(p, "last_run", h, None) for p, h in tagged.items()])
+    moved = tags.advance_checkpoint(tags.commits_since(small["commits"], t), t, small["commits"])
+    assert sorted(map(tuple, moved.collect())) == want
