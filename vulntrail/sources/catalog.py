@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vulntrail.sources.json_records import read_json_entries
+
 # Fields kept from each catalogue entry; the key itself and other fields are dropped.
 ENTRY_TYPE = (
     "struct<description:string,disclosure_date:string,fullname:string,mod_time:string,"
@@ -16,10 +18,9 @@ OUTPUT_COLUMNS = ["name", "fullname", "description", "disclosure_date", "mod_tim
 def scan_module_metadata(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """One row per catalogue entry with its seven fields (missing fields give null).
 
-    A catalogue is a single JSON object, so each file is read whole as one row and decoded as a
-    map; catalogues scale by file count, each file handled by one task.
+    A catalogue is a single JSON object. It is read entry by entry, so a file may be larger than a task's
+    memory, and its entries may hold further objects. A key that occurs twice gives two rows.
     """
-    files = spark.read.option("wholetext", "true").text(paths)
-    catalogue = F.from_json("value", f"map<string,{ENTRY_TYPE}>")
-    entries = files.select(F.explode(catalogue).alias("module_key", "entry"))
+    catalogue = F.from_json("entry", f"map<string,{ENTRY_TYPE}>")
+    entries = read_json_entries(spark, paths).select(F.explode(catalogue).alias("module_key", "entry"))
     return entries.select(*[F.col(f"entry.{c}").alias(c) for c in OUTPUT_COLUMNS])
