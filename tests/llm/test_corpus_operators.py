@@ -194,6 +194,18 @@ def test_language_model_learns_the_ends_of_long_documents(spark):
     assert found.score - found.base_score > 0.5 * found.n_tokens
 
 
+def test_language_model_does_not_depend_on_files(spark, tables, monkeypatch):
+    monkeypatch.setattr(language_model, "PART_WORDS", 2_000)  # so that weights are added up in several steps
+    docs = spark.read.parquet(f"{tables}/documents.parquet").limit(600)
+    scores = []
+    for laid_out in (docs.coalesce(1), docs.repartition(6, "text")):
+        laid_out = stored(laid_out, "laid_out")
+        counts = language_model.word_counts(laid_out)
+        model = language_model.fit_language_model(laid_out, counts)
+        scores.append({r.doc_id: r.score for r in language_model.scored_documents(laid_out, counts, *model).collect()})
+    assert scores[0].keys() == scores[1].keys() and np.allclose([scores[0][i] for i in scores[0]], [scores[1][i] for i in scores[0]], rtol=1e-4)
+
+
 def test_training_reads_every_word_once(monkeypatch):
     words, counts = pa.array(["", "a", "b"]), np.array([5, 1615, 1615])
     classes = language_model.rare_classes(words)

@@ -5,8 +5,9 @@ the others are spread over further classes by their endings and have, inside the
 share that their count gives them. A gated recurrent unit predicts the class of the next word and,
 for frequent words, the word within its class. It is trained on all words of all training documents,
 by backpropagation that is cut off after a window of words. Training has a fixed number of rounds,
-each with its share of the documents: every task goes on from the same weights with its own documents,
-and the weights of all tasks are averaged by the number of words behind them.
+each with its share of the documents: these form parts of about equal size, every part goes on from the same
+weights, and the weights of all parts are averaged by the number of words behind them. Hashes decide which
+documents form a part and in what order, so the model doesn't depend on how a table is cut into files.
 
 Scoring keeps the unit's state from window to window, so a document counts as a whole. The counts of
 the most frequent words travel with the model; those of the remaining words, however many the corpus
@@ -40,7 +41,8 @@ FEWER_LANES, LANE_WORDS = 64, 2_000  # above the first number, a lane is only ad
 SCORED_STEPS = 50  # words of each lane whose probabilities are worked out together
 ROUNDS = 8  # of training, after each of which the weights are averaged
 TRAINED_WORDS = 1_000_000  # words, in whole documents, that a task lays out in lanes at a time
-SUMMING_TASKS = 8  # tasks that add up the weights of all others
+PART_WORDS = 500_000  # words, on average, of a round's documents that are trained on one after the other
+SUMMED_PARTS = 8  # parts whose weights a task adds up, and then the driver
 COUNTED_WORDS = 3_000_000  # words that a task counts before it passes the counts on
 PART_BYTES = 8_000_000  # of text that a task scores at a time
 END = ""  # stands for the end of a document
@@ -351,7 +353,7 @@ def _most_frequent(counts: DataFrame) -> pd.DataFrame:
 
 
 def _coded(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """The codes of each document as 16-bit integers, and the round of training that reads it: ``codes, round``."""
+    """The codes of each document as 16-bit integers, and a hash of it that decides when it is read: ``key, codes``."""
     carried = docs.sparkSession.sparkContext.broadcast(lexicon)
 
     def codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -359,29 +361,38 @@ def _coded(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
             for part in _parts(batch):
                 found = carried.value.encode(part.column("text"))
                 documents = np.split(found.codes.astype(np.int16), np.cumsum(found.sizes)[:-1])
-                yield pa.RecordBatch.from_arrays([pa.array([d.tobytes() for d in documents], pa.binary())], names=["codes"])
+                yield pa.RecordBatch.from_arrays([part.column("key"), pa.array([d.tobytes() for d in documents], pa.binary())], names=["key", "codes"])
 
-    turn = F.monotonically_increasing_id() % ROUNDS
-    return docs.select("text").mapInArrow(codes, "codes binary").withColumn("round", turn.cast("int"))
+    return docs.select(F.xxhash64("doc_id", "text").alias("key"), "text").mapInArrow(codes, "key bigint, codes binary")
+
+
+_WEIGHTS = "part int, words bigint, packed binary"  # what a part made of the weights, times its number of words
+
+
+def _weights(part: int, words: int, total: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([words]), pa.array([total.tobytes()], pa.binary())], names=["part", "words", "packed"])
 
 
 def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    words, total = 0, np.zeros(1)
+    part, words, total = 0, 0, np.zeros(1)
     for batch in batches:
-        for n, packed in zip(batch.column("words").to_pylist(), batch.column("packed")):
+        for part, n, packed in zip(batch.column("part").to_pylist(), batch.column("words").to_pylist(), batch.column("packed")):
             words, total = words + n, total + np.frombuffer(packed.as_buffer())
     if words:
-        yield pa.RecordBatch.from_arrays([pa.array([words]), pa.array([total.tobytes()], pa.binary())], names=["words", "packed"])
+        yield _weights(part, words, total)
 
 
-def _train_round(coded: DataFrame, training: Training, rate: float) -> None:
-    """Go on with the average of what all tasks make of ``training``, each with its own documents."""
+def _train_round(coded: DataFrame, parts: int, training: Training, rate: float) -> None:
+    """Go on with the average of what all parts make of ``training``, each with its own documents.
+
+    ``coded``: ``part, key, codes``. The weights are added up in a tree, always in the same order.
+    """
     carried = coded.sparkSession.sparkContext.broadcast(training)
 
     def learnt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, words, waiting, size = deepcopy(carried.value), 0, [], 0
+        own, part, words, waiting, size = deepcopy(carried.value), 0, 0, [], 0
         for batch in batches:
-            for codes in batch.column("codes"):
+            for part, codes in zip(batch.column("part").to_pylist(), batch.column("codes")):
                 waiting.append(np.frombuffer(codes.as_buffer(), np.int16))
                 size += len(waiting[-1])
                 if size >= TRAINED_WORDS:
@@ -391,10 +402,14 @@ def _train_round(coded: DataFrame, training: Training, rate: float) -> None:
             own.learn(waiting, rate)
             words += size
         if words:
-            yield pa.RecordBatch.from_arrays([pa.array([words]), pa.array([(own.packed() * words).tobytes()], pa.binary())], names=["words", "packed"])
-
-    schema = "words bigint, packed binary"
-    sums = coded.select("codes").mapInArrow(learnt, schema).repartition(SUMMING_TASKS).mapInArrow(_summed, schema).collect()
+            yield _weights(part, words, own.packed() * words)
+
+    weights = coded.repartitionById(parts, F.col("part")).sortWithinPartitions("key", "codes").mapInArrow(learnt, _WEIGHTS)
+    while parts > SUMMED_PARTS:
+        parts = -(-parts // SUMMED_PARTS)
+        placed = weights.withColumnRenamed("part", "place").withColumn("part", F.floor(F.col("place") / SUMMED_PARTS).cast("int"))
+        weights = placed.repartitionById(parts, F.col("part")).sortWithinPartitions("place").mapInArrow(_summed, _WEIGHTS)
+    sums = sorted(weights.collect(), key=lambda r: r["part"])
     if sums:
         training.resume(sum(np.frombuffer(r["packed"]) for r in sums) / sum(r["words"] for r in sums))
 
@@ -407,9 +422,11 @@ def fit_language_model(docs: DataFrame, counts: DataFrame) -> tuple[Lexicon, Rec
     for r in by_class.collect():
         totals[r["class"]] = r["n"], r["v"]
     lexicon = Lexicon(pa.array(carried["word"], pa.string()), carried["n"].to_numpy(np.int64), totals)
-    coded, training = stored(_coded(docs, lexicon), "coded"), Training(RecurrentModel(lexicon))
+    parts = max(1, round(lexicon.tokens / (ROUNDS * PART_WORDS)))
+    places = {"round": F.pmod("key", F.lit(ROUNDS)).cast("int"), "part": F.pmod(F.shiftright("key", 8), F.lit(parts)).cast("int")}
+    coded, training = stored(_coded(docs, lexicon).withColumns(places), "coded", ["round"]), Training(RecurrentModel(lexicon))
     for turn in range(ROUNDS):
-        _train_round(coded.filter(F.col("round") == turn), training, 0.01 * (1 - 0.9 * turn / ROUNDS))
+        _train_round(coded.filter(F.col("round") == turn).drop("round"), parts, training, 0.01 * (1 - 0.9 * turn / ROUNDS))
     return lexicon, training.model
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,14 +21,16 @@ def batch_rows(spark: SparkSession, rows: int) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
 
 
-def stored(df: DataFrame, kind: str) -> DataFrame:
+def stored(df: DataFrame, kind: str, folders_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 
+    ``folders_by`` names columns by whose values the rows are parted, so that a reader of one value finds them alone.
+
     Later steps start from those files, so a lost executor repeats one step and nothing is
     computed twice.
     """
     path = f"{new_run_dir(df.sparkSession, kind)}/rows"
-    df.write.parquet(path)
+    df.write.partitionBy(*folders_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
