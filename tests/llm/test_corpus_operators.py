@@ -195,7 +195,7 @@ def test_language_model_learns_the_ends_of_long_documents(spark):
 
 
 def test_language_model_does_not_depend_on_files(spark, tables, monkeypatch):
-    monkeypatch.setattr(language_model, "PART_WORDS", 2_000)  # so that weights are added up in several steps
+    monkeypatch.setattr(language_model, "PART_WORDS", 2_000)  # so that weights are averaged in several steps
     docs = spark.read.parquet(f"{tables}/documents.parquet").limit(600)
     scores = []
     for laid_out in (docs.coalesce(1), docs.repartition(6, "text")):

@@ -41,8 +41,8 @@ FEWER_LANES, LANE_WORDS = 64, 2_000  # above the first number, a lane is only ad
 SCORED_STEPS = 50  # words of each lane whose probabilities are worked out together
 ROUNDS = 8  # of training, after each of which the weights are averaged
 TRAINED_WORDS = 1_000_000  # words, in whole documents, that a task lays out in lanes at a time
-PART_WORDS = 500_000  # words, on average, of a round's documents that are trained on one after the other
-SUMMED_PARTS = 8  # parts whose weights a task adds up, and then the driver
+PART_WORDS = 2_000_000  # words, on average, of a round's documents that one copy of the weights learns from
+AVERAGED_PARTS = 8  # parts whose weights a task averages
 COUNTED_WORDS = 3_000_000  # words that a task counts before it passes the counts on
 PART_BYTES = 8_000_000  # of text that a task scores at a time
 END = ""  # stands for the end of a document
@@ -297,7 +297,7 @@ class Training:
 
     def packed(self) -> np.ndarray:
         """All numbers of the training in one array, which can be averaged with those of others."""
-        return np.concatenate([a.ravel() for a in self._arrays()]).astype(np.float64)
+        return np.concatenate([a.ravel() for a in self._arrays()])
 
     def resume(self, packed: np.ndarray) -> None:
         """Go on from an array like that of ``packed``."""
@@ -366,26 +366,27 @@ def _coded(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     return docs.select(F.xxhash64("doc_id", "text").alias("key"), "text").mapInArrow(codes, "key bigint, codes binary")
 
 
-_WEIGHTS = "part int, words bigint, packed binary"  # what a part made of the weights, times its number of words
+_WEIGHTS = "part int, words bigint, packed binary"  # what a part made of the weights, and its number of words
 
 
-def _weights(part: int, words: int, total: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([words]), pa.array([total.tobytes()], pa.binary())], names=["part", "words", "packed"])
+def _weights(part: int, words: int, packed: np.ndarray) -> pa.RecordBatch:
+    numbers = pa.array([packed.astype(np.float32).tobytes()], pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([words]), numbers], names=["part", "words", "packed"])
 
 
-def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     part, words, total = 0, 0, np.zeros(1)
     for batch in batches:
         for part, n, packed in zip(batch.column("part").to_pylist(), batch.column("words").to_pylist(), batch.column("packed")):
-            words, total = words + n, total + np.frombuffer(packed.as_buffer())
+            words, total = words + n, total + n * np.frombuffer(packed.as_buffer(), np.float32).astype(np.float64)
     if words:
-        yield _weights(part, words, total)
+        yield _weights(part, words, total / words)
 
 
 def _train_round(coded: DataFrame, parts: int, training: Training, rate: float) -> None:
     """Go on with the average of what all parts make of ``training``, each with its own documents.
 
-    ``coded``: ``part, key, codes``. The weights are added up in a tree, always in the same order.
+    ``coded``: ``part, key, codes``. The weights are averaged in a tree, always in the same order.
     """
     carried = coded.sparkSession.sparkContext.broadcast(training)
 
@@ -402,16 +403,15 @@ def _train_round(coded: DataFrame, parts: int, training: Training, rate: float)
             own.learn(waiting, rate)
             words += size
         if words:
-            yield _weights(part, words, own.packed() * words)
+            yield _weights(part, words, own.packed())
 
     weights = coded.repartitionById(parts, F.col("part")).sortWithinPartitions("key", "codes").mapInArrow(learnt, _WEIGHTS)
-    while parts > SUMMED_PARTS:
-        parts = -(-parts // SUMMED_PARTS)
-        placed = weights.withColumnRenamed("part", "place").withColumn("part", F.floor(F.col("place") / SUMMED_PARTS).cast("int"))
-        weights = placed.repartitionById(parts, F.col("part")).sortWithinPartitions("place").mapInArrow(_summed, _WEIGHTS)
-    sums = sorted(weights.collect(), key=lambda r: r["part"])
-    if sums:
-        training.resume(sum(np.frombuffer(r["packed"]) for r in sums) / sum(r["words"] for r in sums))
+    while parts > 1:
+        parts = -(-parts // AVERAGED_PARTS)
+        placed = weights.withColumnRenamed("part", "place").withColumn("part", F.floor(F.col("place") / AVERAGED_PARTS).cast("int"))
+        weights = placed.repartitionById(parts, F.col("part")).sortWithinPartitions("place").mapInArrow(_averaged, _WEIGHTS)
+    for r in weights.collect():  # one row, or none without documents
+        training.resume(np.frombuffer(r["packed"], np.float32))
 
 
 def fit_language_model(docs: DataFrame, counts: DataFrame) -> tuple[Lexicon, RecurrentModel]:
