@@ -63,3 +63,15 @@ def test_scans_read_only_needed_columns(spark, sf001, capsys):
     plan = _plan(sightings.add_min_date_job(spark, sf001), capsys)
     schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert schemas and all("msg" not in s and "parents" not in s for s in schemas)
+
+
+def _exchanges_by(plan: str, key: str) -> list[str]:
+    return [node for node in plan.split("\n\n") if "Exchange" in node and f"hashpartitioning({key}#" in node]
+
+
+@pytest.mark.parametrize(
+    "job", [sightings.first_sighting_report_job]
+)
+def test_messages_are_not_shuffled_by_reference(spark, sf001, job, capsys):
+    nodes = _exchanges_by(_plan(job(spark, sf001), capsys), "reference")
+    assert nodes and all("msg#" not in node for node in nodes)

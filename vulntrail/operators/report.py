@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vulntrail.functions.dates import earlier_of, shift_by_offset
 from vulntrail.functions.identifiers import reftype
 from vulntrail.functions.paths import has_path_segment
+from vulntrail.operators.commits import COMMIT_KEY
 from vulntrail.operators.common import first_per_group
 
 REPORT_COLUMNS = [
@@ -15,6 +16,8 @@ REPORT_COLUMNS = [
     "author_name", "author_email", "author_date", "committer_name", "committer_email",
     "committer_date",
 ]
+# Those that are the same in all rows of a commit and that nothing is ranked by.
+COMMIT_TEXTS = ["data_source", "msg", "author_name", "author_email", "committer_name", "committer_email"]
 
 
 def exclude_path_segment(sightings: DataFrame, segment: str = "db") -> DataFrame:
@@ -65,21 +68,36 @@ def report_rows(sightings: DataFrame, segment: str = "db", shift: bool = True) -
     return rows.select(*REPORT_COLUMNS)
 
 
-def first_sighting_report(sightings: DataFrame, segment: str = "db", shift: bool = True) -> DataFrame:
-    """Earliest sighting of each id in each project, with that commit's files.
+def first_sightings(sightings: DataFrame, segment: str = "db", shift: bool = True) -> DataFrame:
+    """Earliest sighting of each id in each project, with that commit's files, without ``COMMIT_TEXTS``.
 
     Rows under a ``segment`` directory are dropped; dates are shifted by their offsets unless
     ``shift`` is false (then they stay true UTC instants). After consolidating files per
     ``(reference, hash)``, the group with the smallest ``min_date`` (ties: smallest hash) is kept
     for each ``(reference, project_name)``.
     """
-    grouped = consolidate_files(report_rows(sightings, segment, shift))
-    first = first_per_group(
-        grouped,
+    return first_per_group(
+        consolidate_files(report_rows(sightings, segment, shift).drop(*COMMIT_TEXTS)),
         ["reference", "project_name"],
         [F.col("min_date").asc_nulls_last(), F.col("hash").asc()],
     )
-    return first.select(*REPORT_COLUMNS)
+
+
+def with_commit_texts(first: DataFrame, commits: DataFrame) -> DataFrame:
+    """``first`` with the ``COMMIT_TEXTS`` of its commits. ``commits`` holds each commit once."""
+    return first.join(commits.select(*COMMIT_KEY, *COMMIT_TEXTS), COMMIT_KEY)
+
+
+def first_sighting_report(
+    sightings: DataFrame, segment: str = "db", shift: bool = True, commits: DataFrame | None = None
+) -> DataFrame:
+    """The rows of ``first_sightings`` with all columns of the report.
+
+    A commit's message stands in each of its sightings, so rows are chosen without it and it is joined at the
+    end: from ``commits``, flattened and each once, or else from the sightings.
+    """
+    commits = sightings.dropDuplicates(COMMIT_KEY) if commits is None else commits
+    return with_commit_texts(first_sightings(sightings, segment, shift), commits).select(*REPORT_COLUMNS)
 
 
 def filter_reftype(report: DataFrame, family: str = "CVE") -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from vulntrail.operators.ordering import number_in_order
 from vulntrail.operators.report import REPORT_COLUMNS, first_sighting_report, report_rows
 from vulntrail.plans.incremental import export_order
-from vulntrail.plans.sightings import _sightings
+from vulntrail.plans.sightings import _first_report, _sightings
 from vulntrail.session import new_run_dir
 from vulntrail.sources.exports import read_csv, read_json_records, write_csv, write_json_records
 from vulntrail.sources.folders import folders_in, put_in_place
@@ -38,7 +38,7 @@ def export_sightings_json_job(spark: SparkSession, root: str, out_dir: str | Non
 
 def _write_report(spark: SparkSession, root: str, target: str) -> DataFrame:
     """Compute the first-sighting report once, store it, and export both CSVs from the stored copy."""
-    computed = first_sighting_report(_sightings(Tables(spark, root)), "db", shift=True)
+    computed = _first_report(Tables(spark, root))
     computed.write.mode("errorifexists").parquet(f"{target}/report")
     report = spark.read.schema(computed.schema).parquet(f"{target}/report")
     ordered = report.orderBy(F.col("min_date").asc_nulls_last(), "reference", "project_name")

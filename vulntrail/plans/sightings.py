@@ -142,9 +142,13 @@ def consolidate_files_job(spark: SparkSession, root: str) -> DataFrame:
     return out.select("reference", "hash", "fpath", "project_name", "author_date", "committer_date", "msg")
 
 
+def _first_report(t: Tables, shift: bool = True) -> DataFrame:
+    return report.first_sighting_report(_sightings(t), "db", shift, commit_ops.flatten_commits(t.commits, t.repo_sources))
+
+
 def first_sighting_report_job(spark: SparkSession, root: str) -> DataFrame:
     """Earliest sighting of each id per project, dates shifted by their offsets."""
-    return report.first_sighting_report(_sightings(Tables(spark, root)), "db", shift=True)
+    return _first_report(Tables(spark, root))
 
 
 def first_sighting_report_utc_job(spark: SparkSession, root: str) -> DataFrame:
