@@ -42,8 +42,8 @@ def _write_report(spark: SparkSession, root: str, target: str) -> DataFrame:
     computed.write.mode("errorifexists").parquet(f"{target}/report")
     report = spark.read.schema(computed.schema).parquet(f"{target}/report")
     ordered = report.orderBy(F.col("min_date").asc_nulls_last(), "reference", "project_name")
-    write_csv(ordered, f"{target}/all")
-    write_csv(ordered.filter(F.col("reftype") == "CVE"), f"{target}/cve")
+    write_csv(ordered, f"{target}/all", compression="gzip")
+    write_csv(ordered.filter(F.col("reftype") == "CVE"), f"{target}/cve", compression="gzip")
     return report
 
 

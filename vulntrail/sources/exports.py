@@ -40,12 +40,15 @@ _CSV_OPTIONS = {
 }
 
 
-def write_json_records(df: DataFrame, path: str, mode: str = "errorifexists", folders_by: Sequence[str] = ()) -> None:
+def write_json_records(
+    df: DataFrame, path: str, mode: str = "errorifexists", folders_by: Sequence[str] = (), compression: str = "none"
+) -> None:
     """JSON Lines with every key present (nulls as null) and dates as ``yyyy-MM-ddTHH:mm:ssZ``.
 
-    ``folders_by`` names columns whose values become folders instead of keys.
+    ``folders_by`` names columns whose values become folders instead of keys. With ``compression="gzip"``, sightings
+    in export order take a small part of the space, since those of one commit repeat its message.
     """
-    df.write.mode(mode).partitionBy(*folders_by).options(**_JSON_OPTIONS).json(path)
+    df.write.mode(mode).partitionBy(*folders_by).options(**_JSON_OPTIONS).json(path, compression=compression)
 
 
 def read_json_records(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -57,14 +60,16 @@ def _array_columns(schema: StructType) -> list[str]:
     return [f.name for f in schema.fields if isinstance(f.dataType, ArrayType)]
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", folders_by: Sequence[str] = ()) -> None:
+def write_csv(
+    df: DataFrame, path: str, mode: str = "errorifexists", folders_by: Sequence[str] = (), compression: str = "none"
+) -> None:
     """CSV with a header; list columns written as JSON arrays; quotes doubled; no trimming.
 
-    ``folders_by`` names columns whose values become folders instead of fields.
+    ``folders_by`` names columns whose values become folders instead of fields; ``compression`` is as for JSON.
     """
     lists = _array_columns(df.schema)
     out = df.withColumns({c: F.to_json(c) for c in lists}) if lists else df
-    out.write.mode(mode).partitionBy(*folders_by).options(**_CSV_OPTIONS).csv(path)
+    out.write.mode(mode).partitionBy(*folders_by).options(**_CSV_OPTIONS).csv(path, compression=compression)
 
 
 # Read marker for a quoted empty field (an empty string), so it stays apart from an unquoted
