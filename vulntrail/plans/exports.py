@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vulntrail.operators.commits import flatten_commits
 from vulntrail.operators.ordering import number_in_order
-from vulntrail.operators.report import REPORT_COLUMNS, first_sighting_report, report_rows
+from vulntrail.operators.report import REPORT_COLUMNS, first_sightings, report_rows, with_commit_texts
 from vulntrail.plans.incremental import export_order
 from vulntrail.plans.sightings import _first_report, _sightings
 from vulntrail.session import new_run_dir
@@ -32,7 +33,7 @@ def order_sightings_export_job(spark: SparkSession, root: str) -> DataFrame:
 def export_sightings_json_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the sightings as JSON records (all keys, ISO dates to the second) and read them back."""
     target = out_dir or new_run_dir(spark, "sightings_json")
-    write_json_records(_sightings(Tables(spark, root)).orderBy(*export_order()), target)
+    write_json_records(_sightings(Tables(spark, root)).orderBy(*export_order()), target, compression="gzip")
     return read_json_records(spark, target, SIGHTINGS_SCHEMA).select(*SIGHTINGS_COLUMNS)
 
 
@@ -145,13 +146,15 @@ def export_reference_csv_format_job(spark: SparkSession, root: str, out_dir: str
     ``report_cve`` hold the first-sighting report by ``min_date``, behind an index column without a
     name: the row's rank by id and commit among all groups that the report chooses from.
     """
-    target = out_dir or new_run_dir(spark, "reference_csv")
-    options = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "emptyValue": ""}
-    rows = _sightings(Tables(spark, root))
+    t, target = Tables(spark, root), out_dir or new_run_dir(spark, "reference_csv")
+    options = {"compression": "gzip", "header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "emptyValue": ""}
+    _sightings(t).write.parquet(f"{target}/rows")
+    rows = spark.read.schema(SIGHTINGS_SCHEMA).parquet(f"{target}/rows")
     _as_script_text(rows.orderBy(*export_order()).select(*CONSUMER_COLUMNS)).write.options(**options).csv(f"{target}/sightings")
     groups = report_rows(rows).select("reference", "hash").distinct()
     ranks = number_in_order(groups, [F.col("reference"), F.col("hash")])
-    report = first_sighting_report(rows).join(ranks, ["reference", "hash"])
+    first = first_sightings(rows).join(ranks, ["reference", "hash"])
+    report = with_commit_texts(first, flatten_commits(t.commits, t.repo_sources))
     ordered = report.orderBy(F.col("min_date").asc_nulls_last(), "pos").select((F.col("pos") - 1).alias("__index"), *REPORT_COLUMNS)
     for name, part in (("report", ordered), ("report_cve", ordered.filter(F.col("reftype") == "CVE"))):
         _as_script_text(part).withColumnRenamed("__index", "").write.options(**options).csv(f"{target}/{name}")
