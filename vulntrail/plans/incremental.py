@@ -61,8 +61,8 @@ def winners_from_sightings(sightings: DataFrame) -> DataFrame:
 def export_sightings(sightings: DataFrame, out_dir: str) -> None:
     """JSON and CSV exports ordered by author date, then reference; the rows are sorted once for both."""
     ordered = sightings.orderBy(*export_order()).persist(StorageLevel.DISK_ONLY)
-    write_json_records(ordered, f"{out_dir}/json")
-    write_csv(ordered, f"{out_dir}/csv")
+    write_json_records(ordered, f"{out_dir}/json", compression="gzip")
+    write_csv(ordered, f"{out_dir}/csv", compression="gzip")
     ordered.unpersist()
 
 
