@@ -51,7 +51,7 @@ def _batch_lines(t: Tables, batch: DataFrame) -> DataFrame:
 
 def winners_from_sightings(sightings: DataFrame) -> DataFrame:
     """Per project and id, the earliest-authored commit among sightings (ties: smallest hash)."""
-    per_commit = sightings.select("project_name", "reference", "hash", "author_date").distinct()
+    per_commit = sightings.select("project_name", "reference", "hash", "author_date")
     first = first_per_group(
         per_commit, ["project_name", "reference"], [F.col("author_date").asc_nulls_last(), F.col("hash").asc()]
     )
