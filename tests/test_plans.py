@@ -75,3 +75,11 @@ def _exchanges_by(plan: str, key: str) -> list[str]:
 def test_messages_are_not_shuffled_by_reference(spark, sf001, job, capsys):
     nodes = _exchanges_by(_plan(job(spark, sf001), capsys), "reference")
     assert nodes and all("msg#" not in node for node in nodes)
+
+
+def test_merged_rows_stay_with_their_commit(spark, sf001, capsys):
+    from vulntrail.operators.history import merge_history
+
+    rows = sightings.sightings_job(spark, sf001)
+    nodes = _exchanges_by(_plan(merge_history(rows, rows), capsys), "project_name")
+    assert all("msg#" not in node.split("hashpartitioning(")[1] for node in nodes)

@@ -27,5 +27,6 @@ def merge_history(history: DataFrame, batch: DataFrame) -> DataFrame:
     old, new = history.select(*SIGHTINGS_COLUMNS), batch.select(*SIGHTINGS_COLUMNS)
     compared = near_keys_of(old, new, COMMIT_KEY).withColumn("__new", F.lit(0)).unionByName(new.withColumn("__new", F.lit(1)))
     order = [F.col("__new").desc(), F.col("branches").asc(), F.col("parents").asc()]
-    merged = first_per_group(compared, IDENTITY, order).drop("__new")
+    # A commit's rows stay together: they repeat its message, which then takes little room in the shuffle.
+    merged = first_per_group(compared.repartition(*COMMIT_KEY), IDENTITY, order).drop("__new")
     return near_keys_of(old, new, COMMIT_KEY, "left_anti").unionByName(merged)
