@@ -29,6 +29,7 @@ def test_second_incremental_run_finds_nothing_new(spark, sf001, scratch):
     version, stored = tags.current_version(), _rows(tags.read())
     assert any("checkpoint" in r for r in stored)
     assert spark.read.text(f"{scratch}/exports/*/json").count() == len(first)
+    assert {p.suffix for kind in ("json", "csv") for p in Path(scratch).glob(f"exports/*/{kind}/part-*")} == {".gz"}
     assert _rows(incremental.mine_sightings_incremental_job(spark, sf001, scratch)) == first
     assert (tags.current_version(), _rows(tags.read())) == (version, stored)
 
@@ -150,6 +151,15 @@ def test_consumer_csv_files(spark, sf001, scratch):
     assert rows.filter(F.col("author_date").isNotNull() & ~F.col("author_date").rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\+00:00$")).isEmpty()
     header = spark.read.text(f"{scratch}/csv/report").filter(F.col("value").endswith("committer_date")).first().value
     assert header.startswith((",reference,", '"",reference,'))
+    for name in ("sightings", "report", "report_cve"):
+        assert {p.suffix for p in Path(scratch, "csv", name).glob("part-*")} == {".gz"}
+
+
+def test_large_exports_are_compressed(spark, sf001, scratch):
+    exports.export_first_sightings_csv_job(spark, sf001, f"{scratch}/first")
+    exports.export_sightings_json_job(spark, sf001, f"{scratch}/json")
+    for folder in ("first/all", "first/cve", "json"):
+        assert {p.suffix for p in Path(scratch, folder).glob("part-*")} == {".gz"}
 
 
 def test_published_exports_of_each_base_name(spark, sf001, scratch):
