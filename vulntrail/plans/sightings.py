@@ -153,7 +153,7 @@ def first_sighting_report_job(spark: SparkSession, root: str) -> DataFrame:
 
 def first_sighting_report_utc_job(spark: SparkSession, root: str) -> DataFrame:
     """Earliest sighting of each id per project, dates as true UTC instants."""
-    return report.first_sighting_report(_sightings(Tables(spark, root)), "db", shift=False)
+    return _first_report(Tables(spark, root), shift=False)
 
 
 def first_cve_sightings_job(spark: SparkSession, root: str) -> DataFrame:
