@@ -135,11 +135,17 @@ def add_reftype_job(spark: SparkSession, root: str) -> DataFrame:
     return report.add_reftype(refs)
 
 
+def _consolidated(t: Tables, by_project: bool = False) -> DataFrame:
+    """Files are gathered from narrow rows; each commit's message joins them afterwards."""
+    rows = _sightings(t).select("reference", "hash", "fpath", "project_name", "author_date", "committer_date")
+    messages = dedup_commits(t.commits).select("project_name", "hash", "msg")
+    out = report.consolidate_files(rows, by_project).join(messages, ["project_name", "hash"])
+    return out.select("reference", "hash", "fpath", "project_name", "author_date", "committer_date", "msg")
+
+
 def consolidate_files_job(spark: SparkSession, root: str) -> DataFrame:
     """One row per (reference, commit) across projects with its distinct files."""
-    rows = _sightings(Tables(spark, root))
-    out = report.consolidate_files(rows)
-    return out.select("reference", "hash", "fpath", "project_name", "author_date", "committer_date", "msg")
+    return _consolidated(Tables(spark, root))
 
 
 def _first_report(t: Tables, shift: bool = True) -> DataFrame:
@@ -163,7 +169,7 @@ def first_cve_sightings_job(spark: SparkSession, root: str) -> DataFrame:
 
 def first_overall_job(spark: SparkSession, root: str) -> DataFrame:
     """Per id, the earliest-authored per-project winner."""
-    return report.first_overall(first_sighting_report_job(spark, root))
+    return report.first_overall(report.first_sightings(_sightings(Tables(spark, root))))
 
 
 def reference_family_counts_job(spark: SparkSession, root: str) -> DataFrame:
@@ -298,8 +304,7 @@ FROM orphans"""
 
 def consolidate_files_by_project_job(spark: SparkSession, root: str) -> DataFrame:
     """As ``consolidate_files`` but keyed per project, so forks sharing a commit each keep it."""
-    out = report.consolidate_files(_sightings(Tables(spark, root)), by_project=True)
-    return out.select("reference", "hash", "fpath", "project_name", "author_date", "committer_date", "msg")
+    return _consolidated(Tables(spark, root), by_project=True)
 
 
 # Reference SQL for the identifier queries. DuckDB's regular expressions are RE2, whose \d and \s
