@@ -70,7 +70,8 @@ def _exchanges_by(plan: str, key: str) -> list[str]:
 
 
 @pytest.mark.parametrize(
-    "job", [sightings.first_sighting_report_job, sightings.first_sighting_report_utc_job, sightings.first_cve_sightings_job, sightings.consolidate_files_job]
+    "job", [sightings.first_sighting_report_job, sightings.first_sighting_report_utc_job, sightings.first_cve_sightings_job,
+            sightings.consolidate_files_job, modules.module_refs_first_sighting_job]
 )
 def test_messages_are_not_shuffled_by_reference(spark, sf001, job, capsys):
     nodes = _exchanges_by(_plan(job(spark, sf001), capsys), "reference")

@@ -12,7 +12,7 @@ from vulntrail.operators.common import empty_strings
 from vulntrail.operators.logs import log_mentions
 from vulntrail.operators.mentions import commit_mentions
 from vulntrail.operators.modules import clean_modules, module_ids
-from vulntrail.operators.report import first_sighting_report
+from vulntrail.operators.report import first_sightings
 from vulntrail.plans.sightings import _sightings
 from vulntrail.sources.tables import SIGHTINGS_COLUMNS, Tables
 
@@ -25,7 +25,7 @@ def commits_by_branch_job(spark: SparkSession, root: str) -> DataFrame:
 def reference_first_seen_lag_job(spark: SparkSession, root: str) -> DataFrame:
     """For each id, the days from its disclosure in the module catalogue to its first sighting."""
     t = Tables(spark, root)
-    seen = first_sighting_report(_sightings(t), shift=False).groupBy("reference").agg(F.min("min_date").alias("first_seen"))
+    seen = first_sightings(_sightings(t), shift=False).groupBy("reference").agg(F.min("min_date").alias("first_seen"))
     modules = clean_modules(t.modules).filter("disclosure_date is not null")
     ids = modules.select("disclosure_date", F.explode("references").alias("raw")).select("disclosure_date", F.explode(extract_ids("raw")).alias("reference"))
     disclosed = ids.groupBy("reference").agg(F.min("disclosure_date").alias("disclosure_date"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulntrail.operators import modules as mod
-from vulntrail.operators.report import first_overall, first_sighting_report
+from vulntrail.operators.report import first_overall, first_sightings
 from vulntrail.plans.sightings import _ID_RE2 as ID_RE2
 from vulntrail.plans.sightings import _sightings
 from vulntrail.plans.sightings import _report_sql as sightings_report_sql
@@ -89,7 +89,7 @@ def module_refs_first_sighting_job(spark: SparkSession, root: str) -> DataFrame:
     """Each canonical id of the catalogue with its module count and earliest repository sighting."""
     t = Tables(spark, root)
     ids = mod.catalogue_ids(t.modules)
-    overall = first_overall(first_sighting_report(_sightings(t), "db", shift=True))
+    overall = first_overall(first_sightings(_sightings(t), "db", shift=True))
     return ids.join(overall.select("reference", "project_name", "hash", "author_date"), "reference", "left")
 
 
