@@ -113,5 +113,6 @@ class SightingsStream:
         """The sightings table: for each commit, what its newest batch found."""
         stored = self.spark.read.schema(f"{SIGHTINGS_SCHEMA}, batch bigint").parquet(self.sightings)
         newest = stored.groupBy(*COMMIT_KEY).agg(F.max("batch").alias("batch"))
-        rows = stored.filter("reference is not null").join(newest, [*COMMIT_KEY, "batch"], "left_semi").drop("batch")
-        return rows.dropDuplicates([*COMMIT_KEY, "reference", "fpath"])
+        rows = stored.filter("reference is not null").join(newest, [*COMMIT_KEY, "batch"], "left_semi")
+        # A commit's rows stay together: they repeat its message, which then takes little room in the shuffle.
+        return rows.drop("batch").repartition(*COMMIT_KEY).dropDuplicates([*COMMIT_KEY, "reference", "fpath"])
