@@ -1,5 +1,6 @@
 """Runs that continue from what the last run stored, and text as git writes it."""
 
+import gzip
 import json
 import re
 from pathlib import Path
@@ -172,11 +173,12 @@ def test_published_exports_of_each_base_name(spark, sf001, scratch):
     for r in first:
         folder = Path(scratch, f"{r.outfile_basename}.json")
         assert sorted(x.name for x in folder.iterdir()) != old[folder]
-        records = [json.loads(line) for f in sorted(folder.glob("part-*")) for line in f.read_text().split("\n") if line]
+        records = [json.loads(line) for f in sorted(folder.glob("part-*")) for line in gzip.decompress(f.read_bytes()).decode().split("\n") if line]
         dates = [x["author_date"] or "~" for x in records]
         assert (len(records), sorted({x["project_name"] for x in records}), dates) == (r.rows, r.projects, sorted(dates))
         text = spark.read.options(header=True, multiLine=True, escape='"').csv(f"{scratch}/{r.outfile_basename}.csv")
         assert text.count() == r.rows and set(text.columns) == set(SIGHTINGS_COLUMNS)
+        assert {p.suffix for kind in ("json", "csv") for p in Path(scratch, f"{r.outfile_basename}.{kind}").glob("part-*")} == {".gz"}
 
 
 def test_lists_in_script_text(spark):

@@ -64,7 +64,7 @@ def first_sighting_report_export_job(spark: SparkSession, root: str, out_dir: st
 def publish_repository_exports_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Publish each repository's sightings as ``<base name>.json`` and ``<base name>.csv``; list what was written.
 
-    Repositories with the same base name share its exports. Each is a folder of ``out_dir`` with part files
+    Repositories with the same base name share its exports. Each is a folder of ``out_dir`` with gzip part files
     in export order, so a large repository isn't written by one task. All are written under ``runs`` first and then
     take their names. Earlier exports of these base names are kept under ``earlier``; others stay as they are.
     """
@@ -77,8 +77,8 @@ def publish_repository_exports_job(spark: SparkSession, root: str, out_dir: str
     name = F.coalesce("outfile_basename", F.lit("")).alias("outfile_basename")
     rows = spark.read.schema(f"{SIGHTINGS_SCHEMA}, outfile_basename string").parquet(f"{path}/rows")
     ordered = rows.select(*SIGHTINGS_COLUMNS, name).orderBy("outfile_basename", *export_order()).persist(StorageLevel.DISK_ONLY)
-    write_json_records(ordered, f"{path}/json", folders_by=["outfile_basename"])
-    write_csv(ordered, f"{path}/csv", folders_by=["outfile_basename"])
+    write_json_records(ordered, f"{path}/json", folders_by=["outfile_basename"], compression="gzip")
+    write_csv(ordered, f"{path}/csv", folders_by=["outfile_basename"], compression="gzip")
     ordered.unpersist()
     written = read_json_records(spark, f"{path}/json", f"{SIGHTINGS_SCHEMA}, outfile_basename string")
     listed = written.groupBy("outfile_basename").agg(
