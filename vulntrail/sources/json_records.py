@@ -22,8 +22,7 @@ _STRETCH = 10_000  # pieces of a file whose records are told apart together
 
 def _in_text_after(piece: Column) -> Column:
     """Whether a piece changes between inside and outside of a text: it has an odd number of quotes."""
-    bare = F.regexp_replace(piece, r"(?s)\\.", "")
-    return (F.length(bare) - F.length(F.replace(bare, F.lit('"'), F.lit("")))) % 2 == 1
+    return F.length(F.regexp_replace(piece, r'(?s)[^"\\]++|\\.?', "")) % 2 == 1
 
 
 def _joined(pieces: DataFrame) -> DataFrame:
